@@ -5,12 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from platestar.functions.labels import strip_whitespace
+from platestar.functions.labels import WHITESPACE
 
 # A registration date: yyyy-MM-dd, optionally followed by a space or 'T' and a
 # time of day.  Other spellings (dd/MM/yyyy, yyyyMMdd, words) are rejected.
 ISO_DAY_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?$"
 
+# The same, allowing surrounding white space and capturing the day.
+_PADDED_ISO_DAY = (
+    f"^{WHITESPACE}*(\\d{{4}}-\\d{{2}}-\\d{{2}})([ T]\\d{{1,2}}:\\d{{2}}(:\\d{{2}}(\\.\\d+)?)?)?{WHITESPACE}*$"
+)
+
 # How a timestamp is rendered when a typed layout is conformed to text.
 TIMESTAMP_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -22,11 +27,13 @@ def _as_column(col: str | Column) -> Column:
 def parse_registration_date(col: str | Column) -> Column:
     """Day named by a raw date text, or null when the text is not a real day.
 
-    White space around the value is ignored.  ``try_to_date`` rejects impossible
-    days such as 2023-02-29 without failing the query in ANSI mode.
+    White space around the value is ignored.  One regular expression checks the
+    shape and captures the day; ``try_cast`` then rejects impossible days such as
+    2023-02-29 without failing the query in ANSI mode (a value that does not
+    match captures the empty string, which also casts to null).
     """
-    text = strip_whitespace(_as_column(col).cast("string"))
-    return F.when(text.rlike(ISO_DAY_PATTERN), F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"))
+    day = F.regexp_extract(_as_column(col).cast("string"), _PADDED_ISO_DAY, 1)
+    return day.try_cast("date")
 
 
 def date_key(col: str | Column) -> Column:

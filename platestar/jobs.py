@@ -41,6 +41,12 @@ def _clean(spark: SparkSession, root: str, start: int = START, end: int = END) -
     return clean
 
 
+def _grouped(spark: SparkSession, root: str, start: int = START, end: int = END) -> DataFrame:
+    rows = raw.extract_years(spark, root, start, end, with_day=True)
+    grouped, _ = cleaning.clean_label_counts(rows, start, end)
+    return grouped
+
+
 # Sources and cleaning ---------------------------------------------------------
 
 
@@ -71,7 +77,7 @@ def clean_registrations(spark: SparkSession, root: str) -> DataFrame:
 
 def maker_spelling_audit(spark: SparkSession, root: str) -> DataFrame:
     """Clean makers that several raw spellings merge into."""
-    return cleaning.maker_spellings(_raw(spark, root), START, END)
+    return cleaning.maker_spellings(raw.extract_years(spark, root, START, END, with_day=True), START, END)
 
 
 def cross_year_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -84,28 +90,31 @@ def cross_year_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def build_calendar(spark: SparkSession, root: str) -> DataFrame:
     """Date dimension over the clean rows' first to last day."""
-    return star_ops.build_calendar(_clean(spark, root).select("date_reg"))
+    return star_ops.build_calendar(_grouped(spark, root))
 
 
 def build_model_dimension(spark: SparkSession, root: str) -> DataFrame:
     """Distinct (maker, model) pairs numbered in code-point order."""
-    return star_ops.build_model_dimension(_clean(spark, root).select("maker", "model")).frame
+    model, _ = star_ops.build_dimensions(_grouped(spark, root))
+    return model.frame
 
 
 def build_attribute_dimensions(spark: SparkSession, root: str) -> DataFrame:
     """State, colour and fuel dimensions as (dimension, key, value)."""
-    clean = _clean(spark, root).select("state", "colour", "fuel")
-    return star_ops.attribute_dimensions_long(star_ops.build_attribute_dimensions(clean))
+    _, attributes = star_ops.build_dimensions(_grouped(spark, root))
+    return star_ops.attribute_dimensions_long(attributes)
 
 
 def attach_dimension_keys(spark: SparkSession, root: str) -> DataFrame:
-    """Every clean row with its five surrogate keys, before aggregation."""
-    clean = _clean(spark, root)
-    grouped = star_ops.label_counts(clean)
-    model = star_ops.build_model_dimension(grouped)
-    attributes = star_ops.build_attribute_dimensions(grouped)
-    keyed = star_ops.attach_keys(clean, model, attributes)
-    return keyed.select(*star_ops.FACT_KEYS)
+    """Every clean row with its five surrogate keys, before aggregation.
+
+    Keys are looked up once per distinct (date, labels) combination, and each
+    keyed combination is expanded back into one row per clean registration.
+    """
+    grouped = _grouped(spark, root)
+    model, attributes = star_ops.build_dimensions(grouped)
+    keyed = star_ops.attach_keys(grouped, model, attributes)
+    return star_ops.expand_counts(keyed).select(*star_ops.FACT_KEYS)
 
 
 # Loads ----------------------------------------------------------------------------

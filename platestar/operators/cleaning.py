@@ -1,22 +1,30 @@
 """Cleaning of conformed raw rows: date parsing, year range and label normalisation.
 
-``clean_registrations`` is a single projection and filter over the raw rows, so it
-runs in one pipelined stage with no shuffle.  Row counts before and after are
-taken in one aggregate over the date and year columns only.  The audit
-operators (quarantine, label map, spelling audit, cross-year rows) aggregate
-first and work on the small grouped result, so a label or date that holds a
-large share of all rows is pre-aggregated on the executors before any shuffle.
+Labels repeat heavily: millions of rows carry a few thousand distinct raw
+spellings.  ``clean_registrations`` therefore normalises each distinct
+(column, raw value) once, checkpoints that small dictionary, and maps the rows
+through it with broadcast hash joins, which run in the same pipelined stage as
+the scan and the date filter.  The dictionary is counted first; when it would
+exceed ``BROADCAST_ROWS`` entries the rows are normalised in place instead, so
+correctness never depends on the labels being few.
+
+Row counts before and after are taken in one aggregate over the date and year
+columns only.  The audit operators (quarantine, label map, spelling audit,
+cross-year rows) aggregate first and work on the small grouped result, so a
+label or date that holds a large share of all rows is pre-aggregated on the
+executors before any shuffle.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from platestar.functions.dates import parse_registration_date
-from platestar.functions.labels import LABEL_COLUMNS, normalise_label
+from platestar.functions.labels import LABEL_COLUMNS, UNKNOWN, normalise_label
+from platestar.session import BROADCAST_ROWS, ensure_checkpoint_dir, staging_dir
 
 CLEAN_COLUMNS = ("date_reg", "type", "maker", "model", "colour", "fuel", "state", "file_year")
 
@@ -37,30 +45,79 @@ class CleanCounts:
     after_by_year: dict[int, int]
 
 
+# Internal column of conformed rows that already carries the parsed day.
+DAY_COLUMN = "_day"
+
+
 def with_parsed_date(raw: DataFrame) -> DataFrame:
+    """Rows with their registration day in ``PARSED``, parsed from text unless already known."""
+    if DAY_COLUMN in raw.columns:
+        return raw.withColumnRenamed(DAY_COLUMN, PARSED)
     return raw.withColumn(PARSED, parse_registration_date("date_reg"))
 
 
 def _in_range(start: int, end: int):
-    return F.year(F.col(PARSED)).between(start, end)
+    # One membership test evaluates the parsed day once per row; Catalyst copies
+    # the parse into every predicate that mentions it.
+    return F.year(F.col(PARSED)).isin(list(range(start, end + 1)))
+
+
+def _label_pairs(raw: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    return raw.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value")) for c in columns])
+        ).alias("p")
+    ).select("p.column_name", "p.raw_value")
+
+
+def label_dictionary(raw: DataFrame, columns: tuple[str, ...] = LABEL_COLUMNS) -> DataFrame | None:
+    """Checkpointed (column_name, raw_value, clean_value) of every distinct non-null label.
+
+    Returns None when there are more than ``BROADCAST_ROWS`` distinct labels.
+    """
+    ensure_checkpoint_dir(raw.sparkSession)
+    distinct = _label_pairs(raw, columns).where(F.col("raw_value").isNotNull()).distinct()
+    staged = distinct.select(
+        "column_name", "raw_value", normalise_label("raw_value").alias("clean_value")
+    ).checkpoint(eager=True)
+    return staged if staged.count() <= BROADCAST_ROWS else None
+
+
+def normalise_columns(df: DataFrame, columns: tuple[str, ...], dictionary: DataFrame | None) -> DataFrame:
+    """Replace each label column by its normalised form, through the dictionary when given."""
+    if dictionary is None:
+        return df.withColumns({c: normalise_label(c) for c in columns})
+    out = df
+    for c in columns:
+        entries = dictionary.where(F.col("column_name") == c).select(
+            F.col("raw_value").alias(c), F.col("clean_value").alias(f"_clean_{c}")
+        )
+        out = out.join(F.broadcast(entries), c, "left")
+    return out.withColumns({c: F.coalesce(F.col(f"_clean_{c}"), F.lit(UNKNOWN)) for c in columns}).drop(
+        *[f"_clean_{c}" for c in columns]
+    )
 
 
-def clean_registrations(raw: DataFrame, start: int, end: int) -> DataFrame:
+def clean_registrations(raw: DataFrame, start: int, end: int, dictionary: DataFrame | None = None) -> DataFrame:
     """Clean rows: parsed DATE, year within [start, end], normalised labels.
 
     Rows whose date does not parse, or falls outside the range, are dropped.
-    Identical rows stay separate rows: nothing is deduplicated.
+    Identical rows stay separate rows: nothing is deduplicated.  Without a
+    ``dictionary`` one is built from ``raw`` (one extra pass over the labels).
     """
-    parsed = with_parsed_date(raw).where(F.col(PARSED).isNotNull() & _in_range(start, end))
-    labels = [normalise_label(c).alias(c) for c in LABEL_COLUMNS]
-    return parsed.select(F.col(PARSED).alias("date_reg"), *labels, F.col("file_year")).select(*CLEAN_COLUMNS)
+    if dictionary is None:
+        dictionary = label_dictionary(raw)
+    parsed = with_parsed_date(raw).where(_in_range(start, end))
+    dated = parsed.select(F.col(PARSED).alias("date_reg"), *LABEL_COLUMNS, F.col("file_year"))
+    return normalise_columns(dated, LABEL_COLUMNS, dictionary).select(*CLEAN_COLUMNS)
 
 
 def clean_counts(raw: DataFrame, start: int, end: int) -> CleanCounts:
     """Rows before and after cleaning, per file year, in one pass over two columns."""
-    kept = F.col(PARSED).isNotNull() & _in_range(start, end)
+    kept = _in_range(start, end)
+    day = [DAY_COLUMN] if DAY_COLUMN in raw.columns else []
     rows = (
-        with_parsed_date(raw.select("date_reg", "file_year"))
+        with_parsed_date(raw.select("date_reg", "file_year", *day))
         .groupBy("file_year")
         .agg(F.count(F.lit(1)).alias("before"), F.count_if(kept).alias("after"))
         .collect()
@@ -79,9 +136,56 @@ def require_rows(counts: CleanCounts, start: int, end: int) -> CleanCounts:
     return counts
 
 
+# Labels that reach a dimension; ``type`` does not, so it is not carried into counts.
+COUNTED_LABELS = ("maker", "model", "state", "colour", "fuel")
+
+
+def clean_label_counts(raw: DataFrame, start: int, end: int) -> tuple[DataFrame, CleanCounts]:
+    """Clean rows counted per (date, maker, model, state, colour, fuel), and the row counts.
+
+    One pass over the raw rows parses dates, drops bad and out-of-range ones and
+    counts rows per (day, raw labels), with partial aggregation on the executors;
+    the same pass observes the rows per file year before and after cleaning.
+    The grouped rows are written to a staging folder under the shared folder.
+    Labels are then normalised on the grouped rows only (through a dictionary of
+    their distinct values) and regrouped by clean label, and that result is
+    staged too.  Fails when cleaning leaves no row.
+    """
+    spark = raw.sparkSession
+    years = list(range(start, end + 1))
+    kept = _in_range(start, end)
+    observation = Observation("clean_counts")
+    metrics = []
+    for y in years:
+        in_file = F.col("file_year") == y
+        metrics.append(F.count_if(in_file).alias(f"before_{y}"))
+        metrics.append(F.count_if(in_file & kept).alias(f"after_{y}"))
+    day = [DAY_COLUMN] if DAY_COLUMN in raw.columns else []
+    parsed = with_parsed_date(raw.select("date_reg", *COUNTED_LABELS, "file_year", *day)).observe(
+        observation, *metrics
+    )
+    by_raw_label = parsed.where(kept).groupBy(F.col(PARSED).alias("date_reg"), *COUNTED_LABELS).agg(
+        F.count(F.lit(1)).alias("registration_count")
+    )
+    raw_path = staging_dir(spark, "raw-label-counts")
+    by_raw_label.write.parquet(raw_path)
+    values = observation.get
+    before = {y: int(values[f"before_{y}"]) for y in years}
+    after = {y: int(values[f"after_{y}"]) for y in years}
+    counts = require_rows(CleanCounts(sum(before.values()), sum(after.values()), before, after), start, end)
+    staged = spark.read.parquet(raw_path)
+    clean = normalise_columns(staged, COUNTED_LABELS, label_dictionary(staged, COUNTED_LABELS))
+    regrouped = clean.groupBy("date_reg", *COUNTED_LABELS).agg(
+        F.sum("registration_count").cast("long").alias("registration_count")
+    )
+    clean_path = staging_dir(spark, "label-counts")
+    regrouped.write.parquet(clean_path)
+    return spark.read.parquet(clean_path), counts
+
+
 def date_quarantine(raw: DataFrame) -> DataFrame:
     """Raw rows whose date does not parse, kept aside with everything they carry."""
-    return with_parsed_date(raw).where(F.col(PARSED).isNull()).drop(PARSED)
+    return with_parsed_date(raw).where(F.col(PARSED).isNull()).drop(PARSED, DAY_COLUMN)
 
 
 def unparsed_dates(raw: DataFrame) -> DataFrame:
@@ -90,8 +194,9 @@ def unparsed_dates(raw: DataFrame) -> DataFrame:
     Null is kept as a value.  Dates that parse but fall outside the year range are
     not listed: they are valid dates, dropped later by the range.
     """
+    day = [DAY_COLUMN] if DAY_COLUMN in raw.columns else []
     return (
-        date_quarantine(raw.select("date_reg", "file_year"))
+        date_quarantine(raw.select("date_reg", "file_year", *day))
         .groupBy("file_year", F.col("date_reg").alias("raw_value"))
         .agg(F.count(F.lit(1)).alias("rows"))
     )
@@ -103,12 +208,7 @@ def label_map(raw: DataFrame, columns: tuple[str, ...] = LABEL_COLUMNS) -> DataF
     The six columns are unpivoted and grouped (partial aggregation on the
     executors), and the normalisation runs once per distinct raw value.
     """
-    pairs = raw.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value")) for c in columns])
-        ).alias("p")
-    ).select("p.column_name", "p.raw_value")
-    counted = pairs.groupBy("column_name", "raw_value").agg(F.count(F.lit(1)).alias("rows"))
+    counted = _label_pairs(raw, columns).groupBy("column_name", "raw_value").agg(F.count(F.lit(1)).alias("rows"))
     return counted.select(
         "column_name", "raw_value", normalise_label("raw_value").alias("clean_value"), "rows"
     )
@@ -122,9 +222,8 @@ def maker_spellings(raw: DataFrame, start: int, end: int) -> DataFrame:
     counted per (raw spelling) and only the distinct spellings are grouped per
     maker, so no maker's rows are ever gathered in one task.
     """
-    kept = with_parsed_date(raw.select("date_reg", "maker")).where(
-        F.col(PARSED).isNotNull() & _in_range(start, end)
-    )
+    day = [DAY_COLUMN] if DAY_COLUMN in raw.columns else []
+    kept = with_parsed_date(raw.select("date_reg", "maker", *day)).where(_in_range(start, end))
     per_spelling = kept.groupBy(F.col("maker").alias("raw")).agg(F.count(F.lit(1)).alias("rows"))
     per_maker = per_spelling.groupBy(normalise_label("raw").alias("maker")).agg(
         F.array_sort(F.collect_list("raw")).alias("named"),
@@ -152,3 +251,77 @@ def cross_year_rows(clean: DataFrame) -> DataFrame:
         .groupBy("file_year", "year")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
+
+
+# DuckDB statements of the cleaning operators over the source tables by name.
+_WS_SQL = r"[\s\x{0b}\p{Z}\x{1c}-\x{1f}\x{85}]"
+_CASED_SQL = r"\p{Lu}\p{Ll}\p{Lt}"
+_ISO_DAY_SQL = r"^\d{4}-\d{2}-\d{2}([ T]\d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?$"
+
+
+def normalise_sql(col: str) -> str:
+    """The label normalisation as a DuckDB expression."""
+    trimmed = f"regexp_replace({col}, '^{_WS_SQL}+|{_WS_SQL}+$', '', 'g')"
+    collapsed = f"regexp_replace(replace(replace({trimmed}, '_', ' '), '-', ' '), '{_WS_SQL}+', ' ', 'g')"
+    runs = f"regexp_extract_all({collapsed}, '[{_CASED_SQL}]+|[^{_CASED_SQL}]+')"
+    return (
+        f"CASE WHEN {col} IS NULL THEN 'Unknown' ELSE "
+        f"array_to_string(list_transform({runs}, lambda w: upper(w[1]) || lower(w[2:])), '') END"
+    )
+
+
+def parse_date_sql(col: str) -> str:
+    """The registration date parse as a DuckDB expression."""
+    t = f"regexp_replace({col}, '^{_WS_SQL}+|{_WS_SQL}+$', '', 'g')"
+    return f"CASE WHEN regexp_matches({t}, '{_ISO_DAY_SQL}') THEN CAST(try_strptime(substr({t}, 1, 10), '%Y-%m-%d') AS DATE) END"
+
+
+def clean_rows_sql(start: int, end: int) -> str:
+    from platestar.sources.raw import raw_rows_sql
+
+    labels = ", ".join(f"{normalise_sql(c)} AS {c}" for c in LABEL_COLUMNS)
+    return f"""
+SELECT d AS date_reg, {labels}, file_year FROM (
+  SELECT *, {parse_date_sql('date_reg')} AS d FROM ({raw_rows_sql(start, end)})
+) WHERE d IS NOT NULL AND year(d) BETWEEN {start} AND {end}
+"""
+
+
+def _raw_sql() -> str:
+    from platestar.sources.raw import EXTRACT_YEARS_SQL
+
+    return EXTRACT_YEARS_SQL
+
+
+CLEAN_REGISTRATIONS_SQL = clean_rows_sql(2019, 2026)
+
+PARSE_REGISTRATION_DATES_SQL = f"""
+SELECT file_year, date_reg AS raw_value, COUNT(*) AS rows
+FROM ({_raw_sql()})
+WHERE ({parse_date_sql('date_reg')}) IS NULL
+GROUP BY file_year, date_reg
+"""
+
+NORMALISE_LABELS_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, raw_value, {normalise_sql('raw_value')} AS clean_value, COUNT(*) AS rows
+FROM (SELECT {c} AS raw_value FROM ({_raw_sql()})) GROUP BY raw_value"""
+    for c in LABEL_COLUMNS
+)
+
+MAKER_SPELLING_AUDIT_SQL = f"""
+WITH kept AS (
+  SELECT maker AS raw FROM ({_raw_sql()})
+  WHERE ({parse_date_sql('date_reg')}) IS NOT NULL AND year({parse_date_sql('date_reg')}) BETWEEN 2019 AND 2026
+), per AS (SELECT raw, COUNT(*) AS n FROM kept GROUP BY raw)
+SELECT {normalise_sql('raw')} AS maker,
+       list_sort(list(raw) FILTER (WHERE raw IS NOT NULL))
+         || CASE WHEN COUNT(*) FILTER (WHERE raw IS NULL) > 0 THEN [NULL::VARCHAR] ELSE [] END AS spellings,
+       CAST(COUNT(*) AS INTEGER) AS n_spellings, CAST(SUM(n) AS BIGINT) AS rows
+FROM per GROUP BY 1 HAVING COUNT(*) >= 2
+"""
+
+CROSS_YEAR_ROWS_SQL = f"""
+SELECT file_year, CAST(year(date_reg) AS INTEGER) AS year, COUNT(*) AS rows
+FROM ({CLEAN_REGISTRATIONS_SQL}) WHERE year(date_reg) <> file_year
+GROUP BY 1, 2
+"""

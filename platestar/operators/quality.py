@@ -146,3 +146,31 @@ def days_without_registrations(dim_date: DataFrame, fact: DataFrame) -> DataFram
     """Calendar days that no fact row refers to (orphan model keys count as rows)."""
     used = fact.select("date_key").distinct()
     return dim_date.join(used, "date_key", "left_anti").select("date_key", "full_date", "day_name", "is_weekend")
+
+
+# DuckDB statements of the checks over tables of the warehouse's names.
+CHECK_ORPHAN_KEYS_SQL = " UNION ALL ".join(
+    f"""SELECT '{fk}' AS key_column, COUNT(*) AS orphan_rows,
+       CAST(COALESCE(SUM(f.registration_count), 0) AS BIGINT) AS orphan_registrations
+FROM fact_registration f WHERE f.{fk} IS NULL OR f.{fk} NOT IN (SELECT {dk} FROM {dim} WHERE {dk} IS NOT NULL)"""
+    for fk, dim, dk in FACT_REFERENCES
+)
+
+CHECK_TABLE_KEYS_SQL = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, '{key}' AS key_column,
+       (SELECT COUNT(*) FROM {table}) AS rows,
+       (SELECT COUNT(*) FROM {table} WHERE {key} IS NULL) AS null_keys,
+       (SELECT COUNT(*) FROM (SELECT {key} FROM {table} WHERE {key} IS NOT NULL GROUP BY {key} HAVING COUNT(*) > 1))
+         AS repeated_keys"""
+    for table, key in TABLE_KEYS
+)
+
+ORPHAN_FACT_ROWS_SQL = """
+SELECT f.* FROM fact_registration f
+WHERE NOT EXISTS (SELECT 1 FROM dim_model m WHERE m.model_key = f.model_key)
+"""
+
+DAYS_WITHOUT_REGISTRATIONS_SQL = """
+SELECT d.date_key, d.full_date, d.day_name, d.is_weekend FROM dim_date d
+WHERE NOT EXISTS (SELECT 1 FROM fact_registration f WHERE f.date_key = d.date_key)
+"""

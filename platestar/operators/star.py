@@ -26,10 +26,7 @@ from platestar.functions.dates import calendar_columns, date_key
 from platestar.operators.cleaning import EmptyCleanError
 from platestar.operators.keys import number_rows, number_small, number_weighted
 from platestar.operators.quality import require_no_null_keys
-from platestar.session import ensure_checkpoint_dir
-
-# Largest dimension, in rows, that is numbered in one task and broadcast.
-BROADCAST_ROWS = 1_000_000
+from platestar.session import BROADCAST_ROWS, ensure_checkpoint_dir
 
 # Transaction rows expanded from one aggregated row in one step; larger counts
 # are first split into blocks of this size, which are spread over tasks.
@@ -109,6 +106,34 @@ def build_attribute_dimensions(clean: DataFrame) -> dict[str, Dimension]:
     return {table: build_dimension(clean, [label], key) for table, key, label in ATTRIBUTE_DIMENSIONS}
 
 
+def build_dimensions(grouped: DataFrame) -> tuple[Dimension, dict[str, Dimension]]:
+    """The model, state, colour and fuel dimensions from one distinct pass.
+
+    Members of all four are collected as (dimension, a, b) rows in one
+    aggregation and checkpointed; each dimension is then counted and numbered,
+    small ones with one window per dimension, large ones distributed.
+    """
+    members = [F.struct(F.lit("dim_model").alias("dimension"), F.col("maker").alias("a"), F.col("model").alias("b"))]
+    members += [
+        F.struct(F.lit(table).alias("dimension"), F.col(label).alias("a"), F.lit(None).cast("string").alias("b"))
+        for table, _, label in ATTRIBUTE_DIMENSIONS
+    ]
+    ensure_checkpoint_dir(grouped.sparkSession)
+    distinct = grouped.select(F.explode(F.array(*members)).alias("m")).select("m.*").distinct().checkpoint(eager=True)
+    sizes = {r["dimension"]: int(r["count"]) for r in distinct.groupBy("dimension").count().collect()}
+    specs = [("dim_model", "model_key", ["maker", "model"])] + [
+        (table, key, [label]) for table, key, label in ATTRIBUTE_DIMENSIONS
+    ]
+    dims = {}
+    for table, key, columns in specs:
+        part = distinct.where(F.col("dimension") == table)
+        named = part.select(F.col("a").alias(columns[0]), *([F.col("b").alias(columns[1])] if len(columns) > 1 else []))
+        rows = sizes.get(table, 0)
+        numbered = number_small(named, columns, key) if rows <= BROADCAST_ROWS else number_rows(named, columns, key)
+        dims[table] = Dimension(numbered.select(key, *columns), rows)
+    return dims.pop("dim_model"), dims
+
+
 def attribute_dimensions_long(dims: dict[str, Dimension]) -> DataFrame:
     """The attribute dimensions as one table of (dimension, key, value)."""
     frames = [
@@ -150,6 +175,22 @@ def aggregated_fact(keyed: DataFrame) -> DataFrame:
     return numbered.select(*FACT_COLUMNS)
 
 
+def expand_counts(rows: DataFrame, count: str = "registration_count") -> DataFrame:
+    """One row per unit of ``count``: each row repeated ``count`` times, the count dropped.
+
+    Counts are first cut into blocks of ``EXPAND_BLOCK`` that are spread over
+    tasks, so a row standing for millions of registrations never expands in
+    one task.
+    """
+    others = [c for c in rows.columns if c != count]
+    n_blocks = F.call_function("div", F.col(count) + (EXPAND_BLOCK - 1), F.lit(EXPAND_BLOCK))
+    blocks = rows.select(*others, count, F.explode(F.sequence(F.lit(0).cast("long"), n_blocks - 1)).alias("_block"))
+    size = F.least(F.col(count) - F.col("_block") * EXPAND_BLOCK, F.lit(EXPAND_BLOCK).cast("long"))
+    spread = blocks.select(*others, size.alias("_size"))
+    spread = spread.repartition(spread.sparkSession.sparkContext.defaultParallelism)
+    return spread.select(*others, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_size"))).alias("_i")).drop("_i")
+
+
 def transaction_fact(keyed: DataFrame) -> DataFrame:
     """Fact at transaction grain: one row per clean registration, count 1.
 
@@ -199,19 +240,88 @@ class StarBuild:
         }
 
 
-def build_star(clean: DataFrame, aggregate: bool = True) -> StarBuild:
-    """Calendar, four dimensions and the fact from clean rows.
+def build_star(grouped: DataFrame, aggregate: bool = True) -> StarBuild:
+    """Calendar, four dimensions and the fact from clean label counts.
 
-    The grouped label counts are checkpointed once; the calendar, dimensions and
-    fact are all derived from them.  Fails, before the fact is numbered, when a
-    label finds no dimension member.
+    ``grouped`` holds one row per (date_reg, maker, model, state, colour, fuel)
+    with its ``registration_count`` (see ``cleaning.clean_label_counts``); the
+    calendar, dimensions and fact are all derived from it.  Fails, before the
+    fact is numbered, when a label finds no dimension member.
     """
-    ensure_checkpoint_dir(clean.sparkSession)
-    grouped = label_counts(clean).checkpoint(eager=True)
     dim_date = build_calendar(grouped)
-    model = build_model_dimension(grouped)
-    attributes = build_attribute_dimensions(grouped)
+    model, attributes = build_dimensions(grouped)
     keyed = attach_keys(grouped, model, attributes)
     require_no_null_keys(keyed, FACT_KEYS)
     fact = aggregated_fact(keyed) if aggregate else transaction_fact(keyed)
     return StarBuild(dim_date.select(*CALENDAR_COLUMNS), model, attributes, fact)
+
+
+# DuckDB statements of the star operators over the clean rows of 2019-2026.
+def _clean_sql(start: int = 2019, end: int = 2026) -> str:
+    from platestar.operators.cleaning import clean_rows_sql
+
+    return clean_rows_sql(start, end)
+
+
+def warehouse_sql(start: int, end: int) -> dict[str, str]:
+    """Statements of the six tables a load of [start, end] builds, keyed by table name."""
+    clean = f"clean AS ({_clean_sql(start, end)})"
+    dims = f"""{clean},
+dim_model AS (SELECT ROW_NUMBER() OVER (ORDER BY maker, model) AS model_key, maker, model
+              FROM (SELECT DISTINCT maker, model FROM clean)),
+dim_state AS (SELECT ROW_NUMBER() OVER (ORDER BY state) AS state_key, state FROM (SELECT DISTINCT state FROM clean)),
+dim_colour AS (SELECT ROW_NUMBER() OVER (ORDER BY colour) AS colour_key, colour FROM (SELECT DISTINCT colour FROM clean)),
+dim_fuel AS (SELECT ROW_NUMBER() OVER (ORDER BY fuel) AS fuel_key, fuel FROM (SELECT DISTINCT fuel FROM clean)),
+keyed AS (
+  SELECT CAST(strftime(c.date_reg, '%Y%m%d') AS INTEGER) AS date_key, m.model_key, s.state_key, co.colour_key, fu.fuel_key
+  FROM clean c
+  LEFT JOIN dim_model m ON c.maker = m.maker AND c.model = m.model
+  LEFT JOIN dim_state s ON c.state = s.state
+  LEFT JOIN dim_colour co ON c.colour = co.colour
+  LEFT JOIN dim_fuel fu ON c.fuel = fu.fuel
+)"""
+    days = f"""{clean},
+days AS (SELECT CAST(range AS DATE) AS d FROM range((SELECT MIN(date_reg) FROM clean),
+                                                   (SELECT MAX(date_reg) FROM clean) + INTERVAL 1 DAY, INTERVAL 1 DAY))"""
+    return {
+        "dim_date": f"""WITH {days}
+SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, d AS full_date, CAST(year(d) AS INTEGER) AS year,
+       CAST(quarter(d) AS INTEGER) AS quarter, 'Q' || quarter(d) AS quarter_name, CAST(month(d) AS INTEGER) AS month_number,
+       strftime(d, '%b') AS month_name, strftime(d, '%b %Y') AS month_year,
+       CAST(strftime(d, '%Y%m') AS INTEGER) AS month_year_sort, CAST(day(d) AS INTEGER) AS day_of_month,
+       strftime(d, '%a') AS day_name, isodow(d) >= 6 AS is_weekend
+FROM days""",
+        "dim_model": f"WITH {dims} SELECT CAST(model_key AS BIGINT) AS model_key, maker, model FROM dim_model",
+        "dim_state": f"WITH {dims} SELECT CAST(state_key AS BIGINT) AS state_key, state FROM dim_state",
+        "dim_colour": f"WITH {dims} SELECT CAST(colour_key AS BIGINT) AS colour_key, colour FROM dim_colour",
+        "dim_fuel": f"WITH {dims} SELECT CAST(fuel_key AS BIGINT) AS fuel_key, fuel FROM dim_fuel",
+        "keyed": f"""WITH {dims} SELECT date_key, CAST(model_key AS BIGINT) AS model_key, CAST(state_key AS BIGINT) AS state_key,
+       CAST(colour_key AS BIGINT) AS colour_key, CAST(fuel_key AS BIGINT) AS fuel_key FROM keyed""",
+        "fact_registration": f"""WITH {dims}, g AS (
+  SELECT date_key, model_key, state_key, colour_key, fuel_key, COUNT(*) AS registration_count
+  FROM keyed GROUP BY ALL
+)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY date_key, model_key, state_key, colour_key, fuel_key) AS BIGINT)
+         AS registration_key,
+       date_key, CAST(model_key AS BIGINT) AS model_key, CAST(state_key AS BIGINT) AS state_key,
+       CAST(colour_key AS BIGINT) AS colour_key, CAST(fuel_key AS BIGINT) AS fuel_key,
+       CAST(registration_count AS BIGINT) AS registration_count
+FROM g""",
+        "fact_transactions": f"""WITH {dims}
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY date_key, model_key, state_key, colour_key, fuel_key) AS BIGINT)
+         AS registration_key,
+       date_key, CAST(model_key AS BIGINT) AS model_key, CAST(state_key AS BIGINT) AS state_key,
+       CAST(colour_key AS BIGINT) AS colour_key, CAST(fuel_key AS BIGINT) AS fuel_key,
+       CAST(1 AS BIGINT) AS registration_count
+FROM keyed""",
+    }
+
+
+_WAREHOUSE_SQL = warehouse_sql(2019, 2026)
+BUILD_CALENDAR_SQL = _WAREHOUSE_SQL["dim_date"]
+BUILD_MODEL_DIMENSION_SQL = _WAREHOUSE_SQL["dim_model"]
+BUILD_ATTRIBUTE_DIMENSIONS_SQL = " UNION ALL ".join(
+    f"SELECT '{label}' AS dimension, {key} AS key, {label} AS value FROM ({_WAREHOUSE_SQL[table]})"
+    for table, key, label in ATTRIBUTE_DIMENSIONS
+)
+ATTACH_DIMENSION_KEYS_SQL = _WAREHOUSE_SQL["keyed"]

@@ -20,7 +20,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platestar.operators.cleaning import CleanCounts, clean_counts, clean_registrations, require_rows
+from platestar.operators.cleaning import (
+    CleanCounts,
+    clean_counts,
+    clean_label_counts,
+    clean_registrations,
+    require_rows,
+)
 from platestar.operators.quality import (
     reconcile,
     require_reconciled,
@@ -56,15 +62,21 @@ class Staged:
 def clean_input(spark: SparkSession, root: str, start: int, end: int) -> tuple[SourceChoice, CleanCounts, DataFrame]:
     """Source choice, checked row counts and the (lazy) clean rows of [start, end]."""
     choice = select_sources(spark, root, start, end)
-    raw = extract_years(spark, root, start, end, choice)
+    raw = extract_years(spark, root, start, end, choice, with_day=True)
     counts = require_rows(clean_counts(raw, start, end), start, end)
     return choice, counts, clean_registrations(raw, start, end)
 
 
 def stage(spark: SparkSession, root: str, start: int, end: int, aggregate: bool = True) -> Staged:
-    """Build the star from the raw sources and run every gate; write nothing."""
-    choice, counts, clean = clean_input(spark, root, start, end)
-    build = build_star(clean, aggregate=aggregate)
+    """Build the star from the raw sources and run every gate; write no warehouse table.
+
+    The raw rows are scanned once: cleaned, counted per day and label, and
+    staged in the shared folder together with the row counts per file year.
+    """
+    choice = select_sources(spark, root, start, end)
+    raw = extract_years(spark, root, start, end, choice, with_day=True)
+    grouped, counts = clean_label_counts(raw, start, end)
+    build = build_star(grouped, aggregate=aggregate)
     reconciliation = require_reconciled(reconcile(spark, counts.after, build.fact))
     require_unique_keys(table_key_report(build.tables()))
     return Staged(choice, counts, build, reconciliation)
@@ -120,3 +132,74 @@ def load_profile(spark: SparkSession, staged: Staged) -> DataFrame:
 
 def written_tables(spark: SparkSession, version: str) -> dict[str, DataFrame]:
     return {name: spark.read.parquet(table_path(version, name)) for name in TABLES}
+
+
+# DuckDB statements of the load's results over the source tables by name.
+def _load_sql(start: int, end: int) -> dict[str, str]:
+    from platestar.operators.star import warehouse_sql
+
+    return warehouse_sql(start, end)
+
+
+LOAD_WAREHOUSE_SQL = _load_sql(2019, 2026)["fact_registration"]
+LOAD_WAREHOUSE_TRANSACTION_GRAIN_SQL = _load_sql(2019, 2026)["fact_transactions"]
+RELOAD_YEAR_RANGE_SQL = _load_sql(2023, 2026)["fact_registration"]
+DRY_RUN_FACT_PREVIEW_SQL = f"SELECT * FROM ({LOAD_WAREHOUSE_SQL}) WHERE registration_key <= 10"
+
+
+def _clean_sql() -> str:
+    from platestar.operators.cleaning import CLEAN_REGISTRATIONS_SQL
+
+    return CLEAN_REGISTRATIONS_SQL
+
+
+def _raw_sql() -> str:
+    from platestar.sources.raw import EXTRACT_YEARS_SQL
+
+    return EXTRACT_YEARS_SQL
+
+
+DRY_RUN_TOP_MAKERS_SQL = f"""
+SELECT maker, COUNT(*) AS registrations FROM ({_clean_sql()})
+GROUP BY maker ORDER BY registrations DESC, maker LIMIT 10
+"""
+
+RECONCILE_COUNTS_SQL = f"""
+SELECT (SELECT COUNT(*) FROM ({_clean_sql()})) AS source_rows,
+       COUNT(*) AS fact_rows, CAST(SUM(registration_count) AS BIGINT) AS fact_total,
+       CAST(SUM(registration_count) AS BIGINT) = (SELECT COUNT(*) FROM ({_clean_sql()})) AS matched
+FROM ({LOAD_WAREHOUSE_SQL})
+"""
+
+LOAD_PROFILE_SQL = f"""
+WITH raw AS (SELECT file_year, COUNT(*) AS n FROM ({_raw_sql()}) GROUP BY file_year),
+clean AS (SELECT file_year, COUNT(*) AS n FROM ({_clean_sql()}) GROUP BY file_year),
+total AS (SELECT COUNT(*) AS n FROM ({_clean_sql()}))
+SELECT 'raw' AS stage, CAST(file_year AS VARCHAR) AS name, n AS rows, CAST(NULL AS DOUBLE) AS pct FROM raw
+UNION ALL
+SELECT 'clean', CAST(raw.file_year AS VARCHAR), COALESCE(clean.n, 0), CAST(NULL AS DOUBLE)
+FROM raw LEFT JOIN clean ON raw.file_year = clean.file_year
+UNION ALL
+""" + "\nUNION ALL\n".join(
+    f"SELECT 'table', '{t}', (SELECT COUNT(*) FROM ({q})), "
+    + (
+        f"CAST(100.0 * (SELECT COUNT(*) FROM ({q})) / (SELECT n FROM total) AS DOUBLE)"
+        if t == "fact_registration"
+        else "CAST(NULL AS DOUBLE)"
+    )
+    for t, q in _load_sql(2019, 2026).items()
+    if t in TABLES
+)
+
+
+def _raw_maker_monthly_sql() -> str:
+    from platestar.plans.views import MAKER_MONTHLY_SQL
+
+    tables = _load_sql(2019, 2026)
+    ctes = ",\n".join(f"{t} AS ({tables[t]})" for t in ("dim_date", "dim_model", "fact_registration"))
+    body = MAKER_MONTHLY_SQL.strip()
+    assert body.startswith("WITH ")
+    return f"WITH {ctes},\n{body[len('WITH '):]}"
+
+
+RAW_MAKER_MONTHLY_SHARE_SQL = _raw_maker_monthly_sql()

@@ -255,3 +255,238 @@ def headline_findings(star: Star, focus: str, groups: Mapping[str, Sequence[str]
         ).alias("f")
     ).select("f.finding", "f.value")
     return share.unionByName(fuel_findings).unionByName(leader_rows)
+
+
+# DuckDB statements of the datasets as the ready-made jobs parameterise them,
+# over tables of the warehouse's names.
+def _pct_sql(a: str, b: str) -> str:
+    return (
+        f"CAST(CASE WHEN ({b}) <> 0 THEN sign({a}) * sign({b}) * "
+        f"((20000 * abs({a}) + abs({b})) // (2 * abs({b}))) / 100.0 END AS DOUBLE)"
+    )
+
+
+KPI_SUMMARY_SQL = """
+WITH y AS (SELECT MAX(year) AS year FROM dim_date),
+p AS (SELECT MIN(full_date) AS lo, MAX(full_date) AS hi FROM dim_date WHERE year = (SELECT year FROM y)),
+daily AS (
+  SELECT d.full_date, SUM(f.registration_count) AS c
+  FROM fact_registration f JOIN dim_date d ON f.date_key = d.date_key GROUP BY d.full_date
+),
+t AS (SELECT SUM(c) AS total FROM daily, p WHERE full_date BETWEEN p.lo AND p.hi),
+ytd AS (SELECT SUM(c) AS ytd FROM daily, p WHERE full_date BETWEEN date_trunc('year', p.hi)::DATE AND p.hi),
+pr AS (
+  SELECT SUM(c) AS prior_year FROM daily, p
+  WHERE full_date BETWEEN (p.lo - INTERVAL 1 YEAR)::DATE
+    AND CASE WHEN p.hi = last_day(p.hi) THEN last_day((p.hi - INTERVAL 1 YEAR)::DATE)
+             ELSE (p.hi - INTERVAL 1 YEAR)::DATE END
+)
+SELECT CAST((SELECT year FROM y) AS INTEGER) AS year, CAST(t.total AS BIGINT) AS total,
+       CAST(CASE WHEN pr.prior_year <> 0 THEN (COALESCE(t.total, 0) - pr.prior_year) / pr.prior_year END AS DOUBLE)
+         AS yoy_growth,
+       CAST(ytd.ytd AS BIGINT) AS ytd
+FROM t, ytd, pr
+"""
+
+MONTHLY_TREND_SQL = """
+SELECT d.month_year_sort, d.month_year, CAST(SUM(f.registration_count) AS BIGINT) AS registrations
+FROM fact_registration f JOIN dim_date d ON f.date_key = d.date_key
+GROUP BY d.month_year_sort, d.month_year
+"""
+
+TOP_MAKERS_SQL = """
+WITH t AS (
+  SELECT m.maker, CAST(SUM(f.registration_count) AS BIGINT) AS registrations
+  FROM fact_registration f JOIN dim_model m ON f.model_key = m.model_key GROUP BY m.maker
+)
+SELECT CAST(rank AS INTEGER) AS rank, maker, registrations FROM (
+  SELECT ROW_NUMBER() OVER (ORDER BY registrations DESC, maker) AS rank, maker, registrations FROM t
+) WHERE rank <= 10
+"""
+
+FUEL_TREND_SQL = f"""
+WITH g AS (
+  SELECT d.year,
+         CASE WHEN fu.fuel IN ('Electric') THEN 'Electric'
+              WHEN fu.fuel IN ('Hybrid Petrol', 'Hybrid Diesel') THEN 'Hybrid' ELSE 'Other' END AS series,
+         CAST(SUM(f.registration_count) AS BIGINT) AS registrations
+  FROM fact_registration f
+  JOIN dim_date d ON f.date_key = d.date_key
+  JOIN dim_fuel fu ON f.fuel_key = fu.fuel_key
+  GROUP BY 1, 2
+)
+SELECT year, series, registrations,
+       {_pct_sql("registrations", "CAST(SUM(registrations) OVER (PARTITION BY year) AS BIGINT)")} AS pct_of_year
+FROM g
+"""
+
+REGISTRATIONS_BY_STATE_SQL = """
+SELECT s.state, CAST(SUM(f.registration_count) AS BIGINT) AS registrations
+FROM fact_registration f JOIN dim_state s ON f.state_key = s.state_key
+WHERE s.state NOT IN ('Dealer Online')
+GROUP BY s.state
+"""
+
+FOCUS_SHARE_TREND_SQL = """
+WITH g AS (
+  SELECT d.month_year_sort, d.month_year, SUM(f.registration_count) AS total,
+         SUM(CASE WHEN m.maker = 'Merbok' THEN f.registration_count END) AS focus_registrations
+  FROM fact_registration f
+  JOIN dim_date d ON f.date_key = d.date_key
+  LEFT JOIN dim_model m ON f.model_key = m.model_key
+  GROUP BY d.month_year_sort, d.month_year
+)
+SELECT month_year_sort, month_year, CAST(total AS BIGINT) AS total,
+       CAST(focus_registrations AS BIGINT) AS focus_registrations,
+       CAST(CASE WHEN total <> 0 THEN focus_registrations / total END AS DOUBLE) AS focus_share
+FROM g
+"""
+
+FOCUS_MODEL_MIX_SQL = """
+WITH g AS (
+  SELECT m.model, SUM(f.registration_count) AS registrations
+  FROM fact_registration f JOIN dim_model m ON f.model_key = m.model_key
+  WHERE m.maker = 'Merbok' GROUP BY m.model
+)
+SELECT model, CAST(registrations AS BIGINT) AS registrations,
+       CAST(registrations / SUM(registrations) OVER () AS DOUBLE) AS share_of_maker,
+       CAST(registrations / (SELECT SUM(registration_count) FROM fact_registration) AS DOUBLE) AS share_of_market
+FROM g
+"""
+
+FOCUS_SHARE_BY_STATE_SQL = """
+WITH g AS (
+  SELECT s.state, SUM(f.registration_count) AS total,
+         SUM(CASE WHEN m.maker = 'Merbok' THEN f.registration_count ELSE 0 END) AS focus_registrations
+  FROM fact_registration f
+  JOIN dim_state s ON f.state_key = s.state_key
+  LEFT JOIN dim_model m ON f.model_key = m.model_key
+  WHERE s.state NOT IN ('Dealer Online')
+  GROUP BY s.state
+)
+SELECT state, CAST(total AS BIGINT) AS total, CAST(focus_registrations AS BIGINT) AS focus_registrations,
+       CAST(CASE WHEN total <> 0 THEN focus_registrations / total END AS DOUBLE) AS focus_share
+FROM g
+"""
+
+FOCUS_COLOUR_PREFERENCE_SQL = """
+WITH g AS (
+  SELECT c.colour, SUM(f.registration_count) AS registrations
+  FROM fact_registration f
+  JOIN dim_model m ON f.model_key = m.model_key
+  JOIN dim_colour c ON f.colour_key = c.colour_key
+  WHERE m.maker = 'Merbok' GROUP BY c.colour
+)
+SELECT colour, CAST(registrations AS BIGINT) AS registrations,
+       CAST(registrations / SUM(registrations) OVER () AS DOUBLE) AS share
+FROM g
+"""
+
+MODEL_MONTHLY_TREND_SQL = """
+SELECT d.month_year_sort, d.month_year, CAST(SUM(f.registration_count) AS BIGINT) AS registrations
+FROM fact_registration f
+JOIN dim_date d ON f.date_key = d.date_key
+JOIN dim_model m ON f.model_key = m.model_key
+WHERE m.maker = 'Merbok' AND m.model = 'Seri Angsa'
+GROUP BY d.month_year_sort, d.month_year
+"""
+
+MODEL_TOP_STATES_SQL = """
+WITH t AS (
+  SELECT s.state, CAST(SUM(f.registration_count) AS BIGINT) AS registrations
+  FROM fact_registration f
+  JOIN dim_model m ON f.model_key = m.model_key
+  JOIN dim_state s ON f.state_key = s.state_key
+  WHERE m.maker = 'Merbok' AND m.model = 'Seri Angsa' AND s.state NOT IN ('Dealer Online')
+  GROUP BY s.state
+)
+SELECT CAST(rank AS INTEGER) AS rank, state, registrations FROM (
+  SELECT ROW_NUMBER() OVER (ORDER BY registrations DESC, state) AS rank, state, registrations FROM t
+) WHERE rank <= 5
+"""
+
+FOCUS_SHARE_AS_OF_SQL = """
+WITH r AS (
+  SELECT d.full_date, f.registration_count AS c, COALESCE(m.maker = 'Merbok', FALSE) AS is_focus
+  FROM fact_registration f
+  JOIN dim_date d ON f.date_key = d.date_key
+  LEFT JOIN dim_model m ON f.model_key = m.model_key
+  WHERE d.full_date <= DATE '2026-07-31'
+), s AS (
+  SELECT SUM(CASE WHEN is_focus THEN c ELSE 0 END) AS fa, SUM(c) AS ta,
+         SUM(CASE WHEN is_focus AND full_date >= DATE '2026-01-01' THEN c ELSE 0 END) AS fy,
+         SUM(CASE WHEN full_date >= DATE '2026-01-01' THEN c ELSE 0 END) AS ty
+  FROM r
+)
+SELECT DATE '2026-07-31' AS as_of,
+       CAST(CASE WHEN ta <> 0 THEN fa / ta END AS DOUBLE) AS cumulative_share,
+       CAST(CASE WHEN ty <> 0 THEN fy / ty END AS DOUBLE) AS ytd_share
+FROM s
+"""
+
+FOCUS_MODEL_STANDING_SQL = """
+WITH y AS (
+  SELECT d.year, m.model, SUM(f.registration_count) AS registrations
+  FROM fact_registration f
+  JOIN dim_date d ON f.date_key = d.date_key
+  JOIN dim_model m ON f.model_key = m.model_key
+  WHERE m.maker = 'Merbok' GROUP BY d.year, m.model
+)
+SELECT year, model, CAST(registrations AS BIGINT) AS registrations,
+       CAST(RANK() OVER (PARTITION BY year ORDER BY registrations DESC) AS INTEGER) AS rank_in_year,
+       CAST(registrations / SUM(registrations) OVER (PARTITION BY year) AS DOUBLE) AS share_of_maker
+FROM y
+"""
+
+HEADLINE_FINDINGS_SQL = f"""
+WITH b AS (SELECT MIN(year) AS fy, MAX(year) AS ly, MAX(full_date) AS ld FROM dim_date),
+share AS (
+  SELECT SUM(CASE WHEN m.maker = 'Merbok' THEN f.registration_count ELSE 0 END) AS fa, SUM(f.registration_count) AS ta
+  FROM fact_registration f
+  JOIN dim_date d ON f.date_key = d.date_key
+  LEFT JOIN dim_model m ON f.model_key = m.model_key
+  WHERE d.full_date <= (SELECT ld FROM b)
+),
+g AS (
+  SELECT d.year,
+         CASE WHEN fu.fuel IN ('Electric') THEN 'Electric'
+              WHEN fu.fuel IN ('Hybrid Petrol', 'Hybrid Diesel') THEN 'Hybrid' ELSE 'Other' END AS series,
+         CAST(SUM(f.registration_count) AS BIGINT) AS registrations
+  FROM fact_registration f
+  JOIN dim_date d ON f.date_key = d.date_key
+  JOIN dim_fuel fu ON f.fuel_key = fu.fuel_key
+  GROUP BY 1, 2
+),
+ft AS (
+  SELECT year, series,
+         {_pct_sql("registrations", "CAST(SUM(registrations) OVER (PARTITION BY year) AS BIGINT)")} AS pct
+  FROM g
+),
+st AS (
+  SELECT d.year, m.model, SUM(f.registration_count) AS registrations
+  FROM fact_registration f
+  JOIN dim_date d ON f.date_key = d.date_key
+  JOIN dim_model m ON f.model_key = m.model_key
+  WHERE m.maker = 'Merbok' GROUP BY d.year, m.model
+),
+ranked AS (
+  SELECT year, model, RANK() OVER (PARTITION BY year ORDER BY registrations DESC) AS rk,
+         registrations / SUM(registrations) OVER (PARTITION BY year) AS share
+  FROM st
+),
+leader AS (
+  SELECT model, share FROM ranked WHERE year = (SELECT fy FROM b) AND rk = 1 ORDER BY model LIMIT 1
+)
+SELECT 'focus_share_cumulative' AS finding, CAST(CASE WHEN ta <> 0 THEN fa / ta END AS DOUBLE) AS value FROM share
+UNION ALL SELECT 'electric_share_first',
+  COALESCE((SELECT pct FROM ft WHERE series = 'Electric' AND year = (SELECT fy FROM b)), 0)::DOUBLE
+UNION ALL SELECT 'electric_share_last',
+  COALESCE((SELECT pct FROM ft WHERE series = 'Electric' AND year = (SELECT ly FROM b)), 0)::DOUBLE
+UNION ALL SELECT 'hybrid_share_first',
+  COALESCE((SELECT pct FROM ft WHERE series = 'Hybrid' AND year = (SELECT fy FROM b)), 0)::DOUBLE
+UNION ALL SELECT 'hybrid_share_last',
+  COALESCE((SELECT pct FROM ft WHERE series = 'Hybrid' AND year = (SELECT ly FROM b)), 0)::DOUBLE
+UNION ALL SELECT 'top_model_share_first', CAST(100 * share AS DOUBLE) FROM leader
+UNION ALL SELECT 'top_model_rank_last',
+  CAST((SELECT rk FROM ranked r WHERE r.year = (SELECT ly FROM b) AND r.model = leader.model) AS DOUBLE) FROM leader
+"""

@@ -17,6 +17,11 @@ from pyspark.sql import SparkSession
 # Session setting that overrides where jobs write their outputs.
 OUTPUT_DIR_CONF = "platestar.output.dir"
 
+# Largest table, in rows, that is ever broadcast to every executor.  Tables are
+# counted (or bounded by construction) before they are broadcast; larger ones
+# are joined with a shuffle instead.
+BROADCAST_ROWS = 1_000_000
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for staged data, taken from ``spark.checkpoint.dir``.
@@ -58,6 +63,13 @@ def output_dir(spark: SparkSession, job: str, source_root: str) -> str:
     return f"{base.rstrip('/')}/{job}/{digest}"
 
 
+def staging_dir(spark: SparkSession, name: str) -> str:
+    """A new, unique folder under the shared folder for a job's intermediate tables."""
+    import uuid
+
+    return f"{shared_dir(spark)}/platestar/staging/{name}-{uuid.uuid4().hex}"
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)

@@ -22,7 +22,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platestar.functions.dates import TIMESTAMP_TEXT_FORMAT
+from platestar.functions.dates import TIMESTAMP_TEXT_FORMAT, parse_registration_date
 
 # Source tables in order of preference; the first one that has a year supplies it.
 SOURCE_TABLES = ("registrations", "registrations_csv", "registrations_legacy")
@@ -45,6 +45,10 @@ RAW_COLUMNS = ("date_reg", "type", "maker", "model", "colour", "fuel", "state",
 
 YEAR_COLUMN = "file_year"
 
+# Internal column: the registration day, read directly from a typed layout or
+# parsed once from a text layout.  Cleaning uses it; ``extract_years`` drops it.
+DAY_COLUMN = "_day"
+
 
 class MissingColumnsError(ValueError):
     """A source lacks a required column."""
@@ -119,11 +123,14 @@ def _blank_tokens(col: Column) -> Column:
     return F.when(~col.isin(*NULL_TOKENS), col)
 
 
-def conform(df: DataFrame, table: str) -> DataFrame:
+def conform(df: DataFrame, table: str, with_day: bool = False) -> DataFrame:
     """One source in the common raw schema: all labels and the date as text.
 
     Nothing is dropped or merged; only names, missing columns, null tokens (text
-    layouts) and the date's type change.
+    layouts) and the date's type change.  With ``with_day`` the row also carries
+    its parsed registration day in ``DAY_COLUMN``: a typed layout's timestamp is
+    truncated to its day, which gives the same day as rendering it as text and
+    parsing it back, without the text round trip.
     """
     source_cols = [c for c in df.columns if c.strip().lower() != YEAR_COLUMN]
     names = conformed_names(source_cols)
@@ -133,19 +140,25 @@ def conform(df: DataFrame, table: str) -> DataFrame:
         by_name.setdefault(name, F.col(f"`{original}`"))
     is_text = table in TEXT_SOURCES
     out = []
+    day = None
     for name in RAW_COLUMNS[:-1]:
         if name in report.defaulted:
             out.append(F.lit(DEFAULT_LABEL).alias(name))
             continue
         col = by_name[name]
         if name == "date_reg" and dict(df.dtypes).get(_original(source_cols, names, name)) not in ("string", None):
+            day = F.to_date(col)
             col = F.date_format(col, TIMESTAMP_TEXT_FORMAT)
         else:
             col = col.cast("string")
         if is_text:
             col = _blank_tokens(col)
+        if name == "date_reg" and day is None:
+            day = parse_registration_date(col)
         out.append(col.alias(name))
     out.append(F.col(YEAR_COLUMN).cast("int").alias(YEAR_COLUMN))
+    if with_day:
+        out.append(day.alias(DAY_COLUMN))
     return df.select(*out)
 
 
@@ -159,18 +172,27 @@ def _original(source_cols: Sequence[str], names: Sequence[str], name: str) -> st
 def year_counts(spark: SparkSession, root: str, tables: Sequence[str] = SOURCE_TABLES) -> dict[str, dict[int, int]]:
     """Rows per file year of each source table.
 
-    One small aggregate per table, partially aggregated on the executors; only
-    one row per file year reaches the driver.  A table that cannot be read has
-    no years.
+    One aggregate over the year column of all tables, partially aggregated on
+    the executors; only one row per (table, file year) reaches the driver.  A
+    table that cannot be read has no years.
     """
-    counts: dict[str, dict[int, int]] = {}
+    counts: dict[str, dict[int, int]] = {table: {} for table in tables}
+    per_table = []
     for table in tables:
         try:
-            rows = read_source(spark, root, table).groupBy(YEAR_COLUMN).count().collect()
+            scan = read_source(spark, root, table)
+            scan.schema
         except Exception:  # an unreadable or absent source supplies no year
-            counts[table] = {}
             continue
-        counts[table] = {int(r[YEAR_COLUMN]): int(r["count"]) for r in rows if r[YEAR_COLUMN] is not None}
+        per_table.append(scan.select(F.lit(table).alias("source"), F.col(YEAR_COLUMN)))
+    if not per_table:
+        return counts
+    union = per_table[0]
+    for piece in per_table[1:]:
+        union = union.unionByName(piece)
+    for r in union.groupBy("source", YEAR_COLUMN).count().collect():
+        if r[YEAR_COLUMN] is not None:
+            counts[r["source"]][int(r[YEAR_COLUMN])] = int(r["count"])
     return counts
 
 
@@ -199,11 +221,19 @@ def select_sources(spark: SparkSession, root: str, start: int, end: int) -> Sour
     return choice
 
 
-def extract_years(spark: SparkSession, root: str, start: int, end: int, choice: SourceChoice | None = None) -> DataFrame:
+def extract_years(
+    spark: SparkSession,
+    root: str,
+    start: int,
+    end: int,
+    choice: SourceChoice | None = None,
+    with_day: bool = False,
+) -> DataFrame:
     """Conformed raw rows of the selected years, one row per source row.
 
     Each table is scanned once with ``file_year IN (...)`` pushed into the scan,
-    conformed, and the pieces are unioned by name.
+    conformed, and the pieces are unioned by name.  ``with_day`` adds the parsed
+    registration day for cleaning (see ``conform``).
     """
     choice = choice or select_sources(spark, root, start, end)
     pieces = []
@@ -212,7 +242,7 @@ def extract_years(spark: SparkSession, root: str, start: int, end: int, choice:
         if not years:
             continue
         df = read_source(spark, root, table).where(F.col(YEAR_COLUMN).isin(years))
-        pieces.append(conform(df, table))
+        pieces.append(conform(df, table, with_day))
     result = pieces[0]
     for piece in pieces[1:]:
         result = result.unionByName(piece)
@@ -241,3 +271,37 @@ def validate_source_columns(spark: SparkSession, root: str, start: int, end: int
         require_columns(table, reports[table].present)
     schema = "file_year INT, source STRING, present ARRAY<STRING>, missing ARRAY<STRING>, defaulted ARRAY<STRING>"
     return spark.createDataFrame(rows, schema)
+
+
+# DuckDB statement of the conformed raw rows, over the source tables by name.
+def _null_token_sql(col: str) -> str:
+    tokens = ", ".join("'" + t + "'" for t in NULL_TOKENS)
+    return f"CASE WHEN {col} IN ({tokens}) THEN NULL ELSE {col} END"
+
+
+def raw_rows_sql(start: int, end: int) -> str:
+    """Conformed raw rows of file years [start, end] with the source choice of ``choose_sources``."""
+    t = _null_token_sql
+    return f"""
+WITH years AS (SELECT CAST(range AS INTEGER) AS y FROM range({start}, {end + 1})),
+choice AS (
+  SELECT y, CASE WHEN y IN (SELECT file_year FROM registrations) THEN 'registrations'
+                 WHEN y IN (SELECT file_year FROM registrations_csv) THEN 'registrations_csv'
+                 WHEN y IN (SELECT file_year FROM registrations_legacy) THEN 'registrations_legacy' END AS src
+  FROM years
+)
+SELECT strftime(date_reg, '%Y-%m-%d %H:%M:%S') AS date_reg, type, maker, model, colour, fuel, state,
+       CAST(file_year AS INTEGER) AS file_year
+FROM registrations WHERE file_year IN (SELECT y FROM choice WHERE src = 'registrations')
+UNION ALL
+SELECT {t('date_reg')}, {t('type')}, {t('maker')}, {t('model')}, {t('colour')}, {t('fuel')}, {t('state')},
+       CAST(file_year AS INTEGER)
+FROM registrations_csv WHERE file_year IN (SELECT y FROM choice WHERE src = 'registrations_csv')
+UNION ALL
+SELECT {t('"Date"')}, 'Unknown', {t('"MAKER"')}, {t('"Model"')}, 'Unknown', 'Unknown', {t('"State"')},
+       CAST(file_year AS INTEGER)
+FROM registrations_legacy WHERE file_year IN (SELECT y FROM choice WHERE src = 'registrations_legacy')
+"""
+
+
+EXTRACT_YEARS_SQL = raw_rows_sql(2019, 2026)

@@ -27,3 +27,15 @@ def late_by_month(rows: DataFrame, start: int, end: int, grace_days: int = 28) -
         F.count_if(F.to_date("published_at") > deadline).alias("late_registrations"),
         F.max("published_at").alias("last_published_at"),
     )
+
+
+# DuckDB statement of the monthly late counts over the typed source table.
+LATE_REGISTRATIONS_BY_MONTH_SQL = """
+SELECT CAST(strftime(date_reg, '%Y%m') AS INTEGER) AS month_year_sort, COUNT(*) AS registrations,
+       COUNT(*) FILTER (WHERE CAST(published_at AS DATE) > last_day(CAST(date_reg AS DATE)) + INTERVAL 28 DAY)
+         AS late_registrations,
+       MAX(published_at) AS last_published_at
+FROM registrations
+WHERE date_reg IS NOT NULL AND year(date_reg) BETWEEN 2019 AND 2026
+GROUP BY 1
+"""
