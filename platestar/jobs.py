@@ -360,3 +360,84 @@ def late_registrations_by_month(spark: SparkSession, root: str) -> DataFrame:
     rows = raw.read_source(spark, root, "registrations")
     return late_by_month(rows, START, END, grace_days=28)
 
+
+
+# Sinks, publishing and incremental loads ------------------------------------------------
+
+REPORT_DATABASE = "registration_reports"
+JDBC_URL_CONF = "platestar.jdbc.url"
+JDBC_DRIVER_CONF = "platestar.jdbc.driver"
+
+
+def land_yearly_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Land each selected year's source once as a columnar copy; reuse copies on reruns."""
+    from platestar.session import output_dir
+    from platestar.sources import landing
+
+    done = landing.land_yearly_sources(spark, root, output_dir(spark, "landing", root), START, END)
+    return landing.landing_report(spark, done)
+
+
+def export_warehouse_jdbc(spark: SparkSession, root: str) -> DataFrame:
+    """Copy the six warehouse tables into the database named by ``platestar.jdbc.url``.
+
+    Without that setting the target is an in-memory Derby database inside this
+    Spark application, which only this application's own process can see.
+    """
+    import hashlib
+
+    from platestar.sources import jdbc
+
+    url = spark.conf.get(JDBC_URL_CONF, None)
+    properties = {}
+    if url is None:
+        name = hashlib.sha1(root.encode("utf-8")).hexdigest()[:12]
+        url = f"jdbc:derby:memory:warehouse_{name};create=true"
+        properties["driver"] = "org.apache.derby.jdbc.EmbeddedDriver"
+    driver = spark.conf.get(JDBC_DRIVER_CONF, None)
+    if driver:
+        properties["driver"] = driver
+    return jdbc.export_warehouse(spark, _star(spark, root).tables, url, properties)
+
+
+def register_report_views(spark: SparkSession, root: str) -> DataFrame:
+    """Create the report database if absent and (re)create its six views over the warehouse."""
+    from platestar.plans import catalog
+    from platestar.session import output_dir
+    from platestar.sources.warehouse import current_location
+
+    location = current_location(spark, root)
+    return catalog.register_report_views(
+        spark, location, REPORT_DATABASE, FOCUS, db_location=output_dir(spark, "catalog", root)
+    )
+
+
+def write_partitioned_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Write the fact partitioned by year and sorted by date, model and state; report each year."""
+    import uuid
+
+    from platestar.session import output_dir
+    from platestar.sources.warehouse import write_fact_layout
+
+    path = f"{output_dir(spark, 'partitioned-fact', root)}/{uuid.uuid4().hex}"
+    write_fact_layout(_star(spark, root).fact, path)
+    return load.partitioned_fact_summary(spark, path)
+
+
+def refresh_current_year(spark: SparkSession, root: str) -> DataFrame:
+    """Replace 2026 in the warehouse with the newest 2026 file; return the merged warehouse by label."""
+    from platestar.plans import refresh
+    from platestar.session import output_dir
+
+    merged = refresh.refresh_year(spark, root, _star(spark, root), 2026, output_dir(spark, "refreshed", root))
+    return refresh.flattened_counts(read_star(spark, merged.version))
+
+
+def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh and publish every dataset of the three report pages; list what was written."""
+    from platestar.plans import dashboard
+    from platestar.session import output_dir
+
+    return dashboard.refresh_dashboard(
+        spark, _star(spark, root), output_dir(spark, "dashboard", root), FOCUS, NON_GEOGRAPHIC
+    )

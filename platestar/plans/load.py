@@ -203,3 +203,16 @@ def _raw_maker_monthly_sql() -> str:
 
 
 RAW_MAKER_MONTHLY_SHARE_SQL = _raw_maker_monthly_sql()
+
+
+def partitioned_fact_summary(spark: SparkSession, path: str) -> DataFrame:
+    """Per year of a year-partitioned fact: its rows and registrations (read back from storage)."""
+    fact = spark.read.parquet(path)
+    return fact.groupBy(F.col("year").cast("int").alias("year")).agg(
+        F.count(F.lit(1)).alias("fact_rows"), F.sum("registration_count").cast("long").alias("registrations")
+    )
+
+
+def read_fact_year(spark: SparkSession, path: str, year: int) -> DataFrame:
+    """One year of a year-partitioned fact; only that year's folder is listed and read."""
+    return spark.read.parquet(path).where(F.col("year") == year).drop("year")
