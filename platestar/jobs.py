@@ -42,8 +42,9 @@ def _clean(spark: SparkSession, root: str, start: int = START, end: int = END) -
 
 
 def _grouped(spark: SparkSession, root: str, start: int = START, end: int = END) -> DataFrame:
-    rows = raw.extract_years(spark, root, start, end, with_day=True)
-    grouped, _ = cleaning.clean_label_counts(rows, start, end)
+    choice = raw.select_sources(spark, root, start, end)
+    rows = raw.extract_years(spark, root, start, end, choice, with_day=True)
+    grouped, _ = cleaning.clean_label_counts(rows, start, end, choice.rows)
     return grouped
 
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platestar.functions.dates import parse_registration_date
@@ -140,40 +140,40 @@ def require_rows(counts: CleanCounts, start: int, end: int) -> CleanCounts:
 COUNTED_LABELS = ("maker", "model", "state", "colour", "fuel")
 
 
-def clean_label_counts(raw: DataFrame, start: int, end: int) -> tuple[DataFrame, CleanCounts]:
+def clean_label_counts(
+    raw: DataFrame, start: int, end: int, raw_rows: dict[int, int] | None = None
+) -> tuple[DataFrame, CleanCounts]:
     """Clean rows counted per (date, maker, model, state, colour, fuel), and the row counts.
 
     One pass over the raw rows parses dates, drops bad and out-of-range ones and
-    counts rows per (day, raw labels), with partial aggregation on the executors;
-    the same pass observes the rows per file year before and after cleaning.
-    The grouped rows are written to a staging folder under the shared folder.
+    counts rows per (file year, day, raw labels), with partial aggregation on the
+    executors.  The grouped rows are written to a staging folder under the
+    shared folder, and the clean row counts per file year are summed from that
+    committed table, so they stay exact even when lost tasks are recomputed.
     Labels are then normalised on the grouped rows only (through a dictionary of
-    their distinct values) and regrouped by clean label, and that result is
-    staged too.  Fails when cleaning leaves no row.
+    their distinct values) and regrouped by day and clean label, and that result
+    is staged too.  ``raw_rows`` (rows per file year before cleaning, as counted
+    when the sources were chosen) only feeds the report; without it the raw rows
+    are counted in one more pass over the year column.  Fails when cleaning
+    leaves no row.
     """
     spark = raw.sparkSession
-    years = list(range(start, end + 1))
-    kept = _in_range(start, end)
-    observation = Observation("clean_counts")
-    metrics = []
-    for y in years:
-        in_file = F.col("file_year") == y
-        metrics.append(F.count_if(in_file).alias(f"before_{y}"))
-        metrics.append(F.count_if(in_file & kept).alias(f"after_{y}"))
     day = [DAY_COLUMN] if DAY_COLUMN in raw.columns else []
-    parsed = with_parsed_date(raw.select("date_reg", *COUNTED_LABELS, "file_year", *day)).observe(
-        observation, *metrics
-    )
-    by_raw_label = parsed.where(kept).groupBy(F.col(PARSED).alias("date_reg"), *COUNTED_LABELS).agg(
-        F.count(F.lit(1)).alias("registration_count")
-    )
+    parsed = with_parsed_date(raw.select("date_reg", *COUNTED_LABELS, "file_year", *day))
+    by_raw_label = parsed.where(_in_range(start, end)).groupBy(
+        "file_year", F.col(PARSED).alias("date_reg"), *COUNTED_LABELS
+    ).agg(F.count(F.lit(1)).alias("registration_count"))
     raw_path = staging_dir(spark, "raw-label-counts")
     by_raw_label.write.parquet(raw_path)
-    values = observation.get
-    before = {y: int(values[f"before_{y}"]) for y in years}
-    after = {y: int(values[f"after_{y}"]) for y in years}
-    counts = require_rows(CleanCounts(sum(before.values()), sum(after.values()), before, after), start, end)
     staged = spark.read.parquet(raw_path)
+    after = {
+        int(r["file_year"]): int(r["n"])
+        for r in staged.groupBy("file_year").agg(F.sum("registration_count").alias("n")).collect()
+    }
+    if raw_rows is None:
+        raw_rows = {int(r["file_year"]): int(r["count"]) for r in raw.groupBy("file_year").count().collect()}
+    counts = CleanCounts(sum(raw_rows.values()), sum(after.values()), dict(raw_rows), after)
+    require_rows(counts, start, end)
     clean = normalise_columns(staged, COUNTED_LABELS, label_dictionary(staged, COUNTED_LABELS))
     regrouped = clean.groupBy("date_reg", *COUNTED_LABELS).agg(
         F.sum("registration_count").cast("long").alias("registration_count")

@@ -75,7 +75,7 @@ def stage(spark: SparkSession, root: str, start: int, end: int, aggregate: bool
     """
     choice = select_sources(spark, root, start, end)
     raw = extract_years(spark, root, start, end, choice, with_day=True)
-    grouped, counts = clean_label_counts(raw, start, end)
+    grouped, counts = clean_label_counts(raw, start, end, choice.rows)
     build = build_star(grouped, aggregate=aggregate)
     reconciliation = require_reconciled(reconcile(spark, counts.after, build.fact))
     require_unique_keys(table_key_report(build.tables()))

@@ -30,7 +30,7 @@ from platestar.operators.star import (
     calendar_between,
 )
 from platestar.session import BROADCAST_ROWS
-from platestar.sources.raw import extract_years
+from platestar.sources.raw import extract_years, select_sources
 from platestar.sources.warehouse import Star, fact_year, write_star
 
 
@@ -64,8 +64,9 @@ def _lookup(dim: Dimension, key: str, columns: list[str]) -> DataFrame:
 
 def refresh_year(spark: SparkSession, root: str, star: Star, year: int, warehouse: str) -> Refreshed:
     """Replace ``year`` in ``star`` with the year's newest file under ``root``; write a new version."""
-    rows = extract_years(spark, root, year, year, with_day=True)
-    grouped, counts = clean_label_counts(rows, year, year)
+    choice = select_sources(spark, root, year, year)
+    rows = extract_years(spark, root, year, year, choice, with_day=True)
+    grouped, counts = clean_label_counts(rows, year, year, choice.rows)
 
     dims = {"dim_model": _extend_dimension(star.dim("dim_model"), grouped, "model_key", ["maker", "model"])}
     for table, key, label in ATTRIBUTE_DIMENSIONS:
