@@ -46,6 +46,7 @@ class Staged:
     counts: CleanCounts
     build: StarBuild
     reconciliation: DataFrame
+    grouped: DataFrame
 
     @property
     def tables(self) -> dict[str, DataFrame]:
@@ -67,19 +68,31 @@ def clean_input(spark: SparkSession, root: str, start: int, end: int) -> tuple[S
     return choice, counts, clean_registrations(raw, start, end)
 
 
-def stage(spark: SparkSession, root: str, start: int, end: int, aggregate: bool = True) -> Staged:
+def stage(
+    spark: SparkSession, root: str, start: int, end: int, aggregate: bool = True, files: bool = False
+) -> Staged:
     """Build the star from the raw sources and run every gate; write no warehouse table.
 
     The raw rows are scanned once: cleaned, counted per day and label, and
     staged in the shared folder together with the row counts per file year.
+    With ``files`` the sources are yearly files (``sources.files``) rather than
+    layout tables.
     """
-    choice = select_sources(spark, root, start, end)
-    raw = extract_years(spark, root, start, end, choice, with_day=True)
-    grouped, counts = clean_label_counts(raw, start, end, choice.rows)
+    if files:
+        from platestar.sources.files import read_year_files
+
+        raw, found = read_year_files(spark, root, start, end, with_day=True)
+        grouped, counts = clean_label_counts(raw, start, end)
+        choice = SourceChoice(start, end, {y: f"cars_{y}.{ext}" for y, ext in found.chosen.items()},
+                              counts.before_by_year, found.skipped)
+    else:
+        choice = select_sources(spark, root, start, end)
+        raw = extract_years(spark, root, start, end, choice, with_day=True)
+        grouped, counts = clean_label_counts(raw, start, end, choice.rows)
     build = build_star(grouped, aggregate=aggregate)
     reconciliation = require_reconciled(reconcile(spark, counts.after, build.fact))
     require_unique_keys(table_key_report(build.tables()))
-    return Staged(choice, counts, build, reconciliation)
+    return Staged(choice, counts, build, reconciliation, grouped)
 
 
 def load_warehouse(
@@ -89,13 +102,14 @@ def load_warehouse(
     start: int,
     end: int,
     aggregate: bool = True,
+    files: bool = False,
 ) -> tuple[str, Staged]:
     """Build, check and write the six tables as a new committed version.
 
     Returns the version folder and the staged build.  Every table is replaced,
     so a narrower year range leaves nothing from other years.
     """
-    staged = stage(spark, root, start, end, aggregate)
+    staged = stage(spark, root, start, end, aggregate, files)
     version = write_star(spark, warehouse, staged.tables)
     return version, staged
 
@@ -117,6 +131,12 @@ def top_clean_makers(clean: DataFrame, k: int = 10) -> DataFrame:
     return per_maker.orderBy(F.desc("registrations"), F.asc("maker")).limit(k)
 
 
+def top_staged_makers(staged: Staged, k: int = 10) -> DataFrame:
+    """The same top makers, summed from the staged label counts of a load."""
+    per_maker = staged.grouped.groupBy("maker").agg(F.sum("registration_count").cast("long").alias("registrations"))
+    return per_maker.orderBy(F.desc("registrations"), F.asc("maker")).limit(k)
+
+
 def load_profile(spark: SparkSession, staged: Staged) -> DataFrame:
     """Row counts through the load: raw and clean per file year, and per written table."""
     rows = []

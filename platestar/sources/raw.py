@@ -123,7 +123,7 @@ def _blank_tokens(col: Column) -> Column:
     return F.when(~col.isin(*NULL_TOKENS), col)
 
 
-def conform(df: DataFrame, table: str, with_day: bool = False) -> DataFrame:
+def conform(df: DataFrame, table: str, with_day: bool = False, text: bool | None = None) -> DataFrame:
     """One source in the common raw schema: all labels and the date as text.
 
     Nothing is dropped or merged; only names, missing columns, null tokens (text
@@ -138,7 +138,7 @@ def conform(df: DataFrame, table: str, with_day: bool = False) -> DataFrame:
     by_name = {}
     for original, name in zip(source_cols, names):
         by_name.setdefault(name, F.col(f"`{original}`"))
-    is_text = table in TEXT_SOURCES
+    is_text = table in TEXT_SOURCES if text is None else text
     out = []
     day = None
     for name in RAW_COLUMNS[:-1]:
