@@ -54,27 +54,35 @@ def require_no_null_keys(keyed: DataFrame, keys: tuple[str, ...]) -> None:
 def orphan_report(tables: Mapping[str, DataFrame], dim_is_small: Mapping[str, bool] | None = None) -> DataFrame:
     """Per fact key column: fact rows whose key is null or matches no dimension row.
 
-    Each test is a left anti join of the fact against the dimension's keys; small
-    dimensions are broadcast so the fact is not shuffled.
+    One pass over the fact: it is left-joined to the distinct keys of all five
+    dimensions (small ones broadcast), each join adding a flag, and one
+    aggregate counts the rows and registrations without a match per key.
     """
-    fact = tables["fact_registration"]
-    frames = []
+    fact = tables["fact_registration"].select(*[k for k, _, _ in FACT_REFERENCES], "registration_count")
     for fact_key, dim_name, dim_key in FACT_REFERENCES:
-        dim = tables[dim_name].select(F.col(dim_key).alias(fact_key)).distinct()
+        keys = tables[dim_name].select(F.col(dim_key).alias(fact_key), F.lit(True).alias(f"_has_{fact_key}")).distinct()
         if dim_is_small is None or dim_is_small.get(dim_name, False):
-            dim = F.broadcast(dim)
-        orphans = fact.select(fact_key, "registration_count").join(dim, fact_key, "left_anti")
-        frames.append(
-            orphans.agg(
-                F.lit(fact_key).alias("key_column"),
-                F.count(F.lit(1)).alias("orphan_rows"),
-                F.coalesce(F.sum("registration_count"), F.lit(0)).cast("long").alias("orphan_registrations"),
+            keys = F.broadcast(keys)
+        fact = fact.join(keys, fact_key, "left")
+    count = F.col("registration_count")
+    figures = fact.agg(
+        *[F.count_if(F.col(f"_has_{k}").isNull()).alias(f"rows_{k}") for k, _, _ in FACT_REFERENCES],
+        *[
+            F.coalesce(F.sum(F.when(F.col(f"_has_{k}").isNull(), count)), F.lit(0)).alias(f"regs_{k}")
+            for k, _, _ in FACT_REFERENCES
+        ],
+    )
+    per_key = F.array(
+        *[
+            F.struct(
+                F.lit(k).alias("key_column"),
+                F.col(f"rows_{k}").cast("long").alias("orphan_rows"),
+                F.col(f"regs_{k}").cast("long").alias("orphan_registrations"),
             )
-        )
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+            for k, _, _ in FACT_REFERENCES
+        ]
+    )
+    return figures.select(F.explode(per_key).alias("o")).select("o.*")
 
 
 def require_no_orphans(report: DataFrame) -> DataFrame:

@@ -92,12 +92,16 @@ def current_location(spark: SparkSession, root: str) -> str:
 def small_dimensions(tables: Mapping[str, DataFrame]) -> frozenset:
     """Dimensions with at most ``BROADCAST_ROWS`` rows.
 
-    Each check reads at most ``BROADCAST_ROWS + 1`` rows, so it stays cheap even
-    when a dimension turns out to be large.
+    All five are counted in one job, and each count reads at most
+    ``BROADCAST_ROWS + 1`` rows, so the check stays cheap even when a dimension
+    turns out to be large.
     """
-    return frozenset(
-        name for name in DIMENSION_TABLES if tables[name].limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
-    )
+    probes = [tables[name].limit(BROADCAST_ROWS + 1).select(F.lit(name).alias("table")) for name in DIMENSION_TABLES]
+    union = probes[0]
+    for probe in probes[1:]:
+        union = union.unionAll(probe)
+    sizes = {r["table"]: r["count"] for r in union.groupBy("table").count().collect()}
+    return frozenset(name for name in DIMENSION_TABLES if sizes.get(name, 0) <= BROADCAST_ROWS)
 
 
 def read_star(spark: SparkSession, root: str) -> Star:
