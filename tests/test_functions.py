@@ -13,7 +13,7 @@ from platestar.functions import date_key, normalise_label, parse_registration_da
 PY_WHITESPACE = re.compile(r"\s+")
 
 
-def reference_normalise(value):
+def python_normalise(value):
     """The normalisation rule written with Python's own string methods."""
     if value is None:
         return "Unknown"
@@ -65,7 +65,7 @@ ALPHABET = "aBé1 .'-_ \tÈz"
 @given(st.lists(st.one_of(st.none(), st.text(alphabet=ALPHABET, max_size=12)), min_size=1, max_size=40))
 def test_label_rule_matches_python_and_is_idempotent(spark, values):
     once = normalised(spark, values)
-    assert once == [reference_normalise(v) for v in values]
+    assert once == [python_normalise(v) for v in values]
     # A separator at either end becomes a space that trimming ran too early to
     # remove ('-X-' gives ' X '), so only values without edge spaces are fixed points.
     settled = [v for v in once if v == v.strip()]
