@@ -1,4 +1,4 @@
-"""Command-line load: ``spark-submit -m platestar --source DIR --warehouse DIR [options]``.
+"""Command-line load: ``python -m platestar --source DIR --warehouse DIR [options]``.
 
 Extracts and cleans the selected years, builds the star, runs the gates and,
 unless ``--dry-run`` is given, writes the six tables as a new version of the

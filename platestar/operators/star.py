@@ -84,26 +84,10 @@ def build_calendar(clean: DataFrame) -> DataFrame:
     return calendar_between(clean.sparkSession, first, last)
 
 
-def build_dimension(clean: DataFrame, columns: Sequence[str], key: str) -> Dimension:
-    """Distinct combinations of ``columns`` sorted by code point and numbered from 1."""
-    values = clean.select(*columns).distinct()
-    ensure_checkpoint_dir(clean.sparkSession)
-    values = values.checkpoint(eager=True)
-    rows = values.count()
-    if rows <= BROADCAST_ROWS:
-        frame = number_small(values, list(columns), key)
-    else:
-        frame = number_rows(values, list(columns), key)
-    return Dimension(frame.select(key, *columns), rows)
 
 
-def build_model_dimension(clean: DataFrame) -> Dimension:
-    return build_dimension(clean, ["maker", "model"], "model_key")
 
 
-def build_attribute_dimensions(clean: DataFrame) -> dict[str, Dimension]:
-    """State, colour and fuel dimensions, keyed by table name."""
-    return {table: build_dimension(clean, [label], key) for table, key, label in ATTRIBUTE_DIMENSIONS}
 
 
 def build_dimensions(grouped: DataFrame) -> tuple[Dimension, dict[str, Dimension]]:
@@ -160,9 +144,6 @@ def attach_keys(rows: DataFrame, model: Dimension, attributes: dict[str, Dimensi
     return keyed.select(date_key("date_reg").alias("date_key"), *[c for c in keep if c != "date_key"])
 
 
-def label_counts(clean: DataFrame) -> DataFrame:
-    """Clean rows counted per (date, maker, model, state, colour, fuel); type is ignored."""
-    return clean.groupBy("date_reg", *LABELS).agg(F.count(F.lit(1)).alias("registration_count"))
 
 
 def aggregated_fact(keyed: DataFrame) -> DataFrame:
@@ -175,47 +156,42 @@ def aggregated_fact(keyed: DataFrame) -> DataFrame:
     return numbered.select(*FACT_COLUMNS)
 
 
-def expand_counts(rows: DataFrame, count: str = "registration_count") -> DataFrame:
+def expand_counts(rows: DataFrame, count: str = "registration_count", position: str | None = None) -> DataFrame:
     """One row per unit of ``count``: each row repeated ``count`` times, the count dropped.
 
+    With ``position`` each copy also carries its index 0..count-1 in that column.
     Counts are first cut into blocks of ``EXPAND_BLOCK`` that are spread over
-    tasks, so a row standing for millions of registrations never expands in
-    one task.
+    tasks, so a row standing for millions of registrations never expands in one
+    task.
     """
     others = [c for c in rows.columns if c != count]
     n_blocks = F.call_function("div", F.col(count) + (EXPAND_BLOCK - 1), F.lit(EXPAND_BLOCK))
     blocks = rows.select(*others, count, F.explode(F.sequence(F.lit(0).cast("long"), n_blocks - 1)).alias("_block"))
-    size = F.least(F.col(count) - F.col("_block") * EXPAND_BLOCK, F.lit(EXPAND_BLOCK).cast("long"))
-    spread = blocks.select(*others, size.alias("_size"))
+    start = F.col("_block") * EXPAND_BLOCK
+    size = F.least(F.col(count) - start, F.lit(EXPAND_BLOCK).cast("long"))
+    spread = blocks.select(*others, start.alias("_start"), size.alias("_size"))
     spread = spread.repartition(spread.sparkSession.sparkContext.defaultParallelism)
-    return spread.select(*others, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_size"))).alias("_i")).drop("_i")
+    copies = spread.select(
+        *others, "_start", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_size") - 1)).alias("_i")
+    )
+    if position is None:
+        return copies.select(*others)
+    return copies.select(*others, (F.col("_start") + F.col("_i")).alias(position))
 
 
 def transaction_fact(keyed: DataFrame) -> DataFrame:
     """Fact at transaction grain: one row per clean registration, count 1.
 
-    Each aggregated row gets the first key of its block of transaction rows, then
-    expands into that many rows.  A combination holding millions of rows is
-    first cut into blocks of ``EXPAND_BLOCK`` that are spread over tasks, so no
-    single task expands a hot combination alone.
+    Each aggregated row gets the first key of its block of transaction rows (a
+    running sum of counts in key order), then expands into that many rows with
+    consecutive keys.
     """
     first = number_weighted(
         keyed.select(*FACT_KEYS, "registration_count"), list(FACT_KEYS), "first_key", "registration_count"
     )
-    n_blocks = F.call_function("div", F.col("registration_count") + (EXPAND_BLOCK - 1), F.lit(EXPAND_BLOCK))
-    blocks = first.select(
-        *FACT_KEYS, "first_key", "registration_count",
-        F.explode(F.sequence(F.lit(0).cast("long"), n_blocks - 1)).alias("block"),
-    )
-    start = F.col("block") * EXPAND_BLOCK
-    size = F.least(F.col("registration_count") - start, F.lit(EXPAND_BLOCK).cast("long"))
-    spread = blocks.select(*FACT_KEYS, (F.col("first_key") + start).alias("block_key"), size.alias("size"))
-    spread = spread.repartition(spread.sparkSession.sparkContext.defaultParallelism)
-    rows = spread.select(
-        *FACT_KEYS, "block_key", F.explode(F.sequence(F.lit(0).cast("long"), F.col("size") - 1)).alias("i")
-    )
+    rows = expand_counts(first, position="_n")
     return rows.select(
-        (F.col("block_key") + F.col("i")).alias("registration_key"), *FACT_KEYS,
+        (F.col("first_key") + F.col("_n")).alias("registration_key"), *FACT_KEYS,
         F.lit(1).cast("long").alias("registration_count"),
     )
 

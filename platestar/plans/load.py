@@ -150,8 +150,6 @@ def load_profile(spark: SparkSession, staged: Staged) -> DataFrame:
     return spark.createDataFrame(rows, "stage STRING, name STRING, rows BIGINT, pct DOUBLE")
 
 
-def written_tables(spark: SparkSession, version: str) -> dict[str, DataFrame]:
-    return {name: spark.read.parquet(table_path(version, name)) for name in TABLES}
 
 
 # DuckDB statements of the load's results over the source tables by name.

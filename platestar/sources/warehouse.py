@@ -153,8 +153,3 @@ def write_fact_layout(fact: DataFrame, path: str) -> None:
         .partitionBy("year")
         .parquet(path)
     )
-
-
-def read_fact(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    df = spark.read.parquet(path)
-    return df.select(*columns) if columns else df
