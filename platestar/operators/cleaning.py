@@ -17,6 +17,7 @@ executors before any shuffle.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -30,6 +31,8 @@ CLEAN_COLUMNS = ("date_reg", "type", "maker", "model", "colour", "fuel", "state"
 
 PARSED = "_parsed_date"
 
+log = logging.getLogger("platestar.cleaning")
+
 
 class EmptyCleanError(RuntimeError):
     """Cleaning left no rows, so no calendar or fact can be built."""
@@ -128,7 +131,8 @@ def clean_counts(raw: DataFrame, start: int, end: int) -> CleanCounts:
 
 
 def require_rows(counts: CleanCounts, start: int, end: int) -> CleanCounts:
-    """Fail when cleaning leaves no row."""
+    """Report the row counts before and after cleaning; fail when no row is left."""
+    log.info("cleaning %s-%s: %s rows -> %s rows", start, end, counts.before, counts.after)
     if counts.after == 0:
         raise EmptyCleanError(
             f"cleaning left no rows: {counts.before} raw rows, none with a valid date in {start}-{end}"

@@ -84,8 +84,8 @@ def fuel_trend(star: Star, groups: Mapping[str, Sequence[str]] | None = None, gr
     grouped = joined.groupBy(period, fuel_series(groups).alias("series")).agg(
         F.sum("registration_count").cast("long").alias("registrations")
     )
-    whole = F.sum("registrations").over(Window.partitionBy(period))
-    return grouped.select(period, "series", "registrations", percent("registrations", whole).alias("pct_of_year"))
+    whole = grouped.withColumn("_whole", F.sum("registrations").over(Window.partitionBy(period)))
+    return whole.select(period, "series", "registrations", percent("registrations", "_whole").alias("pct_of_year"))
 
 
 def registrations_by_state(star: Star, exclude: Sequence[str] = ()) -> DataFrame:

@@ -16,6 +16,7 @@ read would silently swap columns.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
@@ -45,6 +46,8 @@ RAW_COLUMNS = ("date_reg", "type", "maker", "model", "colour", "fuel", "state",
 
 YEAR_COLUMN = "file_year"
 
+log = logging.getLogger("platestar.sources")
+
 # Internal column: the registration day, read directly from a typed layout or
 # parsed once from a text layout.  Cleaning uses it; ``extract_years`` drops it.
 DAY_COLUMN = "_day"
@@ -135,6 +138,8 @@ def conform(df: DataFrame, table: str, with_day: bool = False, text: bool | None
     source_cols = [c for c in df.columns if c.strip().lower() != YEAR_COLUMN]
     names = conformed_names(source_cols)
     report = require_columns(table, source_cols)
+    for name in report.defaulted:
+        log.info("%s: column %r absent, filled with %r", table, name, DEFAULT_LABEL)
     by_name = {}
     for original, name in zip(source_cols, names):
         by_name.setdefault(name, F.col(f"`{original}`"))
@@ -218,6 +223,10 @@ def select_sources(spark: SparkSession, root: str, start: int, end: int) -> Sour
     choice = choose_sources(year_counts(spark, root), start, end)
     if not choice.chosen:
         raise NoSourceError(f"no source found for any year in {start}-{end} under {root}")
+    for year, table in sorted(choice.chosen.items()):
+        log.info("%s: %s rows from %s", year, choice.rows[year], table)
+    if choice.skipped:
+        log.warning("skipped years without a source: %s", list(choice.skipped))
     return choice
 
 

@@ -142,9 +142,9 @@ def month_counts(rows: DataFrame, start: int, end: int) -> DataFrame:
 def with_month_share(counts: DataFrame) -> DataFrame:
     """Each maker's percentage of its month, rounded to 2 places, halves away from zero."""
     month_total: Column = F.sum("registrations").over(Window.partitionBy("month_year_sort"))
-    return counts.select(
+    return counts.withColumn("_month", month_total).select(
         "month_year_sort", "maker", F.col("registrations").cast("long").alias("registrations"),
-        percent("registrations", month_total).alias("market_share_pct"),
+        percent("registrations", "_month").alias("market_share_pct"),
     )
 
 
