@@ -110,7 +110,7 @@ def load_warehouse(
     so a narrower year range leaves nothing from other years.
     """
     staged = stage(spark, root, start, end, aggregate, files)
-    version = write_star(spark, warehouse, staged.tables)
+    version = write_star(spark, warehouse, staged.tables, fact_in_key_order=aggregate)
     return version, staged
 
 

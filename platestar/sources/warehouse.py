@@ -118,17 +118,19 @@ def new_version(root: str) -> str:
     return f"{root.rstrip('/')}/{VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def write_star(spark: SparkSession, root: str, tables: Mapping[str, DataFrame]) -> str:
+def write_star(spark: SparkSession, root: str, tables: Mapping[str, DataFrame], fact_in_key_order: bool = False) -> str:
     """Write all six tables as a new version, dimensions first, then commit it.
 
     The fact is laid out partitioned by year and ordered by date, model and state
     within each file, so a read of one year or a narrow key range skips the rest.
-    Returns the version folder.
+    ``fact_in_key_order`` says the fact's partitions already hold contiguous,
+    sorted key ranges (as a freshly numbered fact does), so no new range
+    shuffle is needed.  Returns the version folder.
     """
     version = new_version(root)
     for name in DIMENSION_TABLES:
         tables[name].write.mode("overwrite").parquet(table_path(version, name))
-    write_fact_layout(tables["fact_registration"], table_path(version, "fact_registration"))
+    write_fact_layout(tables["fact_registration"], table_path(version, "fact_registration"), fact_in_key_order)
     touch(spark, f"{version}/{COMMITTED}", dt.datetime.now(dt.timezone.utc).isoformat())
     return version
 
@@ -137,18 +139,21 @@ def fact_year(col: str = "date_key"):
     return F.call_function("div", F.col(col), F.lit(10000)).cast("int")
 
 
-def write_fact_layout(fact: DataFrame, path: str) -> None:
+def write_fact_layout(fact: DataFrame, path: str, in_key_order: bool = False) -> None:
     """Write a fact partitioned by year, sorted by date, model and state within files.
 
     Rows are range-partitioned on (date_key, model_key, state_key), so every task
     writes one contiguous, sorted slice and a year or day holding a large share
-    of the rows is spread over several tasks rather than one.  ``year`` is stored
-    only as the partition folder.  Rows are neither added, dropped nor changed.
+    of the rows is spread over several tasks rather than one.  A fact whose
+    partitions already are such slices (``in_key_order``) keeps its partitions.
+    ``year`` is stored only as the partition folder.  Rows are neither added,
+    dropped nor changed.
     """
+    with_year = fact.withColumn("year", fact_year())
+    if not in_key_order:
+        with_year = with_year.repartitionByRange("date_key", "model_key", "state_key")
     (
-        fact.withColumn("year", fact_year())
-        .repartitionByRange("date_key", "model_key", "state_key")
-        .sortWithinPartitions("year", "date_key", "model_key", "state_key")
+        with_year.sortWithinPartitions("year", "date_key", "model_key", "state_key")
         .write.mode("overwrite")
         .partitionBy("year")
         .parquet(path)
