@@ -442,3 +442,15 @@ def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
     return dashboard.refresh_dashboard(
         spark, _star(spark, root), output_dir(spark, "dashboard", root), FOCUS, NON_GEOGRAPHIC
     )
+
+
+def maker_monthly_yoy(spark: SparkSession, root: str) -> DataFrame:
+    """Each maker's monthly registrations against the same days a year earlier."""
+    return reports.maker_monthly_yoy(_star(spark, root))
+
+
+def unknown_labels_in_file(spark: SparkSession, root: str) -> DataFrame:
+    """Labels of the newest 2026 file that the warehouse dimensions do not know yet."""
+    from platestar.plans import refresh
+
+    return refresh.unknown_labels(spark, root, _star(spark, root), 2026)

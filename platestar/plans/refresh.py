@@ -112,3 +112,59 @@ def flattened_counts(star: Star) -> DataFrame:
     return joined.groupBy("full_date", "maker", "model", "state", "colour", "fuel").agg(
         F.sum("registration_count").cast("long").alias("registration_count")
     )
+
+
+def unknown_labels(spark: SparkSession, root: str, star: Star, year: int) -> DataFrame:
+    """Labels of ``year``'s newest file that the warehouse's dimensions do not know yet.
+
+    Run before ``refresh_year`` to see which members the merge will add.  One
+    row per unknown member: the dimension, the maker (model dimension only), the
+    label and the number of the year's clean rows that carry it.  The year's
+    rows are counted once per (day, labels) and only those groups are compared,
+    with small dimensions broadcast.
+    """
+    choice = select_sources(spark, root, year, year)
+    rows = extract_years(spark, root, year, year, choice, with_day=True)
+    grouped, _ = clean_label_counts(rows, year, year, choice.rows)
+
+    def missing(table: str, columns: list[str]) -> DataFrame:
+        known = star.dim(table).select(*columns).distinct()
+        known = F.broadcast(known) if table in star.small else known
+        counts = grouped.groupBy(*columns).agg(F.sum("registration_count").cast("long").alias("rows"))
+        return counts.join(known, columns, "left_anti")
+
+    models = missing("dim_model", ["maker", "model"]).select(
+        F.lit("dim_model").alias("dimension"), "maker", F.col("model").alias("value"), "rows"
+    )
+    out = models
+    for table, _, label in ATTRIBUTE_DIMENSIONS:
+        out = out.unionByName(
+            missing(table, [label]).select(
+                F.lit(table).alias("dimension"), F.lit(None).cast("string").alias("maker"),
+                F.col(label).alias("value"), "rows",
+            )
+        )
+    return out
+
+
+def _clean_year_sql(year: int) -> str:
+    from platestar.operators.cleaning import clean_rows_sql
+
+    return clean_rows_sql(year, year)
+
+
+UNKNOWN_LABELS_IN_FILE_SQL = f"""
+WITH c AS ({_clean_year_sql(2026)})
+SELECT 'dim_model' AS dimension, maker, model AS value, COUNT(*) AS rows FROM c
+WHERE NOT EXISTS (SELECT 1 FROM dim_model m WHERE m.maker = c.maker AND m.model = c.model)
+GROUP BY maker, model
+UNION ALL
+SELECT 'dim_state', CAST(NULL AS VARCHAR), state, COUNT(*) FROM c
+WHERE state NOT IN (SELECT state FROM dim_state) GROUP BY state
+UNION ALL
+SELECT 'dim_colour', CAST(NULL AS VARCHAR), colour, COUNT(*) FROM c
+WHERE colour NOT IN (SELECT colour FROM dim_colour) GROUP BY colour
+UNION ALL
+SELECT 'dim_fuel', CAST(NULL AS VARCHAR), fuel, COUNT(*) FROM c
+WHERE fuel NOT IN (SELECT fuel FROM dim_fuel) GROUP BY fuel
+"""

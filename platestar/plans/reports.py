@@ -490,3 +490,43 @@ UNION ALL SELECT 'top_model_share_first', CAST(100 * share AS DOUBLE) FROM leade
 UNION ALL SELECT 'top_model_rank_last',
   CAST((SELECT rk FROM ranked r WHERE r.year = (SELECT ly FROM b) AND r.model = leader.model) AS DOUBLE) FROM leader
 """
+
+
+def maker_monthly_yoy(star: Star) -> DataFrame:
+    """Each maker's registrations per month against the same days a year earlier.
+
+    Calendar-exact: a month's period is its calendar days, moved back twelve
+    months (a month ending on its last day compares with the whole month a year
+    earlier).  Growth is -1 for a maker that registered a year earlier but not
+    now, and null without a prior value.
+    """
+    return measures.evaluate(star, ["total", "prior_year", "yoy_growth"], by=["month_year_sort", "maker"])
+
+
+MAKER_MONTHLY_YOY_SQL = """
+WITH p AS (SELECT month_year_sort, MIN(full_date) AS lo, MAX(full_date) AS hi FROM dim_date GROUP BY month_year_sort),
+s AS (
+  SELECT month_year_sort, (lo - INTERVAL 1 YEAR)::DATE AS plo,
+         CASE WHEN hi = last_day(hi) THEN last_day((hi - INTERVAL 1 YEAR)::DATE) ELSE (hi - INTERVAL 1 YEAR)::DATE END AS phi
+  FROM p
+),
+md AS (
+  SELECT d.full_date, d.month_year_sort, m.maker, SUM(f.registration_count) AS c
+  FROM fact_registration f
+  JOIN dim_date d ON f.date_key = d.date_key
+  JOIN dim_model m ON f.model_key = m.model_key
+  GROUP BY d.full_date, d.month_year_sort, m.maker
+),
+cur AS (SELECT month_year_sort, maker, SUM(c) AS total FROM md GROUP BY month_year_sort, maker),
+prior AS (
+  SELECT s.month_year_sort, md.maker, SUM(md.c) AS prior_year
+  FROM s JOIN md ON md.full_date BETWEEN s.plo AND s.phi
+  GROUP BY s.month_year_sort, md.maker
+)
+SELECT COALESCE(cur.month_year_sort, prior.month_year_sort) AS month_year_sort,
+       COALESCE(cur.maker, prior.maker) AS maker,
+       CAST(cur.total AS BIGINT) AS total, CAST(prior.prior_year AS BIGINT) AS prior_year,
+       CAST(CASE WHEN prior.prior_year <> 0 THEN (COALESCE(cur.total, 0) - prior.prior_year) / prior.prior_year END
+            AS DOUBLE) AS yoy_growth
+FROM cur FULL JOIN prior ON cur.month_year_sort = prior.month_year_sort AND cur.maker = prior.maker
+"""
