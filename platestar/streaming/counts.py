@@ -13,7 +13,9 @@ Each micro-batch's updated groups go through ``foreachBatch`` into
 after a failure replaces its own output instead of adding to it.  The query's
 checkpoint keeps offsets and state durable, so a restart resumes where the
 last committed batch ended, losing and double-counting nothing.  The current
-value of a group is the one from the latest epoch that updated it.
+value of a group is the one from the latest epoch that updated it; every
+``COMPACT_EVERY`` epochs the current values are folded into a snapshot, so a
+reader combines the newest snapshot with the few updates written since.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from platestar.functions.arithmetic import percent
 from platestar.functions.dates import month_key
 from platestar.functions.labels import normalise_label
+from platestar.session import list_names, path_exists, touch
 
 # Schema of a refresh file: the typed registration layout.
 FEED_SCHEMA = T.StructType(
@@ -68,9 +71,44 @@ def clean_stream(rows: DataFrame, start: int, end: int) -> DataFrame:
     return rows.select(day.alias("date_reg"), *labels).where(F.year("date_reg").isin(list(range(start, end + 1))))
 
 
-def _writer(sink: str) -> Callable[[DataFrame, int], None]:
+# Every this many epochs the current values are folded into a snapshot, so that
+# readers need the newest snapshot and only the updates written after it.
+COMPACT_EVERY = 50
+
+
+def _snapshot_epochs(spark: SparkSession, sink: str) -> list[int]:
+    names = list_names(spark, f"{sink}/snapshots")
+    epochs = [int(n.split("=", 1)[1]) for n in names if n.startswith("epoch=")]
+    return sorted(e for e in epochs if path_exists(spark, f"{sink}/snapshots/epoch={e}/_COMPLETE"))
+
+
+def current_values(spark: SparkSession, sink: str, keys: tuple[str, ...], value: str) -> DataFrame:
+    """The latest value of every group: the newest snapshot overlaid with later updates.
+
+    Only update folders after the snapshot are read (partition pruning on the
+    epoch), so the cost does not grow with the life of the stream.
+    """
+    snapshots = _snapshot_epochs(spark, sink)
+    updates = spark.read.parquet(f"{sink}/updates")
+    if snapshots:
+        last = snapshots[-1]
+        base = spark.read.parquet(f"{sink}/snapshots/epoch={last}").select(*keys, value, F.lit(last).alias("epoch"))
+        updates = updates.where(F.col("epoch") > last).select(*keys, value, "epoch").unionByName(base)
+    return updates.groupBy(*keys).agg(F.max_by(value, "epoch").alias(value))
+
+
+def compact(spark: SparkSession, sink: str, keys: tuple[str, ...], value: str, epoch: int) -> None:
+    """Write the current values as the snapshot of ``epoch`` (complete once its marker exists)."""
+    target = f"{sink}/snapshots/epoch={epoch}"
+    current_values(spark, sink, keys, value).write.mode("overwrite").parquet(target)
+    touch(spark, f"{target}/_COMPLETE")
+
+
+def _writer(sink: str, keys: tuple[str, ...], value: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, epoch: int) -> None:
         batch.write.mode("overwrite").parquet(f"{sink}/updates/epoch={epoch}")
+        if epoch > 0 and epoch % COMPACT_EVERY == 0:
+            compact(batch.sparkSession, sink, keys, value, epoch)
 
     return write
 
@@ -85,7 +123,7 @@ def _month_writer(sink: str) -> Callable[[DataFrame, int], None]:
 
     def write(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{sink}/updates/epoch={epoch}")
+        _writer(sink, MONTH_KEYS, "registrations")(batch, epoch)
         touched = spark.read.parquet(f"{sink}/updates/epoch={epoch}").select("month_year_sort").distinct()
         current = current_values(spark, sink, MONTH_KEYS, "registrations")
         revised = with_month_share(current.join(touched, "month_year_sort", "left_semi"))
@@ -99,33 +137,30 @@ def run_counts(
     checkpoint: str,
     sink: str,
     name: str,
+    keys: tuple[str, ...],
     until_done: bool = True,
     batch_writer: Callable[[str], Callable[[DataFrame, int], None]] | None = None,
 ) -> StreamingQuery:
     """Start the running count of ``grouped`` (a streaming aggregation), writing updates to ``sink``.
 
+    ``keys`` are the grouping columns; the count column is ``registrations``.
     With ``until_done`` the query processes every file present and stops
     (``availableNow``); otherwise it keeps polling the feed.
     """
     spark = grouped.sparkSession
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != STATE_STORE:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    write = batch_writer(sink) if batch_writer else _writer(sink, keys, "registrations")
     writer = (
         grouped.writeStream.queryName(name)
         .outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch((batch_writer or _writer)(sink))
+        .foreachBatch(write)
     )
     writer = writer.trigger(availableNow=True) if until_done else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def current_values(spark: SparkSession, sink: str, keys: tuple[str, ...], value: str) -> DataFrame:
-    """The latest value of every group across all epochs written to ``sink``."""
-    updates = spark.read.parquet(f"{sink}/updates")
-    return updates.groupBy(*keys).agg(F.max_by(value, "epoch").alias(value))
-
-
 def day_counts(rows: DataFrame, start: int, end: int) -> DataFrame:
     """Streaming count of clean registrations per day and label combination."""
     return clean_stream(rows, start, end).groupBy(*DAY_KEYS).agg(F.count(F.lit(1)).alias("registrations"))
@@ -155,7 +190,7 @@ def stream_fact_counts(spark: SparkSession, feed: str, state: str, start: int, e
     the same ``state`` resumes and only processes refreshes that arrived since.
     """
     query = run_counts(day_counts(read_feed(spark, feed), start, end), f"{state}/checkpoint", f"{state}/sink",
-                       "fact_counts")
+                       "fact_counts", DAY_KEYS)
     query.awaitTermination()
     return current_values(spark, f"{state}/sink", DAY_KEYS, "registrations").select(
         *DAY_KEYS, F.col("registrations").cast("long")
@@ -165,6 +200,6 @@ def stream_fact_counts(spark: SparkSession, feed: str, state: str, start: int, e
 def stream_maker_monthly(spark: SparkSession, feed: str, state: str, start: int, end: int) -> DataFrame:
     """Run the monthly maker counts over every refresh in ``feed``; return counts and shares."""
     query = run_counts(month_counts(read_feed(spark, feed), start, end), f"{state}/checkpoint", f"{state}/sink",
-                       "maker_monthly", batch_writer=_month_writer)
+                       "maker_monthly", MONTH_KEYS, batch_writer=_month_writer)
     query.awaitTermination()
     return with_month_share(current_values(spark, f"{state}/sink", MONTH_KEYS, "registrations"))

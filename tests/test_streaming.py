@@ -77,3 +77,13 @@ def test_monthly_shares_revise_old_months(spark, tmp_path):
     january = revisions.where(F.col("month_year_sort") == 202401)
     # January is re-emitted by the first batch and again when the late row arrives.
     assert january.select("epoch").distinct().count() >= 2
+
+
+def test_snapshots_keep_current_values(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(counts, "COMPACT_EVERY", 1)
+    feed, state = str(tmp_path / "feed"), str(tmp_path / "state")
+    for i, rows in enumerate([WEEK_1, WEEK_2, WEEK_3], start=1):
+        refresh_rows(spark, rows).coalesce(1).write.parquet(f"{feed}/refresh-{i:03d}")
+    out = counts.stream_fact_counts(spark, feed, state, 2019, 2026)
+    assert counts._snapshot_epochs(spark, f"{state}/sink") == [1, 2]
+    assert as_dict(out, "registrations") == as_dict(batch_counts(spark, WEEK_1 + WEEK_2 + WEEK_3), "count")
