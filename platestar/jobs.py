@@ -454,3 +454,8 @@ def unknown_labels_in_file(spark: SparkSession, root: str) -> DataFrame:
     from platestar.plans import refresh
 
     return refresh.unknown_labels(spark, root, _star(spark, root), 2026)
+
+
+def state_fuel_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Electric, hybrid and other fuels' share of each geographic state's year."""
+    return reports.state_fuel_mix(_star(spark, root), exclude=NON_GEOGRAPHIC)

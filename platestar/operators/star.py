@@ -16,7 +16,6 @@ the distributed numbering of ``keys.number_rows`` and joined with a shuffle.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession

@@ -35,7 +35,7 @@ from platestar.operators.quality import (
 )
 from platestar.operators.star import StarBuild, build_star
 from platestar.sources.raw import SourceChoice, extract_years, select_sources
-from platestar.sources.warehouse import TABLES, Star, read_star, table_path, write_star
+from platestar.sources.warehouse import TABLES, Star, read_star, write_star
 
 
 @dataclass(frozen=True)

@@ -530,3 +530,42 @@ SELECT COALESCE(cur.month_year_sort, prior.month_year_sort) AS month_year_sort,
             AS DOUBLE) AS yoy_growth
 FROM cur FULL JOIN prior ON cur.month_year_sort = prior.month_year_sort AND cur.maker = prior.maker
 """
+
+
+def state_fuel_mix(
+    star: Star, groups: Mapping[str, Sequence[str]] | None = None, exclude: Sequence[str] = ()
+) -> DataFrame:
+    """Per year and geographic state: each fuel series' registrations and percentage of the state's year.
+
+    The regional view of the electric and hybrid trends; channels in ``exclude``
+    are left out.  Percentages are rounded to 2 places, halves away from zero.
+    """
+    groups = DEFAULT_FUEL_GROUPS if groups is None else groups
+    joined = star.join_dims(star.fact, ["dim_date", "dim_state", "dim_fuel"]).where(~F.col("state").isin(list(exclude)))
+    grouped = joined.groupBy("year", "state", fuel_series(groups).alias("series")).agg(
+        F.sum("registration_count").cast("long").alias("registrations")
+    )
+    whole = grouped.withColumn("_whole", F.sum("registrations").over(Window.partitionBy("year", "state")))
+    return whole.select(
+        "year", "state", "series", "registrations", percent("registrations", "_whole").alias("pct_of_state_year")
+    )
+
+
+STATE_FUEL_MIX_SQL = f"""
+WITH g AS (
+  SELECT d.year, s.state,
+         CASE WHEN fu.fuel IN ('Electric') THEN 'Electric'
+              WHEN fu.fuel IN ('Hybrid Petrol', 'Hybrid Diesel') THEN 'Hybrid' ELSE 'Other' END AS series,
+         CAST(SUM(f.registration_count) AS BIGINT) AS registrations
+  FROM fact_registration f
+  JOIN dim_date d ON f.date_key = d.date_key
+  JOIN dim_state s ON f.state_key = s.state_key
+  JOIN dim_fuel fu ON f.fuel_key = fu.fuel_key
+  WHERE s.state NOT IN ('Dealer Online')
+  GROUP BY 1, 2, 3
+)
+SELECT year, state, series, registrations,
+       {_pct_sql("registrations", "CAST(SUM(registrations) OVER (PARTITION BY year, state) AS BIGINT)")}
+         AS pct_of_state_year
+FROM g
+"""
