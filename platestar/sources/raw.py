@@ -273,6 +273,8 @@ def validate_source_columns(spark: SparkSession, root: str, start: int, end: int
             columns = read_source(spark, root, table).columns
             reports[table] = check_columns([c for c in columns if c.strip().lower() != YEAR_COLUMN])
         report = reports[table]
+        for name in report.defaulted:
+            log.info("%s (%s): column %r absent, will be filled with %r", year, table, name, DEFAULT_LABEL)
         rows.append((year, table, list(report.present), list(report.missing), list(report.defaulted)))
     failing = [(year, table) for year, table, _, missing, _ in rows if missing]
     if failing:
