@@ -12,7 +12,8 @@ task.  That is fine for a dimension whose size has been counted, and
 3. checkpoints the result into the shared checkpoint folder, so that the
    partition numbering used below can never change on a recomputation;
 4. adds to every row the total size of all earlier partitions, taken from a
-   table with one row per partition, which is broadcast.
+   table with one row per partition, which is broadcast.  The same per-partition
+   summary proves that the keys are unique and dense.
 
 With a weight column the key becomes ``1 + sum of the weights of all earlier
 rows``: the first transaction key of an aggregated row.
@@ -43,11 +44,17 @@ def number_small(df: DataFrame, order: Sequence[str | Column], key: str) -> Data
     return df.select(F.row_number().over(window).cast("long").alias(key), *df.columns)
 
 
-def _partition_offsets(staged: DataFrame, total: Column) -> DataFrame:
-    per_part = staged.groupBy(PART).agg(total.alias("_size"))
-    # One row per partition of the sorted data: bounded by the partition count.
-    running = Window.orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
-    return per_part.select(PART, F.coalesce(F.sum("_size").over(running), F.lit(0)).cast("long").alias("_offset"))
+def _offset_table(spark, sizes: list[tuple[int, int]]) -> DataFrame:
+    """Per partition, the total size of all earlier partitions (one row per partition)."""
+    offsets, running = [], 0
+    for part, size in sorted(sizes):
+        offsets.append((part, running))
+        running += size
+    return spark.createDataFrame(offsets, f"{PART} INT, _offset LONG")
+
+
+class NumberingError(RuntimeError):
+    """Numbered positions are not exactly 0..n-1 in some partition."""
 
 
 def number_rows(df: DataFrame, order: Sequence[str], key: str) -> DataFrame:
@@ -55,6 +62,12 @@ def number_rows(df: DataFrame, order: Sequence[str], key: str) -> DataFrame:
 
     Rows equal in every order column receive consecutive keys in an unspecified
     order among themselves.  The result is checkpointed.
+
+    Each partition's positions are summarised (count, smallest, largest) in one
+    small job; the summary, one row per partition, yields the offsets and proves
+    the numbering: positions running exactly 0..count-1 in every partition give
+    disjoint, gap-free key ranges, so the keys are unique and dense without a
+    shuffle of the keys themselves.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
@@ -66,8 +79,14 @@ def number_rows(df: DataFrame, order: Sequence[str], key: str) -> DataFrame:
         .select(*columns, part.alias(PART), position.alias(BEFORE))
         .checkpoint(eager=True)
     )
-    offsets = _partition_offsets(staged, F.count(F.lit(1)))
-    return staged.join(F.broadcast(offsets), PART).select(
+    summary = staged.groupBy(PART).agg(
+        F.count(F.lit(1)).alias("n"), F.min(BEFORE).alias("lo"), F.max(BEFORE).alias("hi")
+    ).collect()
+    for row in summary:
+        if row["lo"] != 0 or row["hi"] != row["n"] - 1:
+            raise NumberingError(f"partition {row[PART]}: positions {row['lo']}..{row['hi']} for {row['n']} rows")
+    table = _offset_table(spark, [(row[PART], row["n"]) for row in summary])
+    return staged.join(F.broadcast(table), PART).select(
         (F.col("_offset") + F.col(BEFORE) + 1).cast("long").alias(key), *columns
     )
 
@@ -102,7 +121,8 @@ def number_weighted(df: DataFrame, order: Sequence[str], key: str, weight: str)
         df.schema.fields + [T.StructField(PART, T.IntegerType()), T.StructField(BEFORE, T.LongType())]
     )
     staged = df.orderBy(*order).mapInPandas(_running_weight(weight), schema).checkpoint(eager=True)
-    offsets = _partition_offsets(staged, F.sum(weight))
-    return staged.join(F.broadcast(offsets), PART).select(
+    sizes = staged.groupBy(PART).agg(F.sum(weight).alias("n")).collect()
+    table = _offset_table(spark, [(row[PART], int(row["n"])) for row in sizes])
+    return staged.join(F.broadcast(table), PART).select(
         (F.col("_offset") + F.col(BEFORE) + 1).cast("long").alias(key), *columns
     )

@@ -120,9 +120,11 @@ def require_reconciled(report: DataFrame) -> DataFrame:
 
 
 def table_key_report(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table: rows, null keys and the number of key values that repeat."""
+    """Per table given: rows, null keys and the number of key values that repeat."""
     frames = []
     for table, key in TABLE_KEYS:
+        if table not in tables:
+            continue
         per_key = tables[table].groupBy(key).agg(F.count(F.lit(1)).alias("n"))
         frames.append(
             per_key.agg(

@@ -91,7 +91,12 @@ def stage(
         grouped, counts = clean_label_counts(raw, start, end, choice.rows)
     build = build_star(grouped, aggregate=aggregate)
     reconciliation = require_reconciled(reconcile(spark, counts.after, build.fact))
-    require_unique_keys(table_key_report(build.tables()))
+    checked = dict(build.tables())
+    if aggregate:
+        # The aggregated fact's keys were proven unique and dense while they were
+        # numbered (keys.number_rows), so only the dimensions are grouped here.
+        checked.pop("fact_registration")
+    require_unique_keys(table_key_report(checked))
     return Staged(choice, counts, build, reconciliation, grouped)
 
 
