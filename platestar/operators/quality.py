@@ -100,6 +100,30 @@ def orphan_fact_rows(fact: DataFrame, dim_model: DataFrame, small: bool = True)
     return fact.join(F.broadcast(keys) if small else keys, "model_key", "left_anti").select(*fact.columns)
 
 
+def check_fact(spark: SparkSession, source_rows: int, fact: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Null-key and reconciliation gates in one aggregate over the fact.
+
+    Fails naming every key column with nulls (a label without a dimension
+    member), then unless the fact's total equals ``source_rows``.  Returns the
+    reconciliation row.
+    """
+    figures = fact.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("registration_count").alias("total"),
+        *[F.count_if(F.col(k).isNull()).alias(k) for k in keys],
+    ).first()
+    bad = {k: figures[k] for k in keys if figures[k]}
+    if bad:
+        detail = ", ".join(f"{k}: {n} rows" for k, n in bad.items())
+        raise GateError(f"rows failed to find a dimension member ({detail})")
+    fact_rows, total = int(figures["n"]), int(figures["total"] or 0)
+    report = spark.createDataFrame(
+        [(source_rows, fact_rows, total, total == source_rows)],
+        "source_rows BIGINT, fact_rows BIGINT, fact_total BIGINT, matched BOOLEAN",
+    )
+    return require_reconciled(report)
+
+
 def reconcile(spark: SparkSession, source_rows: int, fact: DataFrame) -> DataFrame:
     """One row comparing the clean row count with the fact's rows and total."""
     row = fact.agg(F.count(F.lit(1)).alias("n"), F.sum("registration_count").alias("total")).first()

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from platestar.functions.dates import calendar_columns, date_key
 from platestar.operators.cleaning import EmptyCleanError
 from platestar.operators.keys import number_rows, number_small, number_weighted
-from platestar.operators.quality import require_no_null_keys
 from platestar.session import BROADCAST_ROWS, ensure_checkpoint_dir
 
 # Transaction rows expanded from one aggregated row in one step; larger counts
@@ -220,13 +219,13 @@ def build_star(grouped: DataFrame, aggregate: bool = True) -> StarBuild:
 
     ``grouped`` holds one row per (date_reg, maker, model, state, colour, fuel)
     with its ``registration_count`` (see ``cleaning.clean_label_counts``); the
-    calendar, dimensions and fact are all derived from it.  Fails, before the
-    fact is numbered, when a label finds no dimension member.
+    calendar, dimensions and fact are all derived from it.  The gates (every
+    label found its member, the fact accounts for every clean row) run over the
+    built fact, see ``quality.check_fact``.
     """
     dim_date = build_calendar(grouped)
     model, attributes = build_dimensions(grouped)
     keyed = attach_keys(grouped, model, attributes)
-    require_no_null_keys(keyed, FACT_KEYS)
     fact = aggregated_fact(keyed) if aggregate else transaction_fact(keyed)
     return StarBuild(dim_date.select(*CALENDAR_COLUMNS), model, attributes, fact)
 

@@ -11,6 +11,9 @@ Gates, in order:
 2. every label must find its dimension member (null keys are counted);
 3. the fact's total must equal the clean row count, taken before any lookup;
 4. every table key must be non-null and unique.
+
+Gates 2 and 3 are one aggregate over the built fact; the fact's keys are proven
+unique while they are numbered.
 """
 
 from __future__ import annotations
@@ -27,13 +30,8 @@ from platestar.operators.cleaning import (
     clean_registrations,
     require_rows,
 )
-from platestar.operators.quality import (
-    reconcile,
-    require_reconciled,
-    require_unique_keys,
-    table_key_report,
-)
-from platestar.operators.star import StarBuild, build_star
+from platestar.operators.quality import check_fact, require_unique_keys, table_key_report
+from platestar.operators.star import FACT_KEYS, StarBuild, build_star
 from platestar.sources.raw import SourceChoice, extract_years, select_sources
 from platestar.sources.warehouse import TABLES, Star, read_star, write_star
 
@@ -90,7 +88,7 @@ def stage(
         raw = extract_years(spark, root, start, end, choice, with_day=True)
         grouped, counts = clean_label_counts(raw, start, end, choice.rows)
     build = build_star(grouped, aggregate=aggregate)
-    reconciliation = require_reconciled(reconcile(spark, counts.after, build.fact))
+    reconciliation = check_fact(spark, counts.after, build.fact, FACT_KEYS)
     checked = dict(build.tables())
     if aggregate:
         # The aggregated fact's keys were proven unique and dense while they were

@@ -102,3 +102,18 @@ def test_date_column_alias_only_when_date_reg_is_absent():
     assert raw.conformed_names(["date", "date_reg", "maker"]) == ["date", "date_reg", "maker"]
     report = raw.check_columns(["Date", "MAKER", "Model", "State"])
     assert report.missing == () and report.defaulted == ("colour", "fuel", "type")
+
+
+def test_fact_gate_names_null_keys_and_checks_the_total(spark):
+    fact = spark.createDataFrame(
+        [(1, 20240101, 1, None, 1, 1, 3), (2, 20240101, 2, 1, 1, 1, 2)],
+        "registration_key LONG, date_key INT, model_key LONG, state_key LONG, colour_key LONG, fuel_key LONG, "
+        "registration_count LONG",
+    )
+    keys = ("date_key", "model_key", "state_key", "colour_key", "fuel_key")
+    with pytest.raises(quality.GateError, match="state_key: 1 rows"):
+        quality.check_fact(spark, 5, fact, keys)
+    complete = fact.where(F.col("state_key").isNotNull())
+    assert quality.check_fact(spark, 2, complete, keys).first()["matched"]
+    with pytest.raises(quality.GateError, match="3 clean source rows but the fact totals 2"):
+        quality.check_fact(spark, 3, complete, keys)
