@@ -36,6 +36,33 @@ def parse_registration_date(col: str | Column) -> Column:
     return day.try_cast("date")
 
 
+_DAY_NANOS = 86_400_000_000_000
+
+
+def day_from_nanos(col: str | Column) -> Column:
+    """Calendar day of a count of nanoseconds since 1970-01-01 00:00 (wall clock, no time zone)."""
+    nanos = _as_column(col).cast("long")
+    days = F.call_function("div", nanos - F.pmod(nanos, F.lit(_DAY_NANOS)), F.lit(_DAY_NANOS))
+    return F.date_add(F.lit("1970-01-01").cast("date"), days.cast("int"))
+
+
+def timestamp_from_nanos(col: str | Column) -> Column:
+    """TIMESTAMP_NTZ of a count of nanoseconds since 1970-01-01 00:00, to the microsecond.
+
+    Built from calendar parts, so the session time zone plays no part.
+    """
+    nanos = _as_column(col).cast("long")
+    day = day_from_nanos(nanos)
+    micros = F.call_function("div", F.pmod(nanos, F.lit(_DAY_NANOS)), F.lit(1000))
+    seconds = F.call_function("div", micros, F.lit(1_000_000))
+    fraction = (F.pmod(micros, F.lit(1_000_000)).cast("decimal(16,6)") / F.lit(1_000_000)).cast("decimal(16,6)")
+    return F.make_timestamp_ntz(
+        F.year(day), F.month(day), F.dayofmonth(day),
+        F.call_function("div", seconds, F.lit(3600)), F.pmod(F.call_function("div", seconds, F.lit(60)), F.lit(60)),
+        (F.pmod(seconds, F.lit(60)).cast("decimal(16,6)") + fraction),
+    )
+
+
 def date_key(col: str | Column) -> Column:
     """Integer yyyyMMdd of a date."""
     d = _as_column(col)

@@ -41,7 +41,25 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+# Session setting that lets Spark read nanosecond timestamps as their integer count.
+NANOS_AS_LONG = "spark.sql.legacy.parquet.nanosAsLong"
+
+
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet file; nanosecond timestamps (as pandas writes them) are read as integers.
+
+    Spark rejects TIMESTAMP(NANOS) columns.  When a file has them, the session is
+    switched to read them as their nanosecond count, and ``raw.conform`` turns a
+    date column of that kind back into a timestamp, so the year is not lost.
+    """
+    try:
+        df = spark.read.parquet(path)
+        df.schema
+        return df
+    except Exception as exc:  # only the nanosecond case is handled; anything else propagates
+        if "PARQUET_TYPE_ILLEGAL" not in str(exc) or "NANOS" not in str(exc):
+            raise
+    spark.conf.set(NANOS_AS_LONG, "true")
     return spark.read.parquet(path)
 
 

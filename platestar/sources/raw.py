@@ -23,7 +23,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platestar.functions.dates import TIMESTAMP_TEXT_FORMAT, parse_registration_date
+from platestar.functions.dates import (
+    TIMESTAMP_TEXT_FORMAT,
+    day_from_nanos,
+    parse_registration_date,
+    timestamp_from_nanos,
+)
 
 # Source tables in order of preference; the first one that has a year supplies it.
 SOURCE_TABLES = ("registrations", "registrations_csv", "registrations_legacy")
@@ -151,7 +156,12 @@ def conform(df: DataFrame, table: str, with_day: bool = False, text: bool | None
             out.append(F.lit(DEFAULT_LABEL).alias(name))
             continue
         col = by_name[name]
-        if name == "date_reg" and dict(df.dtypes).get(_original(source_cols, names, name)) not in ("string", None):
+        date_type = dict(df.dtypes).get(_original(source_cols, names, name))
+        if name == "date_reg" and date_type in ("bigint", "long"):
+            # Nanosecond timestamps, read as their integer count (see sources.files.read_parquet).
+            day = day_from_nanos(col)
+            col = F.date_format(timestamp_from_nanos(col), TIMESTAMP_TEXT_FORMAT)
+        elif name == "date_reg" and date_type not in ("string", None):
             day = F.to_date(col)
             col = F.date_format(col, TIMESTAMP_TEXT_FORMAT)
         else:

@@ -62,3 +62,33 @@ def test_command_line_load_writes_a_version(spark, tmp_path, capsys):
     out = capsys.readouterr().out
     assert "written:" in out and "fact_registration" in out
     assert read_star(spark, str(warehouse)).fact.count() == 12
+
+
+def test_nanosecond_parquet_timestamps_are_read(spark, tmp_path):
+    import datetime as dt
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from platestar.sources.files import read_year_files
+
+    folder = tmp_path / "nanos"
+    folder.mkdir()
+    table = pa.table(
+        {
+            "date_reg": pa.array(
+                [dt.datetime(2024, 1, 5, 10, 30, 15), dt.datetime(2024, 12, 31), None], type=pa.timestamp("ns")
+            ),
+            "maker": ["ACME", "BMW", "ACME"],
+            "model": ["ZIP", "320I", "ZIP"],
+            "state": ["Johor", "Selangor", "Johor"],
+        }
+    )
+    pq.write_table(table, str(folder / "cars_2024.parquet"))
+    rows, found = read_year_files(spark, str(folder), 2024, 2024, with_day=True)
+    assert found.chosen == {2024: "parquet"}
+    got = sorted((r["date_reg"], r["_day"]) for r in rows.collect() if r["date_reg"] is not None)
+    assert got == [
+        ("2024-01-05 10:30:15", dt.date(2024, 1, 5)),
+        ("2024-12-31 00:00:00", dt.date(2024, 12, 31)),
+    ]
