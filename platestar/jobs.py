@@ -13,13 +13,17 @@ below; call the underlying operators directly to change them.  Jobs that write
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from platestar.operators import cleaning, quality, sketches, star as star_ops
-from platestar.plans import load, measures, reports, views
-from platestar.sources import raw
-from platestar.sources.warehouse import Star, read_star
+from platestar.plans import catalog, dashboard, load, measures, refresh, reports, views
+from platestar.session import output_dir
+from platestar.sources import jdbc, landing, raw
+from platestar.sources.warehouse import Star, current_location, read_star, write_fact_layout
+from platestar.streaming.late import late_by_month
 
 START, END = 2019, 2026
 FOCUS = "Merbok"
@@ -123,16 +127,12 @@ def attach_dimension_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def load_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Whole load of 2019-2026 at the aggregated grain; returns the fact as written."""
-    from platestar.session import output_dir
-
     version, _ = load.load_warehouse(spark, root, output_dir(spark, "warehouse", root), START, END)
     return load.written_fact(spark, version)
 
 
 def load_warehouse_transaction_grain(spark: SparkSession, root: str) -> DataFrame:
     """Whole load keeping one fact row per clean registration."""
-    from platestar.session import output_dir
-
     version, _ = load.load_warehouse(
         spark, root, output_dir(spark, "warehouse-transactions", root), START, END, aggregate=False
     )
@@ -141,8 +141,6 @@ def load_warehouse_transaction_grain(spark: SparkSession, root: str) -> DataFram
 
 def reload_year_range(spark: SparkSession, root: str) -> DataFrame:
     """Whole load restricted to 2023-2026, replacing every table."""
-    from platestar.session import output_dir
-
     version, _ = load.load_warehouse(spark, root, output_dir(spark, "warehouse-2023-2026", root), 2023, 2026)
     return load.written_fact(spark, version)
 
@@ -356,13 +354,10 @@ def approx_top_models(spark: SparkSession, root: str) -> DataFrame:
 
 def late_registrations_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Per registration month: rows, rows published late (28 days' grace), last publication."""
-    from platestar.streaming.late import late_by_month
-
     rows = raw.read_source(spark, root, "registrations")
     return late_by_month(rows, START, END, grace_days=28)
 
 
-
 # Sinks, publishing and incremental loads ------------------------------------------------
 
 REPORT_DATABASE = "registration_reports"
@@ -372,9 +367,6 @@ JDBC_DRIVER_CONF = "platestar.jdbc.driver"
 
 def land_yearly_sources(spark: SparkSession, root: str) -> DataFrame:
     """Land each selected year's source once as a columnar copy; reuse copies on reruns."""
-    from platestar.session import output_dir
-    from platestar.sources import landing
-
     done = landing.land_yearly_sources(spark, root, output_dir(spark, "landing", root), START, END)
     return landing.landing_report(spark, done)
 
@@ -385,10 +377,6 @@ def export_warehouse_jdbc(spark: SparkSession, root: str) -> DataFrame:
     Without that setting the target is an in-memory Derby database inside this
     Spark application, which only this application's own process can see.
     """
-    import hashlib
-
-    from platestar.sources import jdbc
-
     url = spark.conf.get(JDBC_URL_CONF, None)
     properties = {}
     if url is None:
@@ -403,10 +391,6 @@ def export_warehouse_jdbc(spark: SparkSession, root: str) -> DataFrame:
 
 def register_report_views(spark: SparkSession, root: str) -> DataFrame:
     """Create the report database if absent and (re)create its six views over the warehouse."""
-    from platestar.plans import catalog
-    from platestar.session import output_dir
-    from platestar.sources.warehouse import current_location
-
     location = current_location(spark, root)
     return catalog.register_report_views(
         spark, location, REPORT_DATABASE, FOCUS, db_location=output_dir(spark, "catalog", root)
@@ -415,11 +399,6 @@ def register_report_views(spark: SparkSession, root: str) -> DataFrame:
 
 def write_partitioned_fact(spark: SparkSession, root: str) -> DataFrame:
     """Write the fact partitioned by year and sorted by date, model and state; report each year."""
-    import uuid
-
-    from platestar.session import output_dir
-    from platestar.sources.warehouse import write_fact_layout
-
     path = f"{output_dir(spark, 'partitioned-fact', root)}/{uuid.uuid4().hex}"
     write_fact_layout(_star(spark, root).fact, path)
     return load.partitioned_fact_summary(spark, path)
@@ -427,18 +406,12 @@ def write_partitioned_fact(spark: SparkSession, root: str) -> DataFrame:
 
 def refresh_current_year(spark: SparkSession, root: str) -> DataFrame:
     """Replace 2026 in the warehouse with the newest 2026 file; return the merged warehouse by label."""
-    from platestar.plans import refresh
-    from platestar.session import output_dir
-
     merged = refresh.refresh_year(spark, root, _star(spark, root), 2026, output_dir(spark, "refreshed", root))
     return refresh.flattened_counts(read_star(spark, merged.version))
 
 
 def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Refresh and publish every dataset of the three report pages; list what was written."""
-    from platestar.plans import dashboard
-    from platestar.session import output_dir
-
     return dashboard.refresh_dashboard(
         spark, _star(spark, root), output_dir(spark, "dashboard", root), FOCUS, NON_GEOGRAPHIC
     )
@@ -451,8 +424,6 @@ def maker_monthly_yoy(spark: SparkSession, root: str) -> DataFrame:
 
 def unknown_labels_in_file(spark: SparkSession, root: str) -> DataFrame:
     """Labels of the newest 2026 file that the warehouse dimensions do not know yet."""
-    from platestar.plans import refresh
-
     return refresh.unknown_labels(spark, root, _star(spark, root), 2026)
 
 
