@@ -1,8 +1,8 @@
 """Merging the newest file of a still-growing year into an existing warehouse.
 
 The year's file is cleaned and counted on its own.  Existing dimension members
-keep their keys; labels not yet known get keys after the largest existing key,
-in code-point order.  The calendar is extended so it has no gap and covers the
+keep their keys; labels not yet known get keys after the largest key in use,
+in the dimension or in the fact (orphan keys included), in code-point order.  The calendar is extended so it has no gap and covers the
 new dates.  Every fact row dated in the year is replaced by the new counts,
 whether or not the new file still has it; other years' rows are carried over
 unchanged, orphans included.  New fact rows are numbered after the largest key
@@ -44,12 +44,19 @@ class Refreshed:
     tables: dict[str, DataFrame]
 
 
-def _extend_dimension(existing: DataFrame, new_values: DataFrame, key: str, columns: list[str]) -> Dimension:
-    """Existing members with their keys, plus unseen values numbered after the largest key."""
+def _extend_dimension(
+    existing: DataFrame, new_values: DataFrame, key: str, columns: list[str], used: int
+) -> Dimension:
+    """Existing members with their keys, plus unseen values numbered after every key in use.
+
+    ``used`` is the largest key the fact refers to; orphan fact keys above the
+    dimension's own largest key must not be handed to new members, or old
+    orphan rows would suddenly resolve to them.
+    """
     unseen = new_values.select(*columns).distinct().join(existing.select(*columns), columns, "left_anti")
     unseen = unseen.checkpoint(eager=True)
     n_unseen = unseen.count()
-    top = existing.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
+    top = max(existing.agg(F.coalesce(F.max(key), F.lit(0))).first()[0], used)
     numbered = number_small(unseen, columns, "_n") if n_unseen <= BROADCAST_ROWS else number_rows(unseen, columns, "_n")
     added = numbered.select((F.col("_n") + F.lit(top)).cast("long").alias(key), *columns)
     merged = existing.select(F.col(key).cast("long").alias(key), *columns).unionByName(added).checkpoint(eager=True)
@@ -68,9 +75,14 @@ def refresh_year(spark: SparkSession, root: str, star: Star, year: int, warehous
     rows = extract_years(spark, root, year, year, choice, with_day=True)
     grouped, counts = clean_label_counts(rows, year, year, choice.rows)
 
-    dims = {"dim_model": _extend_dimension(star.dim("dim_model"), grouped, "model_key", ["maker", "model"])}
+    used = star.fact.agg(
+        *[F.coalesce(F.max(k), F.lit(0)).alias(k) for k in ("model_key", "state_key", "colour_key", "fuel_key")]
+    ).first()
+    dims = {
+        "dim_model": _extend_dimension(star.dim("dim_model"), grouped, "model_key", ["maker", "model"], used["model_key"])
+    }
     for table, key, label in ATTRIBUTE_DIMENSIONS:
-        dims[table] = _extend_dimension(star.dim(table), grouped, key, [label])
+        dims[table] = _extend_dimension(star.dim(table), grouped, key, [label], used[key])
 
     old_days = star.dim("dim_date")
     bounds = old_days.agg(F.min("full_date"), F.max("full_date")).first()
@@ -168,3 +180,25 @@ UNION ALL
 SELECT 'dim_fuel', CAST(NULL AS VARCHAR), fuel, COUNT(*) FROM c
 WHERE fuel NOT IN (SELECT fuel FROM dim_fuel) GROUP BY fuel
 """
+
+
+REFRESH_CURRENT_YEAR_SQL = f"""
+WITH c AS ({_clean_year_sql(2026)}),
+fresh AS (
+  SELECT date_reg AS full_date, maker, model, state, colour, fuel, COUNT(*) AS n FROM c GROUP BY ALL
+),
+kept AS (
+  SELECT d.full_date, m.maker, m.model, s.state, co.colour, fu.fuel, SUM(f.registration_count) AS n
+  FROM fact_registration f
+  JOIN dim_date d ON f.date_key = d.date_key
+  JOIN dim_model m ON f.model_key = m.model_key
+  JOIN dim_state s ON f.state_key = s.state_key
+  JOIN dim_colour co ON f.colour_key = co.colour_key
+  JOIN dim_fuel fu ON f.fuel_key = fu.fuel_key
+  WHERE f.date_key // 10000 <> 2026
+  GROUP BY ALL
+)
+SELECT full_date, maker, model, state, colour, fuel, CAST(SUM(n) AS BIGINT) AS registration_count
+FROM (SELECT * FROM fresh UNION ALL SELECT * FROM kept)
+GROUP BY ALL
+"""
