@@ -83,3 +83,21 @@ def read_landed(spark: SparkSession, landing: str, year: int) -> DataFrame | Non
     """The newest landed copy of a year, or None when the year has not been landed."""
     copy = _latest_copy(spark, landing, year)
     return spark.read.parquet(copy) if copy else None
+
+
+# DuckDB statement of the landing report: every selected year with a source, its rows.
+def _landing_sql() -> str:
+    from platestar.sources.raw import _choice_sql
+
+    counts = " UNION ALL ".join(
+        f"SELECT '{t}' AS src, file_year, COUNT(*) AS n FROM {t} GROUP BY file_year"
+        for t in ("registrations", "registrations_csv", "registrations_legacy")
+    )
+    return f"""
+WITH {_choice_sql(2019, 2026)}, counts AS ({counts})
+SELECT choice.y AS file_year, choice.src AS source, counts.n AS rows
+FROM choice JOIN counts ON counts.src = choice.src AND counts.file_year = choice.y
+"""
+
+
+LAND_YEARLY_SOURCES_SQL = _landing_sql()

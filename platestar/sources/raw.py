@@ -326,3 +326,36 @@ FROM registrations_legacy WHERE file_year IN (SELECT y FROM choice WHERE src = '
 
 
 EXTRACT_YEARS_SQL = raw_rows_sql(2019, 2026)
+
+
+def _choice_sql(start: int, end: int) -> str:
+    return f"""years AS (SELECT CAST(range AS INTEGER) AS y FROM range({start}, {end + 1})),
+choice AS (
+  SELECT y, CASE WHEN y IN (SELECT file_year FROM registrations) THEN 'registrations'
+                 WHEN y IN (SELECT file_year FROM registrations_csv) THEN 'registrations_csv'
+                 WHEN y IN (SELECT file_year FROM registrations_legacy) THEN 'registrations_legacy' END AS src
+  FROM years
+)"""
+
+
+# DuckDB statement of the schema check, from the catalog's column lists.
+VALIDATE_SOURCE_COLUMNS_SQL = f"""
+WITH {_choice_sql(2019, 2026)},
+cols AS (
+  SELECT table_name, lower(trim(column_name)) AS c FROM information_schema.columns
+  WHERE table_name IN ('registrations', 'registrations_csv', 'registrations_legacy')
+),
+named AS (
+  SELECT table_name,
+         CASE WHEN c = 'date' AND NOT EXISTS (
+                SELECT 1 FROM cols c2 WHERE c2.table_name = cols.table_name AND c2.c = 'date_reg')
+              THEN 'date_reg' ELSE c END AS c
+  FROM cols WHERE c <> 'file_year'
+),
+per AS (SELECT table_name, list_sort(list(c)) AS present FROM named GROUP BY table_name)
+SELECT choice.y AS file_year, choice.src AS source, per.present,
+       list_sort(list_filter(['date_reg', 'maker', 'model', 'state'], lambda x: NOT list_contains(per.present, x)))
+         AS missing,
+       list_sort(list_filter(['type', 'colour', 'fuel'], lambda x: NOT list_contains(per.present, x))) AS defaulted
+FROM choice JOIN per ON per.table_name = choice.src
+"""

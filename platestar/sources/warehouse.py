@@ -158,3 +158,11 @@ def write_fact_layout(fact: DataFrame, path: str, in_key_order: bool = False) ->
         .partitionBy("year")
         .parquet(path)
     )
+
+
+# DuckDB statement of the partitioned-fact report over the fact by name.
+WRITE_PARTITIONED_FACT_SQL = """
+SELECT CAST(date_key // 10000 AS INTEGER) AS year, COUNT(*) AS fact_rows,
+       CAST(SUM(registration_count) AS BIGINT) AS registrations
+FROM fact_registration GROUP BY 1
+"""
