@@ -115,3 +115,24 @@ def test_year_refresh_replaces_only_that_year(spark, tmp_path):
     assert multiset(kept) == multiset(star.fact.where((F.col("date_key") < 20240101) | (F.col("date_key") > 20241231)))
     for name in ("dim_model", "dim_state", "dim_colour", "dim_fuel"):
         assert multiset(read_star(spark, merged.version).dim(name)) == multiset(star.dim(name))
+
+
+def test_refresh_never_reuses_orphan_keys_for_new_members(spark, tmp_path):
+    root = fixtures.write_feed(spark, str(tmp_path / "feed"))
+    load.load_warehouse(spark, root, str(tmp_path / "wh"), fixtures.START, fixtures.END)
+    star = read_star(spark, str(tmp_path / "wh"))
+    # Drop the member 'Bmw 320I' (key 3) and point one 2023 fact row at key 9,
+    # which no dimension row has: the merge of 2024 must add 'Bmw 320I' back
+    # under a key above 9, and the orphan row must stay an orphan.
+    tables = dict(star.tables)
+    tables["dim_model"] = star.dim("dim_model").where(F.col("model_key") != 3)
+    first_2023 = star.fact.where(F.col("date_key") < 20240101).agg(F.min("registration_key")).first()[0]
+    tables["fact_registration"] = star.fact.withColumn(
+        "model_key", F.when(F.col("registration_key") == first_2023, F.lit(9)).otherwise(F.col("model_key"))
+    )
+    damaged = type(star)(tables, star.small)
+    merged = refresh.refresh_year(spark, root, damaged, 2024, str(tmp_path / "merged"))
+    models = {(r["maker"], r["model"]): r["model_key"] for r in read_star(spark, merged.version).dim("dim_model").collect()}
+    assert models[("Bmw", "320I")] > 9
+    fact = read_star(spark, merged.version).fact
+    assert fact.where(F.col("model_key") == 9).count() == 1
