@@ -430,3 +430,8 @@ def unknown_labels_in_file(spark: SparkSession, root: str) -> DataFrame:
 def state_fuel_mix(spark: SparkSession, root: str) -> DataFrame:
     """Electric, hybrid and other fuels' share of each geographic state's year."""
     return reports.state_fuel_mix(_star(spark, root), exclude=NON_GEOGRAPHIC)
+
+
+def model_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    """First, last and peak month of each focus model."""
+    return reports.model_lifecycle(_star(spark, root), FOCUS)

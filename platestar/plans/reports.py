@@ -569,3 +569,47 @@ SELECT year, state, series, registrations,
          AS pct_of_state_year
 FROM g
 """
+
+
+def model_lifecycle(star: Star, focus: str) -> DataFrame:
+    """For each focus model: its first and last month with registrations, and its peak month.
+
+    The peak is the month with the most registrations, the earliest on a tie.
+    Months are grouped per model first, so each window spans one model's months.
+    """
+    rows = star.join_dims(star.fact.join(_focus_models(star, focus).select("model_key", "model"), "model_key"), ["dim_date"])
+    monthly = rows.groupBy("model", "month_year_sort").agg(F.sum("registration_count").cast("long").alias("n"))
+    per_model = Window.partitionBy("model")
+    best = F.row_number().over(per_model.orderBy(F.desc("n"), F.asc("month_year_sort")))
+    ranked = monthly.select(
+        "model", "month_year_sort", "n", best.alias("_best"),
+        F.min("month_year_sort").over(per_model).alias("first_month"),
+        F.max("month_year_sort").over(per_model).alias("last_month"),
+        F.sum("n").over(per_model).alias("registrations"),
+    )
+    return ranked.where(F.col("_best") == 1).select(
+        "model", "first_month", "last_month", F.col("month_year_sort").alias("peak_month"),
+        F.col("n").alias("peak_registrations"), F.col("registrations").cast("long"),
+    )
+
+
+MODEL_LIFECYCLE_SQL = """
+WITH m AS (
+  SELECT dm.model, d.month_year_sort, SUM(f.registration_count) AS n
+  FROM fact_registration f
+  JOIN dim_model dm ON f.model_key = dm.model_key
+  JOIN dim_date d ON f.date_key = d.date_key
+  WHERE dm.maker = 'Merbok'
+  GROUP BY dm.model, d.month_year_sort
+), r AS (
+  SELECT model, month_year_sort, n,
+         ROW_NUMBER() OVER (PARTITION BY model ORDER BY n DESC, month_year_sort) AS best,
+         MIN(month_year_sort) OVER (PARTITION BY model) AS first_month,
+         MAX(month_year_sort) OVER (PARTITION BY model) AS last_month,
+         SUM(n) OVER (PARTITION BY model) AS registrations
+  FROM m
+)
+SELECT model, first_month, last_month, month_year_sort AS peak_month, CAST(n AS BIGINT) AS peak_registrations,
+       CAST(registrations AS BIGINT) AS registrations
+FROM r WHERE best = 1
+"""
