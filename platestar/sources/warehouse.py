@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -128,8 +129,15 @@ def write_star(spark: SparkSession, root: str, tables: Mapping[str, DataFrame],
     shuffle is needed.  Returns the version folder.
     """
     version = new_version(root)
-    for name in DIMENSION_TABLES:
-        tables[name].write.mode("overwrite").parquet(table_path(version, name))
+    # The dimensions are small, independent jobs: submit them together, and start
+    # the fact only once all of them are written.
+    with ThreadPoolExecutor(max_workers=len(DIMENSION_TABLES)) as pool:
+        writes = [
+            pool.submit(tables[name].write.mode("overwrite").parquet, table_path(version, name))
+            for name in DIMENSION_TABLES
+        ]
+        for done in writes:
+            done.result()
     write_fact_layout(tables["fact_registration"], table_path(version, "fact_registration"), fact_in_key_order)
     touch(spark, f"{version}/{COMMITTED}", dt.datetime.now(dt.timezone.utc).isoformat())
     return version
