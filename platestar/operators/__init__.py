@@ -1,0 +1 @@
+"""Row-level and grouped operators: cleaning, dimensions and keys, the fact, quality gates, sketches."""

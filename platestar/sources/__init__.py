@@ -1,0 +1 @@
+"""Reading yearly sources, landing copies, warehouse storage and JDBC export."""
