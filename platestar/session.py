@@ -9,10 +9,13 @@ a fresh private folder, which suits tests and single-machine runs.
 
 from __future__ import annotations
 
+import atexit
+import contextlib
 import hashlib
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session setting that overrides where jobs write their outputs.
 OUTPUT_DIR_CONF = "platestar.output.dir"
@@ -64,10 +67,31 @@ def output_dir(spark: SparkSession, job: str, source_root: str) -> str:
 
 
 def staging_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the shared folder for a job's intermediate tables."""
-    import uuid
+    """A new, unique folder under the shared folder for a job's intermediate tables.
 
-    return f"{shared_dir(spark)}/platestar/staging/{name}-{uuid.uuid4().hex}"
+    The folder is removed when this Python process ends, as results that are read
+    later may still depend on it until then.
+    """
+    folder = f"{shared_dir(spark)}/platestar/staging/{name}-{uuid.uuid4().hex}"
+    atexit.register(_remove_own, spark, folder)
+    return folder
+
+
+def _remove_own(spark: SparkSession, folder: str) -> None:
+    with contextlib.suppress(Exception):  # Spark may have ended before
+        fs, p = _fs(spark, folder)
+        fs.delete(p, True)
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write a table once to a staging folder and read it back.
+
+    Cuts the lineage: later steps reread the files instead of repeating the work,
+    also after an executor is lost.
+    """
+    folder = staging_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def _fs(spark: SparkSession, path: str):
