@@ -13,7 +13,8 @@ similarity of 0.8 or more; groups are the connected components of that relation.
    all pairs are compared.  In a large one, members are compared with a few leaders;
    members already in one group need no comparison with each other, so a bucket full
    of near copies is settled after a round or two.  The others get more leaders each
-   round until every pair has been decided.
+   round until every pair has been decided.  Pairs whose lengths, registers or
+   shingles of their own rule out the wanted similarity are passed over at once.
 4. Pairs are verified on the full shingle sets before they count as links.
 """
 
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platestar.llm import words
@@ -37,6 +38,11 @@ REGISTERS = BANDS * ROWS
 # Largest bucket whose pairs are all compared; at most half as many pairs as that per member.
 SMALL_BUCKET = 12
 LEADERS = 4
+# Two bits of each register are kept for a first look at a pair.  At the wanted
+# similarity 24 of 160 registers differ in them on average, and more than this in about
+# one of a million pairs.
+MOST_DIFFERENT = 48
+CODE_WORDS = 2 * REGISTERS // 64
 
 _TEXT_SHIFT, _HASH_SHIFT = np.uint64(44), np.uint64(20)
 
@@ -91,22 +97,35 @@ def sketch(text: np.ndarray, shingle: np.ndarray, count: np.ndarray, n_texts: in
     return (registers & np.uint64(0xFFFFFFFF)).reshape(n_texts, BANDS, ROWS)
 
 
-def band_keys(array: pa.Array) -> pa.Array:
-    """One bucket name per band for each text; none for a text without words."""
+SKETCH_TYPE = "bands array<bigint>, size int, " + ", ".join(f"code{i} bigint" for i in range(CODE_WORDS))
+
+
+def sketch_texts(array: pa.Array) -> pa.Array:
+    """For each text a bucket name per band, its number of shingles and two bits of each register.
+
+    A text without words has no buckets.
+    """
     out: list[np.ndarray] = []
     sizes: list[np.ndarray] = []
+    lengths, codes = [np.zeros(0, np.int64)], [np.zeros((0, CODE_WORDS), np.int64)]
     for at, upto in words.chunks(array):
         text, shingle, count = shingles(words.texts_of(array.slice(at, upto - at)))
         bands = sketch(text, shingle, count, upto - at)
         keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), bands.shape[:2]).copy()
         for row in range(ROWS):
             keys = words.mix(keys * np.uint64(0x9E3779B97F4A7C15) + bands[:, :, row])
-        some = np.bincount(text, minlength=upto - at) > 0
+        lengths.append(np.bincount(text, minlength=upto - at))
+        some = lengths[-1] > 0
+        low = bands.reshape(upto - at, REGISTERS)
+        bits = np.stack([low & np.uint64(1), low >> np.uint64(1) & np.uint64(1)], axis=2).astype(np.uint8)
+        codes.append(np.packbits(bits.reshape(upto - at, -1), axis=1).view("<i8"))
         out.append(keys[some].reshape(-1))
         sizes.append(some * BANDS)
     values = np.concatenate(out) if out else np.zeros(0, np.uint64)
     offsets = np.concatenate([[0], np.cumsum(np.concatenate(sizes))]) if sizes else np.zeros(1)
-    return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values.view(np.int64)))
+    bands = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values.view(np.int64)))
+    columns = [pa.array(np.concatenate(lengths).astype(np.int32)), *map(pa.array, np.ascontiguousarray(np.concatenate(codes).T))]
+    return pa.StructArray.from_arrays([bands, *columns], names=["bands", "size", *[f"code{i}" for i in range(CODE_WORDS)]])
 
 
 def shingle_sets(array: pa.Array) -> pa.Array:
@@ -149,34 +168,69 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
     return both.where(common >= similarity * (F.size("x") + F.size("y") - common)).select("a", "b")
 
 
+def _plausible(similarity: float) -> Column:
+    """Whether sizes and registers leave room for the wanted similarity between ``one`` and ``two``."""
+    differ = F.lit(0)
+    for i in range(CODE_WORDS):
+        bits = F.col(f"one.code{i}").bitwiseXOR(F.col(f"two.code{i}"))
+        either = bits.bitwiseOR(F.shiftrightunsigned(bits, 1)).bitwiseAND(F.lit(0x5555555555555555))
+        differ += F.bit_count(either)
+    sizes = (F.col("one.size") >= similarity * F.col("two.size")) & (F.col("two.size") >= similarity * F.col("one.size"))
+    return sizes & (differ <= MOST_DIFFERENT)
+
+
+def _with_own_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """``members`` whose ``one`` also counts the shingles that no other of their texts has."""
+    nodes = members.select(F.col("one.node").alias("node")).distinct()
+    each = sets.join(nodes, "node", "left_semi").select("node", F.explode("set").alias("shingle"))
+    single = each.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node")).where("n = 1")
+    own = single.groupBy("node").agg(F.count("*").cast("int").alias("own"))
+    joined = members.join(own, F.col("one.node") == F.col("node"), "left")
+    return joined.withColumn("one", F.col("one").withField("own", F.coalesce("own", F.lit(0)))).drop("node", "own")
+
+
+def _room_beside_own(similarity: float) -> Column:
+    """Whether the shingles that only ``one`` or only ``two`` has leave room for the similarity."""
+    common = F.least(F.expr("one.size - one.own"), F.expr("two.size - two.own"))
+    return common >= similarity * F.greatest(F.expr("one.size + two.own"), F.expr("two.size + one.own"))
+
+
 def _rounds(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame | None:
-    """Components among the members (``bucket``, ``node``) of shared buckets; None without links."""
-    ordered = [F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")]
+    """Components among the members (``bucket``, ``one``) of shared buckets; None without links.
+
+    ``one`` holds a text's name (``node``), its number of shingles and register bits.
+    """
+    ordered = [F.least("one.node", "two.node").alias("a"), F.greatest("one.node", "two.node").alias("b")]
     sized = members.groupBy("bucket").agg(F.count("*").alias("n"))
     small = members.join(sized.where(F.col("n") <= SMALL_BUCKET), "bucket").drop("n")
-    pairs = small.join(small.withColumnRenamed("node", "other"), "bucket").where("node < other").select(*ordered)
-    open_ = stage(members.join(sized.where(F.col("n") > SMALL_BUCKET), "bucket").withColumn("group", F.col("node")), "buckets")
-    slots, links, groups = LEADERS, None, None
+    pairs = small.join(small.withColumnRenamed("one", "two"), "bucket").where(F.expr("one.node < two.node") & _plausible(similarity))
+    pairs = pairs.select(*ordered)
+    large = members.join(sized.where(F.col("n") > SMALL_BUCKET), "bucket")
+    open_ = stage(_with_own_shingles(large, sets).withColumn("group", F.col("one.node")).withColumn("led", F.lit(False)), "buckets")
+    leaders, links, groups = LEADERS, None, None
     while True:
-        slot = F.pmod(F.xxhash64("node"), F.lit(slots))
-        leaders = open_.groupBy("bucket", slot.alias("_slot")).agg(F.min(F.struct("node", "group")).alias("_leader"))
-        led = open_.join(leaders.select("bucket", "_leader"), "bucket").where("group != _leader.group")
-        led = led.select("node", F.col("_leader.node").alias("other")).select(*ordered)
-        found = stage(_verified(pairs.union(led).distinct(), sets, similarity), "links")
+        # About so many members of each bucket lead.  A text leads in all buckets of one size
+        # at once, and one that has led before has met everybody, so pairs hardly repeat.
+        draw = F.pmod(F.xxhash64("one.node"), F.lit(1 << 30)) / (1 << 30)
+        open_ = open_.withColumn("leads", ~F.col("led") & (draw * F.col("n") < leaders))
+        leading = open_.where("leads").select("bucket", F.col("one").alias("two"), F.col("group").alias("_group"))
+        met = open_.where("NOT led").join(leading, "bucket")
+        led = met.where((F.col("group") != F.col("_group")) & _plausible(similarity) & _room_beside_own(similarity))
+        found = stage(_verified(pairs.union(led.select(*ordered)).distinct(), sets, similarity), "links")
         if not found.isEmpty():
             links = found if links is None else links.union(found)
             groups = components(links)
-        # A bucket is settled when its members form one group or have all been leaders.
+        open_ = open_.withColumn("led", F.col("led") | F.col("leads"))
         if groups is not None:
-            open_ = open_.drop("group").join(groups, "node", "left")
-            open_ = open_.select("bucket", "n", "node", F.coalesce("component", "node").alias("group"))
-        led_by = leaders.groupBy("bucket").agg(F.count("*").alias("_leaders"))
-        mixed = open_.groupBy("bucket").agg(F.min("group").alias("_low"), F.max("group").alias("_high"), F.max("n").alias("_n"))
-        unsettled = mixed.join(led_by, "bucket").where("_low != _high AND _leaders < _n").select("bucket")
-        open_ = stage(open_.join(unsettled, "bucket", "left_semi"), "buckets")
+            open_ = open_.drop("group").join(groups, F.col("one.node") == F.col("node"), "left")
+            open_ = open_.withColumn("group", F.coalesce("component", "one.node"))
+        open_ = stage(open_.select("bucket", "n", "one", "group", "led"), "buckets")
+        # A bucket is settled when its members form one group or have all been leaders.
+        mixed = open_.groupBy("bucket").agg(F.min("group").alias("_low"), F.max("group").alias("_high"), F.min("led").alias("_all"))
+        open_ = stage(open_.join(mixed.where("_low != _high AND NOT _all").select("bucket"), "bucket", "left_semi"), "buckets")
         if open_.isEmpty():
             return groups
-        pairs, slots = pairs.limit(0), slots * 8
+        pairs, leaders = pairs.limit(0), leaders * 8
 
 
 def group_copies(docs: DataFrame, key: str = "doc_id", similarity: float = SIMILARITY) -> DataFrame:
@@ -191,9 +245,8 @@ def group_copies(docs: DataFrame, key: str = "doc_id", similarity: float = SIMIL
     """
     text = F.coalesce("text", F.lit(""))
     named = docs.select(F.col(key).alias("_key"), F.xxhash64(text).alias("text_id"), text.alias("_text"))
-    rows = named.select("_key", "text_id", F.arrow_udf(band_keys, "array<bigint>")("_text").alias("_bands"))
-    slim = stage(rows, "sketches")
-    banded = slim.select(F.col("text_id").alias("node"), F.explode("_bands").alias("bucket"))
+    slim = stage(named.select("_key", "text_id", F.arrow_udf(sketch_texts, SKETCH_TYPE)("_text").alias("_sketch")), "sketches")
+    banded = slim.select(F.col("text_id").alias("node"), F.explode("_sketch.bands").alias("bucket"))
     # Copies of one text fall together before the shuffle; buckets of a single text go.
     shared = banded.groupBy("bucket").agg(F.min("node").alias("_low"), F.max("node").alias("_high")).where("_low != _high")
     members = stage(banded.join(shared.select("bucket"), "bucket", "left_semi").distinct(), "members")
@@ -203,7 +256,10 @@ def group_copies(docs: DataFrame, key: str = "doc_id", similarity: float = SIMIL
     chosen = named.join(wanted.withColumnRenamed("text_id", "_id"), F.col("text_id").eqNullSafe(F.col("_id")) & F.col("_key").eqNullSafe(F.col("_first")))
     sets = chosen.select(F.col("text_id").alias("node"), F.arrow_udf(shingle_sets, "array<int>")("_text").alias("set"))
     sets = stage(sets.dropDuplicates(["node"]), "shingles")
-    groups = _rounds(members, sets, similarity)
+    codes = [F.col(f"_sketch.{name}").alias(name) for name in ("size", *[f"code{i}" for i in range(CODE_WORDS)])]
+    facts = slim.select(F.col("text_id").alias("node"), *codes).distinct()
+    members = members.join(facts, "node").select("bucket", F.struct(*facts.columns).alias("one"))
+    groups = _rounds(stage(members, "members"), sets, similarity)
     if groups is None:
         texts = texts.withColumn("component", F.col("text_id"))
     else:
