@@ -152,7 +152,7 @@ def predict(model: Model, array: pa.Array) -> pa.Array:
         n = upto - at
         size = np.bincount(found.text, minlength=n)
         mean = np.stack([np.bincount(found.text, likely[:, i], n) for i in range(len(model.labels))] or [np.zeros(n)], axis=1)
-        mean /= np.maximum(size, 1)[:, None]
+        mean = mean / np.maximum(size, 1)[:, None]
         best = mean.argmax(axis=1)
         for i in range(n):
             known = size[i] > 0 and len(model.labels) > 0

@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
 
 VOCABULARY = "byte_bpe_50k.json"
 
-# Words remembered per Python worker; the memory is then given back at once.
+# Words remembered per Python worker: the first ones met, as frequent words come early.
 REMEMBERED = 1_000_000
 # Longer pieces are rare and large, and are not remembered.
 LONGEST = 64
@@ -33,7 +34,7 @@ def vocabulary_path(path: str | None = None) -> str:
 
 
 class Encoder(dict):
-    """Maps a piece of text to its ids as little-endian bytes, two or four per id."""
+    """Maps a piece of text to its ids as bytes, two or four per id."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer, pre_tokenizers
@@ -41,14 +42,16 @@ class Encoder(dict):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self._whole = not isinstance(self._tokenizer.pre_tokenizer, pre_tokenizers.ByteLevel)
-        self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self._code = "H" if self._tokenizer.get_vocab_size() <= 1 << 16 else "I"
+        self.dtype = np.dtype(self._code)
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self._tokenizer.encode(piece, add_special_tokens=False).ids
-        found = np.array(ids, self.dtype).tobytes()
-        if len(piece) <= LONGEST:
-            if len(self) >= REMEMBERED:
-                self.clear()
+        if not self._whole and len(piece) > 2 and piece[-1] in ".," and piece[-2].isalpha():
+            found = self[piece[:-1]] + self[piece[-1]]  # the splitting rule parts them too
+        else:
+            ids = self._tokenizer.encode(piece, add_special_tokens=False).ids
+            found = array(self._code, ids).tobytes()
+        if len(piece) <= LONGEST and len(self) < REMEMBERED:
             self[piece] = found
         return found
 
