@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from platestar.llm.words import WORD_PATTERN
@@ -21,6 +21,8 @@ MAX_SOURCES = 1_000_000
 # A sample takes whole slices of a source, each about 1/4096 of its documents, then
 # a few single documents that bring it nearer to its target.
 SLICES = 4096
+# Plans of up to this many sources are broadcast; longer ones are joined by a shuffle.
+SMALL_PLAN = 10_000
 SINGLES = 4
 
 
@@ -134,16 +136,20 @@ def _slice() -> Column:
     return F.pmod(F.col("_draw"), F.lit(SLICES))
 
 
-def _plan_table(spark, plan: dict) -> DataFrame:
-    rows = [(s, p["size"], float(p["target"]), p["whole"], p["below"], p["singles"]) for s, p in plan.items()]
-    return spark.createDataFrame(
-        rows, "_source STRING, _source_size LONG, _target DOUBLE, _whole INT, _below INT, _singles ARRAY<LONG>"
-    )
+def _small(table: DataFrame, rows: int) -> DataFrame:
+    """A table of one row per source, sent to every task if it is small, so that a large source needs no shuffle."""
+    return F.broadcast(table) if rows <= SMALL_PLAN else table
+
+
+def _plan_table(spark: SparkSession, plan: dict) -> DataFrame:
+    rows = [(s, p["size"], float(p["target"]), p["whole"], p["below"], p["singles"], float(p["left"])) for s, p in plan.items()]
+    schema = "_source STRING, _source_size LONG, _target DOUBLE, _whole INT, _below INT, _singles ARRAY<LONG>, _left DOUBLE"
+    return _small(spark.createDataFrame(rows, schema), len(rows))
 
 
 def _draw_slices(slim: DataFrame, plan: dict) -> None:
     """Take as many whole slices of each source as fit into what its sample still needs."""
-    left = slim.sparkSession.createDataFrame([(s, float(p["left"])) for s, p in plan.items()], "_source STRING, _left DOUBLE")
+    left = _plan_table(slim.sparkSession, plan)
     slices = slim.groupBy("source", _slice().alias("_slice")).agg(F.sum("size").alias("size"))
     running = slices.withColumn("_sum", F.sum("size").over(Window.partitionBy("source").orderBy("_slice")))
     fits = running.join(left, running["source"].eqNullSafe(left["_source"])).where("_sum <= _left")
@@ -154,10 +160,7 @@ def _draw_slices(slim: DataFrame, plan: dict) -> None:
 
 def _draw_single(slim: DataFrame, plan: dict) -> None:
     """Add to each sample the largest document that still fits, if any."""
-    table = _plan_table(slim.sparkSession, plan).join(
-        slim.sparkSession.createDataFrame([(s, float(p["left"])) for s, p in plan.items()], "_s STRING, _left DOUBLE"),
-        F.col("_source").eqNullSafe(F.col("_s")),
-    )
+    table = _plan_table(slim.sparkSession, plan)
     free = slim.join(table, slim["source"].eqNullSafe(table["_source"])).where(
         (F.col("size") > 0) & (F.col("size") <= F.col("_left")) & (_slice() >= F.col("_below")) & ~F.array_contains("_singles", F.col("_draw"))
     )
