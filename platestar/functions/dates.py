@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from platestar.functions.labels import WHITESPACE
 
-# A registration date: yyyy-MM-dd, optionally followed by a space or 'T' and a
-# time of day.  Other spellings (dd/MM/yyyy, yyyyMMdd, words) are rejected.
-ISO_DAY_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?$"
+# A registration date: yyyy-MM-dd, optionally followed by a space or 'T' and an
+# existing time of day.  Other spellings (dd/MM/yyyy, yyyyMMdd, words) are rejected.
+_DAY = r"\d{4}-\d{2}-\d{2}"
+_TIME = r"([ T]([01]?\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?)?"
+ISO_DAY_PATTERN = f"^{_DAY}{_TIME}$"
 
 # The same, allowing surrounding white space and capturing the day.
-_PADDED_ISO_DAY = (
-    f"^{WHITESPACE}*(\\d{{4}}-\\d{{2}}-\\d{{2}})([ T]\\d{{1,2}}:\\d{{2}}(:\\d{{2}}(\\.\\d+)?)?)?{WHITESPACE}*$"
-)
+_PADDED_ISO_DAY = f"^{WHITESPACE}*({_DAY}){_TIME}{WHITESPACE}*$"
 
 # How a timestamp is rendered when a typed layout is conformed to text.
 TIMESTAMP_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"

@@ -30,6 +30,8 @@ FOCUS = "Merbok"
 NON_GEOGRAPHIC = ["Dealer Online"]
 DRILL_MAKER, DRILL_MODEL = "Merbok", "Seri Angsa"
 AS_OF = dt.date(2026, 7, 31)
+# Holds the report views over the warehouse that the loads write.
+LOADED_DATABASE = "loaded_registrations"
 
 
 def _star(spark: SparkSession, root: str) -> Star:
@@ -125,24 +127,28 @@ def attach_dimension_keys(spark: SparkSession, root: str) -> DataFrame:
 # Loads ----------------------------------------------------------------------------
 
 
+def _load(spark: SparkSession, root: str, start: int, end: int, aggregate: bool = True) -> DataFrame:
+    """Replace the warehouse, point the report views at it, and return the fact as written."""
+    version, _ = load.load_warehouse(spark, root, output_dir(spark, "warehouse", root), start, end, aggregate)
+    catalog.register_report_views(
+        spark, version, LOADED_DATABASE, FOCUS, db_location=output_dir(spark, "loaded-catalog", root)
+    )
+    return load.written_fact(spark, version)
+
+
 def load_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Whole load of 2019-2026 at the aggregated grain; returns the fact as written."""
-    version, _ = load.load_warehouse(spark, root, output_dir(spark, "warehouse", root), START, END)
-    return load.written_fact(spark, version)
+    return _load(spark, root, START, END)
 
 
 def load_warehouse_transaction_grain(spark: SparkSession, root: str) -> DataFrame:
     """Whole load keeping one fact row per clean registration."""
-    version, _ = load.load_warehouse(
-        spark, root, output_dir(spark, "warehouse-transactions", root), START, END, aggregate=False
-    )
-    return load.written_fact(spark, version)
+    return _load(spark, root, START, END, aggregate=False)
 
 
 def reload_year_range(spark: SparkSession, root: str) -> DataFrame:
     """Whole load restricted to 2023-2026, replacing every table."""
-    version, _ = load.load_warehouse(spark, root, output_dir(spark, "warehouse-2023-2026", root), 2023, 2026)
-    return load.written_fact(spark, version)
+    return _load(spark, root, 2023, 2026)
 
 
 def dry_run_fact_preview(spark: SparkSession, root: str) -> DataFrame:
@@ -173,15 +179,21 @@ def raw_maker_monthly_share(spark: SparkSession, root: str) -> DataFrame:
 # Quality over the given warehouse ------------------------------------------------------
 
 
-def check_orphan_keys(spark: SparkSession, root: str) -> DataFrame:
-    """Per fact key column: rows and registrations whose key finds no dimension row."""
+def check_orphan_keys(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """Per fact key column: rows and registrations whose key finds no dimension row.
+
+    ``strict`` fails instead when there are any.
+    """
     star = _star(spark, root)
-    return quality.orphan_report(star.tables, {n: n in star.small for n in star.tables})
+    report = quality.orphan_report(star.tables, {n: n in star.small for n in star.tables})
+    return quality.require_no_orphans(report) if strict else report
 
 
 def check_table_keys(spark: SparkSession, root: str) -> DataFrame:
-    """Per table: rows, null keys and repeated keys."""
-    return quality.table_key_report(_star(spark, root).tables)
+    """Per table: rows, null keys and repeated keys; fails when there are any of the last two."""
+    report = quality.table_key_report(_star(spark, root).tables)
+    quality.require_unique_keys(report)
+    return report
 
 
 def orphan_fact_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -380,6 +392,8 @@ def export_warehouse_jdbc(spark: SparkSession, root: str) -> DataFrame:
     url = spark.conf.get(JDBC_URL_CONF, None)
     properties = {}
     if url is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {JDBC_URL_CONF}: a database inside the application can't be reached by executors")
         name = hashlib.sha1(root.encode("utf-8")).hexdigest()[:12]
         url = f"jdbc:derby:memory:warehouse_{name};create=true"
         properties["driver"] = "org.apache.derby.jdbc.EmbeddedDriver"

@@ -51,6 +51,14 @@ def require_no_null_keys(keyed: DataFrame, keys: tuple[str, ...]) -> None:
         raise GateError(f"rows failed to find a dimension member ({detail})")
 
 
+def require_no_orphans(report: DataFrame) -> DataFrame:
+    """Fail, naming each key column of an ``orphan_report`` with orphans and their number."""
+    found = {r["key_column"]: r["orphan_rows"] for r in report.collect() if r["orphan_rows"]}
+    if found:
+        raise GateError("fact keys without a dimension row: " + ", ".join(f"{k} ({n} rows)" for k, n in found.items()))
+    return report
+
+
 def orphan_report(tables: Mapping[str, DataFrame], dim_is_small: Mapping[str, bool] | None = None) -> DataFrame:
     """Per fact key column: fact rows whose key is null or matches no dimension row.
 

@@ -103,7 +103,7 @@ def refresh_year(spark: SparkSession, root: str, star: Star, year: int, warehous
     if total != counts.after:
         raise RefreshError(f"year {year}: {counts.after} clean rows but the new fact rows total {total}")
 
-    kept = star.fact.where(fact_year() != year).select(*FACT_COLUMNS)
+    kept = star.fact.where(~fact_year().eqNullSafe(F.lit(year))).select(*FACT_COLUMNS)
     top = kept.agg(F.coalesce(F.max("registration_key"), F.lit(0))).first()[0]
     fresh = number_rows(keyed, list(FACT_KEYS), "_n").select(
         (F.col("_n") + F.lit(top)).alias("registration_key"), *FACT_KEYS, "registration_count"

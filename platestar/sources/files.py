@@ -11,14 +11,18 @@ unioned by name.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platestar.session import path_exists
 from platestar.sources.raw import YEAR_COLUMN, NoSourceError, conform
 
+log = logging.getLogger(__name__)
+
 FILE_PATTERN = "cars_{year}.{ext}"
 
 
@@ -71,7 +75,8 @@ def _year_frame(spark: SparkSession, folder: str, year: int) -> tuple[str, DataF
         try:
             df = reader(spark, path)
             df.schema
-        except Exception:  # an unreadable file falls back to the next format
+        except AnalysisException as error:  # a file without a readable schema falls back to the next format
+            log.warning("%s cannot be read, trying the next format: %s", path, error)
             continue
         return ext, df
     return None

@@ -4,15 +4,17 @@ Each selected year's chosen source is copied, with its own columns and every
 row, into ``<landing>/<year>/v-<time>-<id>``.  The copy becomes visible only when
 its ``_LANDED`` marker is written after the data, so a run stopped half way
 leaves nothing a later run would trust; that run simply lands the year again
-into a new folder.  Later runs read a landed year from its newest marked copy
-instead of the source, unless the year is listed in ``refresh``.  A year whose
-source cannot be read is skipped and reported.
+into a new folder.  Later runs take a landed year from its newest marked copy and
+don't look at the source, which may be gone, unless the year is listed in
+``refresh``.  A year without a source is skipped and reported; a source that exists
+but cannot be read, and a copy that cannot be written, stop the run.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
+import logging
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -21,10 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platestar.session import list_names, path_exists, read_text, touch
-from platestar.sources.raw import YEAR_COLUMN, read_source, select_sources
+from platestar.sources.raw import YEAR_COLUMN, NoSourceError, choose_sources, read_source, year_counts
 
 LANDED = "_LANDED"
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -52,27 +56,31 @@ def land_yearly_sources(
 ) -> Landing:
     """Land every selected year that has a source, reusing earlier copies."""
     refresh = set(refresh)
-    choice = select_sources(spark, root, start, end)
-    landed, reused, skipped = [], [], list(choice.skipped)
-    for year, table in sorted(choice.chosen.items()):
+    landed, reused, skipped = [], [], []
+    for year in range(start, end + 1):
         copy = None if year in refresh else _latest_copy(spark, landing, year)
         if copy is not None:
             info = json.loads(read_text(spark, f"{copy}/{LANDED}"))
             landed.append((year, info["source"], int(info["rows"])))
             reused.append(year)
+    if len(reused) == end - start + 1:
+        return Landing(landed, reused, skipped)
+    choice = choose_sources(year_counts(spark, root), start, end)
+    if not choice.chosen and not reused:
+        raise NoSourceError(f"no source found for any year in {start}-{end} under {root}")
+    skipped = [year for year in choice.skipped if year not in reused]
+    if skipped:
+        log.warning("years not landed, as they have no source: %s", skipped)
+    for year, table in sorted(choice.chosen.items()):
+        if year in reused:
             continue
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
         target = f"{landing.rstrip('/')}/{year}/v-{stamp}-{uuid.uuid4().hex[:8]}"
-        try:
-            rows = read_source(spark, root, table).where(F.col(YEAR_COLUMN) == year)
-            rows.write.parquet(target)
-        except Exception:  # an unreadable source is reported as skipped, not landed
-            skipped.append(year)
-            continue
+        read_source(spark, root, table).where(F.col(YEAR_COLUMN) == year).write.parquet(target)
         count = spark.read.parquet(target).count()
         touch(spark, f"{target}/{LANDED}", json.dumps({"source": table, "rows": count}))
         landed.append((year, table, count))
-    return Landing(landed, reused, sorted(skipped))
+    return Landing(sorted(landed), reused, skipped)
 
 
 def landing_report(spark: SparkSession, landing: Landing) -> DataFrame:

@@ -29,6 +29,7 @@ from platestar.functions.dates import (
     parse_registration_date,
     timestamp_from_nanos,
 )
+from platestar.session import path_exists
 
 # Source tables in order of preference; the first one that has a year supplies it.
 SOURCE_TABLES = ("registrations", "registrations_csv", "registrations_legacy")
@@ -161,6 +162,10 @@ def conform(df: DataFrame, table: str, with_day: bool = False, text: bool | None
             # Nanosecond timestamps, read as their integer count (see sources.files.read_parquet).
             day = day_from_nanos(col)
             col = F.date_format(timestamp_from_nanos(col), TIMESTAMP_TEXT_FORMAT)
+        elif name == "date_reg" and date_type == "timestamp_ntz":
+            # Formatted without a time zone, in which some wall-clock times don't exist.
+            day = F.to_date(col)
+            col = F.substring(col.cast("string"), 1, 19)
         elif name == "date_reg" and date_type not in ("string", None):
             day = F.to_date(col)
             col = F.date_format(col, TIMESTAMP_TEXT_FORMAT)
@@ -189,16 +194,16 @@ def year_counts(spark: SparkSession, root: str, tables: Sequence[str] = SOURCE_T
 
     One aggregate over the year column of all tables, partially aggregated on
     the executors; only one row per (table, file year) reaches the driver.  A
-    table that cannot be read has no years.
+    table whose path doesn't exist has no years.  Any other failure to read one is
+    raised: taking it for "no years" would let a load replace the warehouse with fewer.
     """
     counts: dict[str, dict[int, int]] = {table: {} for table in tables}
     per_table = []
     for table in tables:
-        try:
-            scan = read_source(spark, root, table)
-            scan.schema
-        except Exception:  # an unreadable or absent source supplies no year
+        if not path_exists(spark, source_path(root, table)):
+            log.info("%s: no such source under %s", table, root)
             continue
+        scan = read_source(spark, root, table)
         per_table.append(scan.select(F.lit(table).alias("source"), F.col(YEAR_COLUMN)))
     if not per_table:
         return counts
