@@ -135,7 +135,7 @@ def label_words(model: Model, array: pa.Array) -> tuple[words.Words, np.ndarray]
     found = words.split(texts)
     chain, place, n = _chains(found.text)
     out = np.zeros((len(found.text), len(model.labels)))
-    if n:
+    if n and model.labels:
         scores = _emissions(model, texts.data, found)
         grid = np.zeros((n, int(place.max()) + 1, len(model.labels)))
         present = np.zeros(grid.shape[:2], bool)
