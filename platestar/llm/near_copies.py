@@ -14,7 +14,7 @@ similarity of 0.8 or more; groups are the connected components of that relation.
    members already in one group need no comparison with each other, so a bucket full
    of near copies is settled after a round or two.  The others get more leaders each
    round until every pair has been decided.  Pairs whose lengths, registers or
-   shingles of their own rule out the wanted similarity are passed over at once.
+   shingle parities rule out the wanted similarity are passed over at once.
 4. Pairs are verified on the full shingle sets before they count as links.
 """
 
@@ -43,6 +43,10 @@ LEADERS = 4
 # one of a million pairs.
 MOST_DIFFERENT = 48
 CODE_WORDS = 2 * REGISTERS // 64
+# Shingles are dealt over so many cells, and each cell keeps whether their number is odd.
+# Two texts differ in at most as many cells as there are shingles in only one of them.
+CELL_WORDS = 8
+FACTS = ["size", *[f"code{i}" for i in range(CODE_WORDS)], *[f"cell{i}" for i in range(CELL_WORDS)]]
 
 _TEXT_SHIFT, _HASH_SHIFT = np.uint64(44), np.uint64(20)
 
@@ -97,17 +101,26 @@ def sketch(text: np.ndarray, shingle: np.ndarray, count: np.ndarray, n_texts: in
     return (registers & np.uint64(0xFFFFFFFF)).reshape(n_texts, BANDS, ROWS)
 
 
-SKETCH_TYPE = "bands array<bigint>, size int, " + ", ".join(f"code{i} bigint" for i in range(CODE_WORDS))
+SKETCH_TYPE = "bands array<bigint>, size int, " + ", ".join(f"{name} bigint" for name in FACTS[1:])
+
+
+def odd_cells(text: np.ndarray, shingle: np.ndarray, n_texts: int) -> np.ndarray:
+    """For each text one bit per cell: whether an odd number of its distinct shingles falls there."""
+    cells = np.zeros((n_texts, CELL_WORDS), np.uint64)
+    cell = (shingle >> np.uint64(20)) % np.uint64(64 * CELL_WORDS)
+    word = text * CELL_WORDS + (cell >> np.uint64(6)).astype(np.int64)
+    np.bitwise_xor.at(cells.reshape(-1), word, np.uint64(1) << (cell & np.uint64(63)))
+    return cells.view(np.int64)
 
 
 def sketch_texts(array: pa.Array) -> pa.Array:
-    """For each text a bucket name per band, its number of shingles and two bits of each register.
+    """For each text a bucket name per band, its number of shingles, two bits of each register and its odd cells.
 
     A text without words has no buckets.
     """
     out: list[np.ndarray] = []
     sizes: list[np.ndarray] = []
-    lengths, codes = [np.zeros(0, np.int64)], [np.zeros((0, CODE_WORDS), np.int64)]
+    lengths, codes = [np.zeros(0, np.int64)], [np.zeros((0, CODE_WORDS + CELL_WORDS), np.int64)]
     for at, upto in words.chunks(array):
         text, shingle, count = shingles(words.texts_of(array.slice(at, upto - at)))
         bands = sketch(text, shingle, count, upto - at)
@@ -118,14 +131,15 @@ def sketch_texts(array: pa.Array) -> pa.Array:
         some = lengths[-1] > 0
         low = bands.reshape(upto - at, REGISTERS)
         bits = np.stack([low & np.uint64(1), low >> np.uint64(1) & np.uint64(1)], axis=2).astype(np.uint8)
-        codes.append(np.packbits(bits.reshape(upto - at, -1), axis=1).view("<i8"))
+        packed = np.packbits(bits.reshape(upto - at, -1), axis=1).view("<i8")
+        codes.append(np.hstack([packed, odd_cells(text, shingle, upto - at)]))
         out.append(keys[some].reshape(-1))
         sizes.append(some * BANDS)
     values = np.concatenate(out) if out else np.zeros(0, np.uint64)
     offsets = np.concatenate([[0], np.cumsum(np.concatenate(sizes))]) if sizes else np.zeros(1)
     bands = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values.view(np.int64)))
     columns = [pa.array(np.concatenate(lengths).astype(np.int32)), *map(pa.array, np.ascontiguousarray(np.concatenate(codes).T))]
-    return pa.StructArray.from_arrays([bands, *columns], names=["bands", "size", *[f"code{i}" for i in range(CODE_WORDS)]])
+    return pa.StructArray.from_arrays([bands, *columns], names=["bands", *FACTS])
 
 
 def shingle_sets(array: pa.Array) -> pa.Array:
@@ -169,36 +183,25 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
 
 
 def _plausible(similarity: float) -> Column:
-    """Whether sizes and registers leave room for the wanted similarity between ``one`` and ``two``."""
+    """Whether sizes, registers and cells leave room for the wanted similarity between ``one`` and ``two``."""
     differ = F.lit(0)
     for i in range(CODE_WORDS):
         bits = F.col(f"one.code{i}").bitwiseXOR(F.col(f"two.code{i}"))
         either = bits.bitwiseOR(F.shiftrightunsigned(bits, 1)).bitwiseAND(F.lit(0x5555555555555555))
         differ += F.bit_count(either)
     sizes = (F.col("one.size") >= similarity * F.col("two.size")) & (F.col("two.size") >= similarity * F.col("one.size"))
-    return sizes & (differ <= MOST_DIFFERENT)
-
-
-def _with_own_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """``members`` whose ``one`` also counts the shingles that no other of their texts has."""
-    nodes = members.select(F.col("one.node").alias("node")).distinct()
-    each = sets.join(nodes, "node", "left_semi").select("node", F.explode("set").alias("shingle"))
-    single = each.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node")).where("n = 1")
-    own = single.groupBy("node").agg(F.count("*").cast("int").alias("own"))
-    joined = members.join(own, F.col("one.node") == F.col("node"), "left")
-    return joined.withColumn("one", F.col("one").withField("own", F.coalesce("own", F.lit(0)))).drop("node", "own")
-
-
-def _room_beside_own(similarity: float) -> Column:
-    """Whether the shingles that only ``one`` or only ``two`` has leave room for the similarity."""
-    common = F.least(F.expr("one.size - one.own"), F.expr("two.size - two.own"))
-    return common >= similarity * F.greatest(F.expr("one.size + two.own"), F.expr("two.size + one.own"))
+    apart = F.lit(0)
+    for i in range(CELL_WORDS):
+        apart += F.bit_count(F.col(f"one.cell{i}").bitwiseXOR(F.col(f"two.cell{i}")))
+    # At similarity s, (1 - s) / (1 + s) of all shingles of the pair are in only one text.
+    room = apart * (1 + similarity) <= (1 - similarity) * F.expr("one.size + two.size") + 1e-6
+    return sizes & (differ <= MOST_DIFFERENT) & room
 
 
 def _rounds(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame | None:
     """Components among the members (``bucket``, ``one``) of shared buckets; None without links.
 
-    ``one`` holds a text's name (``node``), its number of shingles and register bits.
+    ``one`` holds a text's name (``node``), its number of shingles, register bits and odd cells.
     """
     ordered = [F.least("one.node", "two.node").alias("a"), F.greatest("one.node", "two.node").alias("b")]
     sized = members.groupBy("bucket").agg(F.count("*").alias("n"))
@@ -206,7 +209,7 @@ def _rounds(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
     pairs = small.join(small.withColumnRenamed("one", "two"), "bucket").where(F.expr("one.node < two.node") & _plausible(similarity))
     pairs = pairs.select(*ordered)
     large = members.join(sized.where(F.col("n") > SMALL_BUCKET), "bucket")
-    open_ = stage(_with_own_shingles(large, sets).withColumn("group", F.col("one.node")).withColumn("led", F.lit(False)), "buckets")
+    open_ = stage(large.withColumn("group", F.col("one.node")).withColumn("led", F.lit(False)), "buckets")
     leaders, links, groups = LEADERS, None, None
     while True:
         # About so many members of each bucket lead.  A text leads in all buckets of one size
@@ -215,7 +218,7 @@ def _rounds(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
         open_ = open_.withColumn("leads", ~F.col("led") & (draw * F.col("n") < leaders))
         leading = open_.where("leads").select("bucket", F.col("one").alias("two"), F.col("group").alias("_group"))
         met = open_.where("NOT led").join(leading, "bucket")
-        led = met.where((F.col("group") != F.col("_group")) & _plausible(similarity) & _room_beside_own(similarity))
+        led = met.where((F.col("group") != F.col("_group")) & _plausible(similarity))
         found = stage(_verified(pairs.union(led.select(*ordered)).distinct(), sets, similarity), "links")
         if not found.isEmpty():
             links = found if links is None else links.union(found)
@@ -256,8 +259,7 @@ def group_copies(docs: DataFrame, key: str = "doc_id", similarity: float = SIMIL
     chosen = named.join(wanted.withColumnRenamed("text_id", "_id"), F.col("text_id").eqNullSafe(F.col("_id")) & F.col("_key").eqNullSafe(F.col("_first")))
     sets = chosen.select(F.col("text_id").alias("node"), F.arrow_udf(shingle_sets, "array<int>")("_text").alias("set"))
     sets = stage(sets.dropDuplicates(["node"]), "shingles")
-    codes = [F.col(f"_sketch.{name}").alias(name) for name in ("size", *[f"code{i}" for i in range(CODE_WORDS)])]
-    facts = slim.select(F.col("text_id").alias("node"), *codes).distinct()
+    facts = slim.select(F.col("text_id").alias("node"), *[F.col(f"_sketch.{name}").alias(name) for name in FACTS]).distinct()
     members = members.join(facts, "node").select("bucket", F.struct(*facts.columns).alias("one"))
     groups = _rounds(stage(members, "members"), sets, similarity)
     if groups is None:

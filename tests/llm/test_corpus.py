@@ -9,11 +9,12 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from platestar.llm import extraction, mixing, near_copies, packing, rans, token_files, tokens, url_filter
+from platestar.llm import extraction, mixing, near_copies, packing, rans, token_files, tokens, url_filter, words
 from tests.llm.test_texts import ODD, prose
 
 
@@ -73,6 +74,17 @@ def edited(text: str, changes: int, seed: int) -> str:
     return " ".join(out)
 
 
+def test_cells_never_differ_more_than_the_shingles():
+    texts = [edited(prose(400, seed=1), changes, changes) for changes in (0, 1, 5, 20, 100)] + ["", "one"]
+    text, shingle, _ = near_copies.shingles(words.texts_of(pa.array(texts)))
+    cells = near_copies.odd_cells(text, shingle, len(texts)).view(np.uint64)
+    sets = [set(shingle[text == i].tolist()) for i in range(len(texts))]
+    for i, one in enumerate(sets):
+        for j, two in enumerate(sets):
+            apart = int(np.bitwise_count(cells[i] ^ cells[j]).sum())
+            assert apart <= len(one ^ two) and apart % 2 == len(one ^ two) % 2
+
+
 def plain_groups(texts: list[str]) -> list[int]:
     group = list(range(len(texts)))
     for a, b in near_copies.similar_pairs(texts):
