@@ -19,7 +19,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from platestar.operators import cleaning, quality, sketches, star as star_ops
-from platestar.plans import catalog, dashboard, load, measures, refresh, reports, views
+from platestar.plans import catalog, dashboard, load, measures, refresh, reports, trends, views
 from platestar.session import output_dir
 from platestar.sources import jdbc, landing, raw
 from platestar.sources.warehouse import Star, current_location, read_star, write_fact_layout
@@ -449,3 +449,30 @@ def state_fuel_mix(spark: SparkSession, root: str) -> DataFrame:
 def model_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     """First, last and peak month of each focus model."""
     return reports.model_lifecycle(_star(spark, root), FOCUS)
+
+
+def colour_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Each colour's share of registrations per year, overall and for the focus maker."""
+    return trends.colour_trend(_star(spark, root), FOCUS)
+
+
+def state_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Registrations per geographic state and month."""
+    return trends.state_monthly_trend(_star(spark, root), NON_GEOGRAPHIC)
+
+
+def makers_against_focus(spark: SparkSession, root: str) -> DataFrame:
+    """Each maker's yearly registrations and share beside the focus maker's."""
+    return trends.makers_against_focus(_star(spark, root), FOCUS)
+
+
+def body_type_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Each body type's share of registrations per year, from the raw feed."""
+    return trends.body_type_trend(raw.extract_years(spark, root, START, END, with_day=True), START, END)
+
+
+def filtered_overview(spark: SparkSession, root: str) -> DataFrame:
+    """The market overview page for one year, two states and two fuels."""
+    return trends.filtered_overview(
+        _star(spark, root), END, ["Valdora", "Dealer Online"], ["Electric", "Hybrid Petrol"], NON_GEOGRAPHIC
+    )

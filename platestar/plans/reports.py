@@ -29,7 +29,7 @@ def _focus_models(star: Star, focus: str) -> DataFrame:
     return F.broadcast(models) if "dim_model" in star.small else models
 
 
-def _focus_flag(star: Star, fact: DataFrame, focus: str) -> DataFrame:
+def focus_flag(star: Star, fact: DataFrame, focus: str) -> DataFrame:
     """Fact rows with ``_focus`` true when the model key resolves to the focus maker."""
     keys = _focus_models(star, focus).select("model_key", F.lit(True).alias("_focus"))
     return fact.join(keys, "model_key", "left").withColumn("_focus", F.coalesce(F.col("_focus"), F.lit(False)))
@@ -96,7 +96,7 @@ def registrations_by_state(star: Star, exclude: Sequence[str] = ()) -> DataFrame
 
 def focus_share_trend(star: Star, focus: str) -> DataFrame:
     """The focus maker's share of the whole market in each month (orphan models in the total)."""
-    flagged = _focus_flag(star, star.join_dims(star.fact, ["dim_date"]), focus)
+    flagged = focus_flag(star, star.join_dims(star.fact, ["dim_date"]), focus)
     grouped = flagged.groupBy("month_year_sort", "month_year").agg(
         F.sum("registration_count").cast("long").alias("total"),
         F.sum(F.when(F.col("_focus"), F.col("registration_count"))).cast("long").alias("focus_registrations"),
@@ -133,7 +133,7 @@ def focus_model_mix(star: Star, focus: str) -> DataFrame:
 def focus_share_by_state(star: Star, focus: str, exclude: Sequence[str] = ()) -> DataFrame:
     """The focus maker's share of each geographic state's registrations."""
     states = star.join_dims(star.fact, ["dim_state"]).where(~F.col("state").isin(list(exclude)))
-    grouped = _focus_flag(star, states, focus).groupBy("state").agg(
+    grouped = focus_flag(star, states, focus).groupBy("state").agg(
         F.sum("registration_count").cast("long").alias("total"),
         F.sum(F.when(F.col("_focus"), F.col("registration_count")).otherwise(0)).cast("long").alias(
             "focus_registrations"
@@ -177,7 +177,7 @@ def model_top_states(star: Star, maker: str, model: str, n: int = 5, exclude: Se
 def focus_share_as_of(star: Star, focus: str, as_of: dt.date) -> DataFrame:
     """The focus maker's share up to ``as_of``: since the start of the data and year to date."""
     days = star.join_dims(star.fact, ["dim_date"]).where(F.col("full_date") <= F.lit(as_of))
-    flagged = _focus_flag(star, days, focus)
+    flagged = focus_flag(star, days, focus)
     in_year = F.col("full_date") >= F.trunc(F.lit(as_of), "year")
     count = F.col("registration_count")
     sums = flagged.agg(
@@ -259,7 +259,7 @@ def headline_findings(star: Star, focus: str, groups: Mapping[str, Sequence[str]
 
 # DuckDB statements of the datasets as the ready-made jobs parameterise them,
 # over tables of the warehouse's names.
-def _pct_sql(a: str, b: str) -> str:
+def pct_sql(a: str, b: str) -> str:
     return (
         f"CAST(CASE WHEN ({b}) <> 0 THEN sign({a}) * sign({b}) * "
         f"((20000 * abs({a}) + abs({b})) // (2 * abs({b}))) / 100.0 END AS DOUBLE)"
@@ -316,7 +316,7 @@ WITH g AS (
   GROUP BY 1, 2
 )
 SELECT year, series, registrations,
-       {_pct_sql("registrations", "CAST(SUM(registrations) OVER (PARTITION BY year) AS BIGINT)")} AS pct_of_year
+       {pct_sql("registrations", "CAST(SUM(registrations) OVER (PARTITION BY year) AS BIGINT)")} AS pct_of_year
 FROM g
 """
 
@@ -459,7 +459,7 @@ g AS (
 ),
 ft AS (
   SELECT year, series,
-         {_pct_sql("registrations", "CAST(SUM(registrations) OVER (PARTITION BY year) AS BIGINT)")} AS pct
+         {pct_sql("registrations", "CAST(SUM(registrations) OVER (PARTITION BY year) AS BIGINT)")} AS pct
   FROM g
 ),
 st AS (
@@ -565,7 +565,7 @@ WITH g AS (
   GROUP BY 1, 2, 3
 )
 SELECT year, state, series, registrations,
-       {_pct_sql("registrations", "CAST(SUM(registrations) OVER (PARTITION BY year, state) AS BIGINT)")}
+       {pct_sql("registrations", "CAST(SUM(registrations) OVER (PARTITION BY year, state) AS BIGINT)")}
          AS pct_of_state_year
 FROM g
 """

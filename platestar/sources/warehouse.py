@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -70,6 +70,23 @@ class Star:
             out = out.join(self.dim_for_join(name), TABLE_KEY[name], "inner")
         return out
 
+    def where(self, filters: Mapping[str, Sequence]) -> Star:
+        """The star under a selection: ``{attribute: wanted values}``, such as years, states or fuels.
+
+        Only fact rows whose keys lead to wanted members stay, so every report
+        dataset can be taken under the selection.  Measures that look back a year
+        need the earlier days: give them the year themselves.
+        """
+        tables = dict(self.tables)
+        for attribute, values in filters.items():
+            name = ATTRIBUTE_TABLE[attribute]
+            tables[name] = tables[name].where(F.col(attribute).isin(list(values)))
+        chosen = Star(tables, self.small)
+        for name in sorted({ATTRIBUTE_TABLE[a] for a in filters}):
+            key = TABLE_KEY[name]
+            tables["fact_registration"] = tables["fact_registration"].join(chosen.dim_for_join(name).select(key), key, "left_semi")
+        return Star(tables, self.small)
+
     def spark(self) -> SparkSession:
         return self.fact.sparkSession
 
