@@ -3,8 +3,10 @@
 The vocabulary file is read with the ``tokenizers`` library; its path is an
 argument.  Texts repeat their words, so each Python worker remembers the ids of
 the words it has met, and only new words go through the library.  A text is cut
-before a space that leads a word, which is also where the vocabulary's own
-splitting rule cuts, so the ids equal those of the whole text.
+before a space that leads a word and between a word and the signs after it, which
+is also where the vocabulary's own splitting rule cuts, so the ids equal those of
+the whole text.  That rule never cuts a run of letters, so plain words go straight
+to the merges.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ LONGEST = 64
 
 # Characters with the Unicode property White_Space.
 _WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_PIECES = re.compile(rf" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
+_PIECES = re.compile(rf" ?[^\W\d_]+(?!\w)| ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
 
 
 def vocabulary_path(path: str | None = None) -> str:
@@ -33,6 +35,18 @@ def vocabulary_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+def _byte_letters() -> str:
+    """The character that stands for each byte in a byte-level vocabulary.
+
+    Printable bytes stand for themselves, the others for the characters after them, in order.
+    """
+    from tokenizers import pre_tokenizers
+
+    letters = set(pre_tokenizers.ByteLevel.alphabet())
+    others = iter(sorted(c for c in letters if ord(c) > 255))
+    return "".join(chr(b) if chr(b) in letters else next(others) for b in range(256))
+
+
 class Encoder(dict):
     """Maps a piece of text to its ids as bytes, two or four per id."""
 
@@ -41,13 +55,18 @@ class Encoder(dict):
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
-        self._whole = not isinstance(self._tokenizer.pre_tokenizer, pre_tokenizers.ByteLevel)
+        rule = self._tokenizer.pre_tokenizer
+        byte_level = isinstance(rule, pre_tokenizers.ByteLevel) and rule.use_regex and not rule.add_prefix_space
+        self._whole = not byte_level or self._tokenizer.normalizer is not None
+        self._model = self._tokenizer.model
+        self._letters = _byte_letters()
         self._code = "H" if self._tokenizer.get_vocab_size() <= 1 << 16 else "I"
         self.dtype = np.dtype(self._code)
 
     def __missing__(self, piece: str) -> bytes:
-        if not self._whole and len(piece) > 2 and piece[-1] in ".," and piece[-2].isalpha():
-            found = self[piece[:-1]] + self[piece[-1]]  # the splitting rule parts them too
+        if not self._whole and piece[piece[0] == " " :].isalpha():
+            merged = self._model.tokenize(piece.encode().decode("latin-1").translate(self._letters))
+            found = array(self._code, [token.id for token in merged]).tobytes()
         else:
             ids = self._tokenizer.encode(piece, add_special_tokens=False).ids
             found = array(self._code, ids).tobytes()

@@ -174,6 +174,14 @@ def test_ids_equal_the_library(library):
         assert encoder.ids(text).tolist() == library(text)
 
 
+def test_ids_equal_the_library_wherever_signs_meet_words(library):
+    encoder, draw = tokens.encoder(tokens.vocabulary_path()), random.Random(5)
+    parts = [*"aZéß漢 12²½Ⅷ_'’.,;-!$\n\t\u3000\u0301٣ſ", "'s", "'ll", " the", " don't", "  "]
+    for _ in range(3000):
+        text = "".join(draw.choices(parts, k=draw.randint(1, 12)))
+        assert encoder.ids(text).tolist() == library(text), repr(text)
+
+
 def test_token_files_round_trip(spark, tmp_root, library):
     rows = [(i, t) for i, t in enumerate([*TRICKY, *ODD, prose(300, 4)])][::-1] + [(3, "again"), (None, "first")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("key", F.lit("mine"))
