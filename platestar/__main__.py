@@ -34,7 +34,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.dry_run:
         staged = load.stage(spark, args.source, start, end, not args.transactions, args.files)
         load.fact_preview(staged).orderBy("registration_key").show(truncate=False)
-        load.top_staged_makers(staged).show(truncate=False)
+        load.top_clean_makers(staged.grouped).show(truncate=False)
     else:
         version, staged = load.load_warehouse(
             spark, args.source, args.warehouse, start, end, not args.transactions, args.files

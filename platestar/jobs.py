@@ -18,6 +18,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platestar.functions.dates import calendar_columns
 from platestar.operators import cleaning, quality, sketches, star as star_ops
 from platestar.plans import catalog, dashboard, load, measures, refresh, reports, trends, views
 from platestar.session import output_dir
@@ -54,6 +55,11 @@ def _grouped(spark: SparkSession, root: str, start: int = START, end: int = END)
     return grouped
 
 
+def _counts(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    rows = raw.extract_years(spark, root, START, END, with_day=True)
+    return cleaning.clean_row_counts(rows, START, END, columns)
+
+
 # Sources and cleaning ---------------------------------------------------------
 
 
@@ -89,7 +95,7 @@ def maker_spelling_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def cross_year_rows(spark: SparkSession, root: str) -> DataFrame:
     """Clean rows dated in another year than their file, per (file year, year)."""
-    return cleaning.cross_year_rows(_clean(spark, root))
+    return cleaning.cross_year_rows(_counts(spark, root, "file_year", "date_reg"))
 
 
 # Star construction ------------------------------------------------------------
@@ -97,18 +103,18 @@ def cross_year_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def build_calendar(spark: SparkSession, root: str) -> DataFrame:
     """Date dimension over the clean rows' first to last day."""
-    return star_ops.build_calendar(_grouped(spark, root))
+    return star_ops.build_calendar(_counts(spark, root, "date_reg"))
 
 
 def build_model_dimension(spark: SparkSession, root: str) -> DataFrame:
     """Distinct (maker, model) pairs numbered in code-point order."""
-    model, _ = star_ops.build_dimensions(_grouped(spark, root))
+    model, _ = star_ops.build_dimensions(_counts(spark, root, "maker", "model"))
     return model.frame
 
 
 def build_attribute_dimensions(spark: SparkSession, root: str) -> DataFrame:
     """State, colour and fuel dimensions as (dimension, key, value)."""
-    _, attributes = star_ops.build_dimensions(_grouped(spark, root))
+    _, attributes = star_ops.build_dimensions(_counts(spark, root, "state", "colour", "fuel"))
     return star_ops.attribute_dimensions_long(attributes)
 
 
@@ -158,7 +164,7 @@ def dry_run_fact_preview(spark: SparkSession, root: str) -> DataFrame:
 
 def dry_run_top_makers(spark: SparkSession, root: str) -> DataFrame:
     """Ten makers with the most clean rows, before any load."""
-    return load.top_clean_makers(_clean(spark, root), 10)
+    return load.top_clean_makers(_counts(spark, root, "maker"), 10)
 
 
 def load_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -173,7 +179,8 @@ def reconcile_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def raw_maker_monthly_share(spark: SparkSession, root: str) -> DataFrame:
     """Maker monthly shares computed end to end from the raw files."""
-    return views.maker_monthly(load.stage(spark, root, START, END).as_star())
+    counts = _counts(spark, root, "date_reg", "maker")
+    return views.monthly_shares(counts.select("maker", "registration_count", *calendar_columns("date_reg")))
 
 
 # Quality over the given warehouse ------------------------------------------------------
@@ -361,7 +368,7 @@ def approx_distinct_models_by_maker(spark: SparkSession, root: str) -> DataFrame
 
 def approx_top_models(spark: SparkSession, root: str) -> DataFrame:
     """(maker, model) pairs holding at least 2% of clean registrations."""
-    return sketches.heavy_hitter_models(_clean(spark, root), 0.02)
+    return sketches.heavy_hitter_models(_counts(spark, root, "maker", "model"), 0.02)
 
 
 def late_registrations_by_month(spark: SparkSession, root: str) -> DataFrame:

@@ -18,6 +18,7 @@ executors before any shuffle.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from platestar.functions.dates import parse_registration_date
 from platestar.functions.labels import LABEL_COLUMNS, UNKNOWN, normalise_label
-from platestar.session import BROADCAST_ROWS, ensure_checkpoint_dir, staging_dir
+from platestar.session import BROADCAST_ROWS, ensure_checkpoint_dir, stage, staging_dir
 
 CLEAN_COLUMNS = ("date_reg", "type", "maker", "model", "colour", "fuel", "state", "file_year")
 
@@ -187,6 +188,26 @@ def clean_label_counts(
     return spark.read.parquet(clean_path), counts
 
 
+def clean_row_counts(raw: DataFrame, start: int, end: int, columns: Sequence[str]) -> DataFrame:
+    """Clean rows counted per ``columns``: any of ``date_reg``, ``file_year`` and the labels.
+
+    Only those columns and the date are read.  Rows are counted per raw label first,
+    so each label is normalised once per combination, not once per row.  The counts
+    (``registration_count``) are staged.  Fails when cleaning leaves no row.
+    """
+    day = [DAY_COLUMN] if DAY_COLUMN in raw.columns else []
+    parsed = with_parsed_date(raw.select("date_reg", *day, *[c for c in columns if c != "date_reg"]))
+    keys = [F.col(PARSED).alias(c) if c == "date_reg" else F.col(c) for c in columns]
+    counted = parsed.where(_in_range(start, end)).groupBy(*keys).agg(F.count(F.lit(1)).alias("registration_count"))
+    labels = {c: normalise_label(c) for c in columns if c in LABEL_COLUMNS}
+    if labels:
+        counted = counted.withColumns(labels).groupBy(*columns).agg(F.sum("registration_count").alias("registration_count"))
+    counted = stage(counted, "clean-row-counts")
+    if counted.isEmpty():
+        raise EmptyCleanError(f"cleaning left no rows: none has a valid date in {start}-{end}")
+    return counted
+
+
 def date_quarantine(raw: DataFrame) -> DataFrame:
     """Raw rows whose date does not parse, kept aside with everything they carry."""
     return with_parsed_date(raw).where(F.col(PARSED).isNull()).drop(PARSED, DAY_COLUMN)
@@ -246,14 +267,17 @@ def maker_spellings(raw: DataFrame, start: int, end: int) -> DataFrame:
     )
 
 
-def cross_year_rows(clean: DataFrame) -> DataFrame:
-    """Clean rows whose date's year differs from the file year that carried them."""
+def cross_year_rows(counts: DataFrame) -> DataFrame:
+    """Clean rows whose date's year differs from the file year that carried them.
+
+    ``counts`` holds clean rows counted per ``date_reg`` and ``file_year``.
+    """
     year = F.year("date_reg")
     return (
-        clean.select("file_year", year.alias("year"))
+        counts.select("file_year", year.alias("year"), "registration_count")
         .where(F.col("year") != F.col("file_year"))
         .groupBy("file_year", "year")
-        .agg(F.count(F.lit(1)).alias("rows"))
+        .agg(F.sum("registration_count").alias("rows"))
     )
 
 

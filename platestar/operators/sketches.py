@@ -18,8 +18,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platestar.session import ensure_checkpoint_dir
-
 # Relative standard deviation of the distinct-count sketches.
 DISTINCT_RSD = 0.01
 
@@ -29,14 +27,12 @@ def distinct_models_by_maker(clean: DataFrame, rsd: float = DISTINCT_RSD) -> Dat
     return clean.groupBy("maker").agg(F.approx_count_distinct("model", rsd).cast("long").alias("est_models"))
 
 
-def heavy_hitter_models(clean: DataFrame, threshold: float) -> DataFrame:
+def heavy_hitter_models(pairs: DataFrame, threshold: float) -> DataFrame:
     """(maker, model) pairs whose share of all clean rows is at least ``threshold``.
 
-    The pair counts are checkpointed, their total is read as one number, and the
-    pairs are filtered against it; no task ever holds all pairs.
+    ``pairs`` holds the staged count of every pair.  Their total is read as one
+    number and the pairs are filtered against it; no task ever holds all pairs.
     """
-    ensure_checkpoint_dir(clean.sparkSession)
-    pairs = clean.groupBy("maker", "model").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
-    total = pairs.agg(F.sum("n")).first()[0] or 0
-    share = F.col("n") / F.lit(float(total)) if total else F.lit(None).cast("double")
+    total = pairs.agg(F.sum("registration_count")).first()[0] or 0
+    share = F.col("registration_count") / F.lit(float(total)) if total else F.lit(None).cast("double")
     return pairs.select("maker", "model", share.alias("est_share")).where(F.col("est_share") >= threshold)

@@ -88,24 +88,29 @@ def build_calendar(clean: DataFrame) -> DataFrame:
 
 
 
-def build_dimensions(grouped: DataFrame) -> tuple[Dimension, dict[str, Dimension]]:
+def build_dimensions(grouped: DataFrame) -> tuple[Dimension | None, dict[str, Dimension]]:
     """The model, state, colour and fuel dimensions from one distinct pass.
 
+    Dimensions whose labels ``grouped`` lacks are left out (the model one is None then).
     Members of all four are collected as (dimension, a, b) rows in one
     aggregation and checkpointed; each dimension is then counted and numbered,
     small ones with one window per dimension, large ones distributed.
     """
-    members = [F.struct(F.lit("dim_model").alias("dimension"), F.col("maker").alias("a"), F.col("model").alias("b"))]
-    members += [
-        F.struct(F.lit(table).alias("dimension"), F.col(label).alias("a"), F.lit(None).cast("string").alias("b"))
-        for table, _, label in ATTRIBUTE_DIMENSIONS
+    specs = [("dim_model", "model_key", ["maker", "model"])] + [
+        (table, key, [label]) for table, key, label in ATTRIBUTE_DIMENSIONS
+    ]
+    specs = [spec for spec in specs if set(spec[2]) <= set(grouped.columns)]
+    members = [
+        F.struct(
+            F.lit(table).alias("dimension"),
+            F.col(columns[0]).alias("a"),
+            (F.col(columns[1]) if len(columns) > 1 else F.lit(None).cast("string")).alias("b"),
+        )
+        for table, _, columns in specs
     ]
     ensure_checkpoint_dir(grouped.sparkSession)
     distinct = grouped.select(F.explode(F.array(*members)).alias("m")).select("m.*").distinct().checkpoint(eager=True)
     sizes = {r["dimension"]: int(r["count"]) for r in distinct.groupBy("dimension").count().collect()}
-    specs = [("dim_model", "model_key", ["maker", "model"])] + [
-        (table, key, [label]) for table, key, label in ATTRIBUTE_DIMENSIONS
-    ]
     dims = {}
     for table, key, columns in specs:
         part = distinct.where(F.col("dimension") == table)
@@ -113,7 +118,7 @@ def build_dimensions(grouped: DataFrame) -> tuple[Dimension, dict[str, Dimension
         rows = sizes.get(table, 0)
         numbered = number_small(named, columns, key) if rows <= BROADCAST_ROWS else number_rows(named, columns, key)
         dims[table] = Dimension(numbered.select(key, *columns), rows)
-    return dims.pop("dim_model"), dims
+    return dims.pop("dim_model", None), dims
 
 
 def attribute_dimensions_long(dims: dict[str, Dimension]) -> DataFrame:

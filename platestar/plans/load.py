@@ -128,15 +128,9 @@ def fact_preview(staged: Staged, n: int = 10) -> DataFrame:
     return staged.build.fact.where(F.col("registration_key") <= n)
 
 
-def top_clean_makers(clean: DataFrame, k: int = 10) -> DataFrame:
-    """The k makers with the most clean rows; ties by maker in code-point order."""
-    per_maker = clean.groupBy("maker").agg(F.count(F.lit(1)).alias("registrations"))
-    return per_maker.orderBy(F.desc("registrations"), F.asc("maker")).limit(k)
-
-
-def top_staged_makers(staged: Staged, k: int = 10) -> DataFrame:
-    """The same top makers, summed from the staged label counts of a load."""
-    per_maker = staged.grouped.groupBy("maker").agg(F.sum("registration_count").cast("long").alias("registrations"))
+def top_clean_makers(counts: DataFrame, k: int = 10) -> DataFrame:
+    """The k makers with the most clean rows, from any counts of those; ties by maker in code-point order."""
+    per_maker = counts.groupBy("maker").agg(F.sum("registration_count").cast("long").alias("registrations"))
     return per_maker.orderBy(F.desc("registrations"), F.asc("maker")).limit(k)
 
 
