@@ -18,12 +18,16 @@ from platestar.session import stage
 
 # The plan holds one row per source and is made on the driver.
 MAX_SOURCES = 1_000_000
-# A sample takes whole slices of a source, each about 1/4096 of its documents, then
-# a few single documents that bring it nearer to its target.
-SLICES = 4096
+# A sample is drawn in passes, each of which takes a run of slices of what is left of a
+# source.  Slices grow from single documents by 1/256 each, so a run ends close to the
+# need however many documents are left.
+GROWTH = 256
+# A sample is complete when it lacks at most this part of its source's target, or no document fits.
+TOLERANCE = 1e-4
+# Passes in a row without a slice that fits, after which a source is left as it is.
+MISSES = 3
 # Plans of up to this many sources are broadcast; longer ones are joined by a shuffle.
 SMALL_PLAN = 10_000
-SINGLES = 4
 
 
 def word_count(text: str) -> Column:
@@ -77,14 +81,11 @@ def _mixed(
     names, totals = [r["source"] for r in sizes], [r["size"] for r in sizes]
     targets = fill_to_caps(weigh(names), [max_epochs * n for n in totals], share * sum(totals))
     plan = {
-        name: {"size": n, "target": t, "whole": int(t // n) if n else 0, "left": t % n if n else 0.0, "below": 0, "singles": []}
+        name: {"size": n, "target": t, "whole": int(t // n) if n else 0, "left": t % n if n else 0.0, "runs": [], "misses": 0}
         for name, n, t in zip(names, totals, targets, strict=True)
     }
-    _draw_slices(slim, plan)
-    for _ in range(SINGLES):
-        _draw_single(slim, plan)
-    extra = (_slice() < F.col("_below")) | F.array_contains("_singles", F.col("_draw"))
-    copies = (F.col("_whole") + F.when(extra, 1).otherwise(0)).cast("int")
+    _draw_samples(slim, plan)
+    copies = (F.col("_whole") + F.when(_sampled(F.col("_size")), 1).otherwise(0)).cast("int")
     mix = F.struct(
         F.col("_size").alias("size"),
         F.col("_source_size").alias("source_size"),
@@ -110,7 +111,10 @@ def mix_sources(
     give), ``copies`` (times that the document is taken) and ``taken`` (words); existing
     columns of these names are replaced.  The mix has ``share`` times the words of
     ``docs``; no source, and so no document, is taken more than ``max_epochs``
-    times, rounded up.  Documents without words take no part in reaching a target.
+    times, rounded up.  What is taken of a source is below its target by at most
+    ``TOLERANCE`` of it or by less than the smallest document that was left out; a document
+    larger than what its source still needs is passed over.  Documents without words take
+    no part in reaching a target.
     A null source is one of its own.  Rows that repeat a key are taken alike.  An
     empty table gives an empty result.
     """
@@ -132,8 +136,15 @@ def mixed_corpus(
     return taken.withColumn("_mix", F.explode(F.sequence(F.lit(1), "_mix.copies"))).drop("_mix")
 
 
-def _slice() -> Column:
-    return F.pmod(F.col("_draw"), F.lit(SLICES))
+def _slice(number: Column) -> Column:
+    """Slice of a document in the pass of that number; the highest slices hold the fewest documents."""
+    drawn = F.shiftrightunsigned(F.xxhash64("_draw", number), 11) + 1
+    return F.floor(-F.log(drawn / F.lit(float(1 << 53))) * GROWTH).cast("int")
+
+
+def _sampled(size: Column) -> Column:
+    """Whether a pass so far has taken the document."""
+    return F.exists("_runs", lambda r: (size <= r["most"]) & _slice(r["number"]).between(r["low"], r["high"]))
 
 
 def _small(table: DataFrame, rows: int) -> DataFrame:
@@ -142,28 +153,37 @@ def _small(table: DataFrame, rows: int) -> DataFrame:
 
 
 def _plan_table(spark: SparkSession, plan: dict) -> DataFrame:
-    rows = [(s, p["size"], float(p["target"]), p["whole"], p["below"], p["singles"], float(p["left"])) for s, p in plan.items()]
-    schema = "_source STRING, _source_size LONG, _target DOUBLE, _whole INT, _below INT, _singles ARRAY<LONG>, _left DOUBLE"
+    rows = [(s, p["size"], float(p["target"]), p["whole"], p["runs"], float(p["left"])) for s, p in plan.items()]
+    runs = "ARRAY<STRUCT<number: INT, most: DOUBLE, low: INT, high: INT>>"
+    schema = f"_source STRING, _source_size LONG, _target DOUBLE, _whole INT, _runs {runs}, _left DOUBLE"
     return _small(spark.createDataFrame(rows, schema), len(rows))
 
 
-def _draw_slices(slim: DataFrame, plan: dict) -> None:
-    """Take as many whole slices of each source as fit into what its sample still needs."""
-    left = _plan_table(slim.sparkSession, plan)
-    slices = slim.groupBy("source", _slice().alias("_slice")).agg(F.sum("size").alias("size"))
-    running = slices.withColumn("_sum", F.sum("size").over(Window.partitionBy("source").orderBy("_slice")))
-    fits = running.join(left, running["source"].eqNullSafe(left["_source"])).where("_sum <= _left")
-    for r in fits.groupBy("source").agg(F.max("_slice").alias("last"), F.max("_sum").alias("taken")).collect():
-        plan[r["source"]]["below"] = r["last"] + 1
-        plan[r["source"]]["left"] -= r["taken"]
-
+def _draw_samples(slim: DataFrame, plan: dict) -> None:
+    """Draw from each source until its sample is complete.
 
-def _draw_single(slim: DataFrame, plan: dict) -> None:
-    """Add to each sample the largest document that still fits, if any."""
-    table = _plan_table(slim.sparkSession, plan)
-    free = slim.join(table, slim["source"].eqNullSafe(table["_source"])).where(
-        (F.col("size") > 0) & (F.col("size") <= F.col("_left")) & (_slice() >= F.col("_below")) & ~F.array_contains("_singles", F.col("_draw"))
-    )
-    for r in free.groupBy("source").agg(F.max(F.struct("size", "_draw")).alias("best")).collect():
-        plan[r["source"]]["singles"].append(r["best"]["_draw"])
-        plan[r["source"]]["left"] -= r["best"]["size"]
+    A pass looks only at documents that fit into what the sample still needs.  It skips
+    the first slices if they are too large and takes the run after them that fits.
+    """
+    number, open_ = 0, plan
+    while open_ := {s: p for s, p in open_.items() if p["left"] > TOLERANCE * p["target"] and p["misses"] < MISSES}:
+        table = _plan_table(slim.sparkSession, open_)
+        free = slim.join(table, slim["source"].eqNullSafe(table["_source"]))
+        free = free.where((F.col("size") > 0) & (F.col("size") <= F.col("_left")) & ~_sampled(F.col("size")))
+        slices = free.groupBy("source", _slice(F.lit(number)).alias("_slice")).agg(F.sum("size").alias("size"), F.max("_left").alias("_left"))
+        own = Window.partitionBy("source")
+        slices = slices.withColumn("_high", F.max(F.when(F.col("size") <= F.col("_left"), F.col("_slice"))).over(own))
+        running = slices.where("_high IS NULL OR _slice <= _high").withColumn("_sum", F.sum("size").over(own.orderBy(F.desc("_slice"))))
+        fits = F.col("_sum") <= F.col("_left")
+        run = [F.min(F.when(fits, F.col("_slice"))).alias("low"), F.max("_high").alias("high"), F.max(F.when(fits, F.col("_sum"))).alias("taken")]
+        found = {r["source"]: r for r in running.groupBy("source").agg(*run).collect()}
+        open_ = {s: p for s, p in open_.items() if s in found}
+        for source, p in open_.items():
+            r = found[source]
+            if r["high"] is None:
+                p["misses"] += 1
+            else:
+                p["runs"].append((number, float(p["left"]), r["low"], r["high"]))
+                p["left"] -= r["taken"]
+                p["misses"] = 0
+        number += 1

@@ -144,6 +144,14 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_a_very_long_document_does_not_end_the_sample(spark):
+    docs = spark.range(2001).select(F.col("id").alias("doc_id"), F.lit("a").alias("source"))
+    docs = docs.withColumn("text", F.expr("repeat('w ', if(doc_id < 2000, 400, 400000))"))
+    for seed in range(4):
+        got = mixing.mix_sources(docs, share=0.3, seed=seed).agg(F.max("target").alias("target"), F.sum("taken").alias("taken")).first()
+        assert 0 <= got["target"] - got["taken"] < 400
+
+
 @pytest.mark.parametrize("n", [0, 1, 63, 64, 5000, 300_000])
 def test_coded_ids_come_back(n):
     ids = (np.random.default_rng(n).zipf(1.4, n) % 50_000).astype(np.uint16)
