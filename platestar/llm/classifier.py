@@ -125,7 +125,8 @@ def fit(docs: DataFrame, text: str = "text", training_texts: int = TRAINING_TEXT
     texts = docs.select(F.col(text).alias("_text")).where("_text IS NOT NULL")
     label = labellers()
     model = votes.fit_votes(texts.select(rules.count_texts("_text").alias("_counts")).select("_counts.*"), label)
-    share = min(1.0, training_texts / max(texts.count(), 1))
+    different = texts.agg(F.count_distinct(F.xxhash64("_text"))).first()[0]
+    share = min(1.0, training_texts / max(different, 1))
 
     def feature_row(array: pa.Array) -> pa.Array:
         return pa.array([row.tobytes() for row in features(array)], pa.binary())

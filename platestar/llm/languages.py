@@ -227,9 +227,13 @@ def train(texts: list[str], langs: list[str], steps: int = 250, rate: float = 0.
 
 
 def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", per_language: int = TRAINING_TEXTS) -> Model:
-    """Train on a bounded sample of texts with a known language, drawn by a hash of the text."""
+    """Train on a bounded sample of texts with a known language, drawn by a hash of the text.
+
+    The sample holds about ``per_language`` different texts of each language, or all if it has fewer.
+    """
     known = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
-    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    different = F.count_distinct(F.xxhash64("text")).alias("texts")
+    sizes = {r["lang"]: r["texts"] for r in known.groupBy("lang").agg(different).collect()}
     if not sizes:
         return train([], [])
     share = F.lit(0.0)
