@@ -4,11 +4,11 @@ Two texts are near copies when their sets of five-word shingles have a Jaccard
 similarity of 0.8 or more; groups are the connected components of that relation.
 
 1. Texts are named by a 64-bit hash, so exact copies share a name and count once.
-2. ProbMinHash sketches every text.  A shingle sends arrivals of a Poisson process,
-   faster the more often it occurs, to random registers; each register keeps its
-   first.  Two registers agree with a chance equal to the probability Jaccard
-   similarity of the weighted shingles.  A shingle stops once its next arrival is
-   later than every register's first.
+2. ProbMinHash sketches every text.  A shingle sends arrivals of a Poisson process
+   to random registers; each register keeps its first.  All shingles of a text weigh
+   the same, however often they occur, so two registers agree with a chance equal to
+   the similarity that pairs are verified on.  A shingle stops once its next arrival
+   is later than every register's first.
 3. Texts that agree on all registers of a band meet in a bucket.  In a small bucket
    all pairs are compared.  In a large one, members are compared with a few leaders;
    members already in one group need no comparison with each other, so a bucket full
@@ -20,6 +20,7 @@ similarity of 0.8 or more; groups are the connected components of that relation.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,16 +33,15 @@ from platestar.session import stage
 
 SHINGLE = 5
 SIMILARITY = 0.8
-# A pair at the wanted similarity meets in at least one band in all but three cases in a million.
-BANDS, ROWS = 32, 5
-REGISTERS = BANDS * ROWS
+REGISTERS = 160
+# Registers in a band at most; fewer if a pair at the wanted similarity would otherwise
+# meet in no band more often than this.
+ROWS = 5
+MISSED = 4e-6
 # Largest bucket whose pairs are all compared; at most half as many pairs as that per member.
 SMALL_BUCKET = 12
 LEADERS = 4
-# Two bits of each register are kept for a first look at a pair.  At the wanted
-# similarity 24 of 160 registers differ in them on average, and more than this in about
-# one of a million pairs.
-MOST_DIFFERENT = 48
+# Two bits of each register are kept for a first look at a pair.
 CODE_WORDS = 2 * REGISTERS // 64
 # Shingles are dealt over so many cells, and each cell keeps whether their number is odd.
 # Two texts differ in at most as many cells as there are shingles in only one of them.
@@ -51,6 +51,25 @@ FACTS = ["size", *[f"code{i}" for i in range(CODE_WORDS)], *[f"cell{i}" for i in
 _TEXT_SHIFT, _HASH_SHIFT = np.uint64(44), np.uint64(20)
 
 
+def band_rows(similarity: float) -> int:
+    """Registers in each band, so that pairs of this similarity meet in all but ``MISSED`` of the cases."""
+    for rows in range(ROWS, 0, -1):
+        if (1 - similarity**rows) ** (REGISTERS // rows) <= MISSED:
+            return rows
+    raise ValueError(f"similarity {similarity} is too low to be found by {REGISTERS} registers")
+
+
+def most_different(similarity: float) -> int:
+    """Registers that differ between two texts of this similarity, but for one pair in a million at most."""
+    chance, most = min(similarity, 1.0) ** REGISTERS, 0
+    total = chance
+    while total < 1 - 1e-6:
+        most += 1
+        chance = math.comb(REGISTERS, most) * (1 - similarity) ** most * similarity ** (REGISTERS - most)
+        total += chance
+    return most
+
+
 def shingles(texts: words.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text, 44-bit hash and count of each distinct shingle, in order of text and hash.
 
@@ -72,11 +91,11 @@ def shingles(texts: words.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return (keys >> _TEXT_SHIFT).astype(np.int64), keys & np.uint64((1 << 44) - 1), counts
 
 
-def sketch(text: np.ndarray, shingle: np.ndarray, count: np.ndarray, n_texts: int) -> np.ndarray:
-    """ProbMinHash registers of each text; weights grow with the logarithm of the count."""
+def sketch(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, n_texts: int) -> np.ndarray:
+    """ProbMinHash registers of each text, from its weighted shingles."""
     registers = np.full((n_texts, REGISTERS), np.iinfo(np.uint64).max)
     flat = registers.reshape(-1)
-    rate = (1 + np.log2(count)).astype(np.float32)
+    rate = weight.astype(np.float32)
     time = np.zeros(len(text), np.float32)
     low = shingle & np.uint64(0xFFFFFFFF)
     seed = words.mix(shingle)
@@ -98,7 +117,7 @@ def sketch(text: np.ndarray, shingle: np.ndarray, count: np.ndarray, n_texts: in
         time = times[:, -1]
         going = time.view(np.uint32) <= latest[text]
         text, time, rate, low, seed = text[going], time[going], rate[going], low[going], seed[going]
-    return (registers & np.uint64(0xFFFFFFFF)).reshape(n_texts, BANDS, ROWS)
+    return registers & np.uint64(0xFFFFFFFF)
 
 
 SKETCH_TYPE = "bands array<bigint>, size int, " + ", ".join(f"{name} bigint" for name in FACTS[1:])
@@ -113,28 +132,29 @@ def odd_cells(text: np.ndarray, shingle: np.ndarray, n_texts: int) -> np.ndarray
     return cells.view(np.int64)
 
 
-def sketch_texts(array: pa.Array) -> pa.Array:
-    """For each text a bucket name per band, its number of shingles, two bits of each register and its odd cells.
+def sketch_texts(array: pa.Array, rows: int = ROWS) -> pa.Array:
+    """For each text a bucket name per band of ``rows`` registers, its number of shingles, two bits of each register and its odd cells.
 
     A text without words has no buckets.
     """
     out: list[np.ndarray] = []
     sizes: list[np.ndarray] = []
     lengths, codes = [np.zeros(0, np.int64)], [np.zeros((0, CODE_WORDS + CELL_WORDS), np.int64)]
+    n_bands = REGISTERS // rows
     for at, upto in words.chunks(array):
-        text, shingle, count = shingles(words.texts_of(array.slice(at, upto - at)))
-        bands = sketch(text, shingle, count, upto - at)
-        keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), bands.shape[:2]).copy()
-        for row in range(ROWS):
+        text, shingle, _ = shingles(words.texts_of(array.slice(at, upto - at)))
+        low = sketch(text, shingle, np.ones(len(text)), upto - at)
+        bands = low[:, : n_bands * rows].reshape(upto - at, n_bands, rows)
+        keys = np.broadcast_to(np.arange(n_bands, dtype=np.uint64), bands.shape[:2]).copy()
+        for row in range(rows):
             keys = words.mix(keys * np.uint64(0x9E3779B97F4A7C15) + bands[:, :, row])
         lengths.append(np.bincount(text, minlength=upto - at))
         some = lengths[-1] > 0
-        low = bands.reshape(upto - at, REGISTERS)
         bits = np.stack([low & np.uint64(1), low >> np.uint64(1) & np.uint64(1)], axis=2).astype(np.uint8)
         packed = np.packbits(bits.reshape(upto - at, -1), axis=1).view("<i8")
         codes.append(np.hstack([packed, odd_cells(text, shingle, upto - at)]))
         out.append(keys[some].reshape(-1))
-        sizes.append(some * BANDS)
+        sizes.append(some * n_bands)
     values = np.concatenate(out) if out else np.zeros(0, np.uint64)
     offsets = np.concatenate([[0], np.cumsum(np.concatenate(sizes))]) if sizes else np.zeros(1)
     bands = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values.view(np.int64)))
@@ -195,7 +215,7 @@ def _plausible(similarity: float) -> Column:
         apart += F.bit_count(F.col(f"one.cell{i}").bitwiseXOR(F.col(f"two.cell{i}")))
     # At similarity s, (1 - s) / (1 + s) of all shingles of the pair are in only one text.
     room = apart * (1 + similarity) <= (1 - similarity) * F.expr("one.size + two.size") + 1e-6
-    return sizes & (differ <= MOST_DIFFERENT) & room
+    return sizes & (differ <= most_different(similarity)) & room
 
 
 def _rounds(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame | None:
@@ -246,9 +266,14 @@ def group_copies(docs: DataFrame, key: str = "doc_id", similarity: float = SIMIL
     repeated and share a group.  Null keys are allowed; a group has a null
     ``group_id`` only if all its keys are null.  An empty table gives an empty result.
     """
+    rows = band_rows(similarity)
+
+    def sketched(array: pa.Array) -> pa.Array:
+        return sketch_texts(array, rows)
+
     text = F.coalesce("text", F.lit(""))
     named = docs.select(F.col(key).alias("_key"), F.xxhash64(text).alias("text_id"), text.alias("_text"))
-    slim = stage(named.select("_key", "text_id", F.arrow_udf(sketch_texts, SKETCH_TYPE)("_text").alias("_sketch")), "sketches")
+    slim = stage(named.select("_key", "text_id", F.arrow_udf(sketched, SKETCH_TYPE)("_text").alias("_sketch")), "sketches")
     banded = slim.select(F.col("text_id").alias("node"), F.explode("_sketch.bands").alias("bucket"))
     # Copies of one text fall together before the shuffle; buckets of a single text go.
     shared = banded.groupBy("bucket").agg(F.min("node").alias("_low"), F.max("node").alias("_high")).where("_low != _high")
