@@ -29,9 +29,10 @@ def labellers() -> dict[str, Column]:
     c = {name: F.col(name) for name in rules.COUNTS}
     n = c["n_words"]
     odd = c["n_symbols"] + c["n_exclaims"]
-    calm = (n >= 5) & (50 * odd < n) & (3 * c["n_upper"] < c["n_letters"])
+    size = n + F.floor(c["n_unspaced"] / rules.UNSPACED_WORD)
+    calm = (size >= 5) & (50 * odd < size) & (3 * c["n_upper"] < c["n_letters"])
     bad = {
-        "label_noise": (n >= 5) & (5 * odd > n),
+        "label_noise": (size >= 5) & (5 * odd > size),
         "label_symbols": (n >= 5) & (20 * odd > c["word_chars"]),
         "label_shouting": (n >= 5) & (2 * c["n_upper"] > c["n_letters"]),
         "label_stuck": (n >= 40) & (2 * c["n_repeat_words"] > n) & (5 * c["n_distinct_words"] < 2 * n),
@@ -55,8 +56,9 @@ def _shares(array: pa.Array) -> np.ndarray:
     """The features of ``SHARES`` for each text."""
     c = dict(zip(rules.COUNTS, (f.to_numpy(zero_copy_only=False).astype(float) for f in rules.measure(array).flatten()), strict=True))
     n, letters = np.maximum(c["n_words"], 1), np.maximum(c["n_letters"], 1)
+    size = n + c["n_unspaced"] // rules.UNSPACED_WORD
     return np.stack(
-        [c["n_repeat_words"] / n, c["n_distinct_words"] / n, np.minimum(c["n_symbols"] / n, 1), np.minimum(c["n_exclaims"] / n, 1), c["n_upper"] / letters],
+        [c["n_repeat_words"] / n, c["n_distinct_words"] / n, np.minimum(c["n_symbols"] / size, 1), np.minimum(c["n_exclaims"] / size, 1), c["n_upper"] / letters],
         axis=1,
     )
 

@@ -8,7 +8,8 @@ falls below one half, not when one rule of many dislikes it.
 
 from __future__ import annotations
 
-from functools import partial
+import unicodedata
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ SYMBOLS = "#*$%&|<>"
 COUNTS = (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
     "n_lines", "n_distinct_words", "n_upper", "n_letters", "n_digits", "n_exclaims",
+    "n_unspaced",
 )
 COUNTS_TYPE = T.StructType([T.StructField(name, T.LongType()) for name in COUNTS])
 
@@ -45,6 +47,38 @@ _REST = np.zeros(256, bool)
 _REST[0x80:0xC0] = True
 _WHITE = _bytes(" \t\n\x0b\x0c\r")
 
+# Scripts written without spaces between words: Thai and Lao, Tibetan, Burmese, Khmer, kana and Han.
+UNSPACED = (
+    (0x0E00, 0x0EFF), (0x0F00, 0x0FFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF),
+    (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9D), (0x20000, 0x323AF),
+)
+# Characters that make about one word in them.
+UNSPACED_WORD = 3
+
+
+@lru_cache(maxsize=1)
+def _kinds() -> np.ndarray:
+    """For each code point, as bits: 1 a letter, 2 in upper case, 4 of a script without spaces."""
+    kinds = np.zeros(0x323B1, np.uint8)
+    for code in range(128, len(kinds)):
+        category = unicodedata.category(chr(code))
+        kinds[code] = (category[0] == "L") + 2 * (category == "Lu")
+    for first, last in UNSPACED:
+        kinds[first : last + 1] |= 4
+    return kinds
+
+
+def _beyond_ascii(data: np.ndarray, limits: np.ndarray) -> list[np.ndarray]:
+    """Letters, upper-case letters and characters of scripts without spaces in each text, ASCII left out."""
+    lead = np.flatnonzero(data >= 0xC0)
+    b = [np.take(data, lead + i, mode="clip").astype(np.int32) for i in range(4)]
+    two = (b[0] & 0x1F) << 6 | b[1] & 0x3F
+    three = (b[0] & 0x0F) << 12 | (b[1] & 0x3F) << 6 | b[2] & 0x3F
+    four = (b[0] & 0x07) << 18 | (b[1] & 0x3F) << 12 | (b[2] & 0x3F) << 6 | b[3] & 0x3F
+    code = np.where(b[0] < 0xE0, two, np.where(b[0] < 0xF0, three, four))
+    kind = _kinds()[np.minimum(code, len(_kinds()) - 1)]
+    return [np.diff(np.searchsorted(lead[kind & bit > 0], limits)) for bit in (1, 2, 4)]
+
 
 def repeated_words(found: words.Words, n_texts: int, width: int = WINDOW) -> np.ndarray:
     """Words of each text that lie in a run of ``width`` words found there twice or more."""
@@ -80,6 +114,7 @@ def measure(array: pa.Array) -> pa.Array:
         lines = np.array([_duplicate_lines(t) for t in part.to_pylist()], np.int64).reshape(n, 2)
         distinct = np.unique(words.mix(found.hash + found.text.astype(np.uint64)), return_index=True)[1]
         chars = partial(words.count_between, limits=limits)
+        letters, upper, unspaced = _beyond_ascii(data, limits) if len(data) else [0, 0, np.zeros(n, np.int64)]
         parts.append(
             np.stack(
                 [
@@ -90,10 +125,11 @@ def measure(array: pa.Array) -> pa.Array:
                     repeated_words(found, n),
                     lines[:, 0],
                     np.bincount(found.text[distinct], minlength=n),
-                    chars(_UPPER[data]),
-                    chars(_LETTER[data]),
+                    chars(_UPPER[data]) + upper,
+                    chars(_LETTER[data]) + letters,
                     chars(_DIGIT[data]),
                     chars(_EXCLAIM[data]),
+                    unspaced,
                 ],
                 axis=1,
             )
@@ -111,23 +147,27 @@ def rule_votes(counts: str = "") -> dict[str, Column]:
     Most rules only complain.  Shares are compared by multiplying out, so that a
     text without words or letters needs no division; every rule abstains on it.
     ``counts`` names the column of ``count_texts``, if it isn't taken apart.
+    Scripts without spaces have no word lengths to judge, and signs are compared with
+    the words that their characters would make.
     """
     c = {name: F.col(counts + name) for name in COUNTS}
     n = c["n_words"]
     some = n >= MIN_WORDS
+    size = n + F.floor(c["n_unspaced"] / UNSPACED_WORD)
+    spaced = 2 * c["n_unspaced"] <= c["n_letters"]
     bad = {
-        "vote_word_length": some & ~c["word_chars"].between(2 * n, 15 * n),
-        "vote_symbols": 10 * c["n_symbols"] > n,
-        "vote_exclaims": 10 * c["n_exclaims"] > n,
+        "vote_word_length": some & spaced & ~c["word_chars"].between(2 * n, 15 * n),
+        "vote_symbols": 10 * c["n_symbols"] > size,
+        "vote_exclaims": 10 * c["n_exclaims"] > size,
         "vote_capitals": 5 * c["n_upper"] > 2 * c["n_letters"],
         "vote_digits": 4 * c["n_digits"] > c["word_chars"],
         "vote_repeats": 4 * c["n_repeat_words"] > n,
         "vote_lines": (c["n_lines"] >= 4) & (5 * c["n_dup_lines"] > 2 * c["n_lines"]),
     }
-    plain = some & (5 * c["n_upper"] < c["n_letters"]) & (50 * (c["n_symbols"] + c["n_exclaims"]) < n)
+    plain = some & (5 * c["n_upper"] < c["n_letters"]) & (50 * (c["n_symbols"] + c["n_exclaims"]) < size)
     varied = (10 * c["n_repeat_words"] < n) & (3 * c["n_distinct_words"] > n)
     good = {
-        "vote_prose": plain & varied & c["word_chars"].between(3 * n, 10 * n),
+        "vote_prose": plain & varied & (~spaced | c["word_chars"].between(3 * n, 10 * n)),
         "vote_layout": plain & varied & (c["n_lines"] >= 2) & (c["n_dup_lines"] == 0),
     }
     return {name: F.when(when, -1).otherwise(0) for name, when in bad.items()} | {
