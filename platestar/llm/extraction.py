@@ -44,16 +44,20 @@ FURNITURE_NAMES = frozenset(
     "toolbar widget".split()
 )
 MAIN_NAMES = frozenset("article body content entry main post story text".split())
+# Furniture that may well hold more text than the article.
+WORDY_NAMES = frozenset("comment comments consent cookie cookies disqus".split())
+# Shorter pieces of text are labels rather than parts of a paragraph.
+LEAST_PROSE = 25
 
 
 class Element:
     """A node of the page: where its text runs from and to in the list of fragments, and its points."""
 
-    __slots__ = ("tag", "parent", "first", "last", "furniture", "fixed", "points", "chars", "linked", "bonus")
+    __slots__ = ("tag", "parent", "first", "last", "furniture", "fixed", "points", "chars", "linked", "bonus", "wordy")
 
     def __init__(self, tag: str, parent: Element | None, first: int):
         self.tag, self.parent, self.first, self.last = tag, parent, first, -1
-        self.furniture = self.fixed = False
+        self.furniture = self.fixed = self.wordy = False
         self.points = self.bonus = 0.0
         self.chars = self.linked = 0
 
@@ -66,15 +70,20 @@ class Element:
         if not attributes or self.furniture:
             return
         names: set[str] = set()
+        main = False
         for name, *values in _ATTRIBUTE.findall(attributes):
             value = "".join(values)
             if name in ("class", "id"):
-                names.update(w.lower() for w in _NAMES.findall(value))
+                for part in value.split():
+                    own = {w.lower() for w in _NAMES.findall(part)}
+                    main = main or bool(own) and own <= MAIN_NAMES
+                    names |= own
             elif name == "role" and value.lower() in ROLES or name == "hidden":
                 self.fixed = self.furniture = True
             elif name == "style" and "display:none" in value.replace(" ", "").lower():
                 self.fixed = self.furniture = True
-        if names & FURNITURE_NAMES or "header" in names and not in_article:
+        self.wordy = bool(names & WORDY_NAMES)
+        if not main and (names & FURNITURE_NAMES or "header" in names and not in_article):
             self.furniture = True
         elif names & MAIN_NAMES:
             self.bonus = 2.0
@@ -179,6 +188,36 @@ def _score(elements: list[Element], fragments: list[tuple[str, Element]]) -> Non
             e.parent.linked += e.linked
 
 
+def _free_wrappers(elements: list[Element], fragments: list[tuple[str, Element]]) -> None:
+    """Take forms and furniture by name for plain containers where they hold most of the page's prose.
+
+    Pages whose article stands outside of furniture are left as they are.
+    """
+    hidden: set[int] = set()
+    for e in elements:
+        if e.furniture or id(e.parent) in hidden:
+            hidden.add(id(e))
+        elif e.tag in ("article", "main") and any(t.strip() for t, _ in fragments[e.first : e.last]):
+            return
+    prose: dict[int, int] = {}
+    total = 0
+    left_out: set[int] = set()
+    for e in elements:
+        if id(e.parent) in left_out or e.tag == "a" or e.wordy and e.furniture or e.fixed and e.tag != "form":
+            left_out.add(id(e))
+    for text, e in fragments:
+        n = len(text.strip())
+        if n >= LEAST_PROSE and id(e) not in left_out:
+            total += n
+            prose[id(e)] = prose.get(id(e), 0) + n
+    for e in reversed(elements):  # children stand after their parents
+        own = prose.get(id(e), 0)
+        if e.parent is not None and own:
+            prose[id(e.parent)] = prose.get(id(e.parent), 0) + own
+        if e.furniture and 2 * own > total:
+            e.furniture = e.fixed = False
+
+
 def _worth(e: Element) -> float:
     return (e.points + e.bonus * (e.points > 0)) * (1 - e.linked / max(e.chars, 1))
 
@@ -188,6 +227,18 @@ def main_text(html: str | None) -> str:
     if not html:
         return ""
     elements, fragments = parse(html)
+    _free_wrappers(elements, fragments)
+    text = _best_text(elements, fragments)
+    if not text:  # all of it stands in elements that only their names make furniture
+        elements, fragments = parse(html)
+        for e in elements:
+            e.furniture = e.fixed
+        text = _best_text(elements, fragments)
+    return text
+
+
+def _best_text(elements: list[Element], fragments: list[tuple[str, Element]]) -> str:
+    """The text of the best container and of the siblings that belong to it."""
     _score(elements, fragments)
     best = max((e for e in elements if not e.furniture), key=_worth, default=elements[0])
     around: Element | None = best
