@@ -22,8 +22,8 @@ BUCKETS = 1 << 14
 # A URL without a rule is blocked if that is at least twice as likely as not.
 BLOCK_FROM = 2 / 3
 
-# The labelled URLs are these words in several host names, each with ordinary paths,
-# so that only the host's own words tell the labels apart.
+# The labelled URLs are these words in several host names, each with ordinary paths, and in
+# several paths, each under ordinary hosts, so that only the words tell the labels apart.
 BLOCKED_WORDS = (
     "ads adserver adult affiliate bet bets betting bonus casino cheap clickbait crack escort free gambling jackpot keygen "
     "loan lottery malware payday phishing pills poker popunder porn replica slots spam torrent track tracker viagra warez win xxx"
@@ -38,6 +38,8 @@ ALLOWED_WORDS = (
 ).split()
 HOSTS = ("{}", "www.{}", "{}-hub", "the-{}", "m.{}-info")
 ENDINGS = (".com/", ".org/en/1.html", ".net/de/page", ".example.com/fr/2024")
+PLAIN_HOSTS = ("host.com", "www.site.org", "pages.example.com")
+PATHS = ("/{}", "/{}/1.html", "/en/{}-page", "/2024/the-{}/")
 
 
 class Rule(NamedTuple):
@@ -90,7 +92,9 @@ def labelled_urls(spark: SparkSession) -> DataFrame:
     words = spark.range(1).select(F.explode(F.lit(BLOCKED_WORDS)).alias("word"), F.lit(1.0).alias("label"))
     words = words.union(spark.range(1).select(F.explode(F.lit(ALLOWED_WORDS)), F.lit(0.0)))
     named = words.withColumn("host", F.explode(F.lit(list(HOSTS)))).withColumn("ending", F.explode(F.lit(list(ENDINGS))))
-    return named.select(F.concat(F.lit("https://"), F.replace("host", F.lit("{}"), "word"), "ending").alias("url"), "label")
+    by_host = named.select(F.concat(F.lit("https://"), F.replace("host", F.lit("{}"), "word"), "ending").alias("url"), "label")
+    placed = words.withColumn("host", F.explode(F.lit(list(PLAIN_HOSTS)))).withColumn("path", F.explode(F.lit(list(PATHS))))
+    return by_host.union(placed.select(F.concat(F.lit("https://"), "host", F.replace("path", F.lit("{}"), "word")), "label"))
 
 
 def train(labelled: DataFrame) -> PipelineModel:
