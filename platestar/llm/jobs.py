@@ -1,11 +1,11 @@
-"""Ready-made jobs over a folder with the tables ``documents`` and ``pages``."""
+"""Ready-made jobs over a folder with the tables ``documents``, ``pages`` and ``benchmark``."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platestar.llm import classifier, extraction, languages, mixing, near_copies, packing, rules, token_files, url_filter
+from platestar.llm import classifier, extraction, languages, mixing, near_copies, packing, resampling, rules, token_files, url_filter
 from platestar.session import staging_dir
 
 
@@ -67,3 +67,9 @@ def document_quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Host, path, rule and verdict for the URL of every page."""
     return url_filter.judge_urls(_read(spark, root, "pages").select("page_id", "url")).drop("url")
+
+
+def documents_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """The tenth of the documents whose words resemble the benchmark's most, drawn with noise, and every document's score."""
+    docs = _read(spark, root, "documents").select("doc_id", "text")
+    return resampling.draw_like_target(docs, _read(spark, root, "benchmark"))

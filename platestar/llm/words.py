@@ -1,14 +1,16 @@
 """Word splitting and hashing over whole Arrow string arrays.
 
 A word is a run of bytes other than space and the five ASCII control spaces
-(tab to carriage return).  Texts are handled as one byte buffer, a bounded
-stretch of bytes at a time, so the memory in use does not follow the length of
-a text and no Python object is made per word.
+(tab to carriage return); a plain word is a run of letters, digits and characters
+beyond ASCII.  Texts are handled as one byte buffer, a bounded stretch of bytes at a
+time, so the memory in use does not follow the length of a text and no Python object
+is made per word.
 """
 
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -19,13 +21,18 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 # Bytes of text whose words are hashed together.
 STRETCH = 1 << 20
-# Longer words are hashed on their own, so that none widens a stretch.
-LONG_WORD = 1 << 16
+# Longer words are hashed on their own: the sums below are weak for long repetitive ones.
+LONG_WORD = 128
 # Bytes of text that callers should handle at a time.
 CHUNK = 4 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+# Bytes outside plain words: ASCII without digits and letters.
+SIGNS = np.arange(256) < 0x80
+SIGNS[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B)]] = False
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[0x41:0x5B] += 0x20
 _BYTE = np.random.default_rng(7).integers(1, 1 << 63, 256).astype(np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -102,16 +109,19 @@ def count_between(flags: np.ndarray, limits: np.ndarray) -> np.ndarray:
     return np.diff(np.searchsorted(places, limits))
 
 
-def split(texts: Texts) -> Words:
-    """All words of the texts.  Equal words have equal hashes wherever they stand."""
-    data, limits = texts
-    if not len(data):
+def lowered(texts: Texts) -> Texts:
+    """The texts with A to Z in lower case."""
+    return Texts(_LOWER[texts.data], texts.limits)
+
+
+def runs(inside: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, start and end of every run of bytes that are ``inside``; runs end where their text does."""
+    if not len(inside):
         none = np.zeros(0, np.int64)
-        return Words(none, none, none, np.zeros(0, np.uint64))
-    inside = ~_SPACE[data]
+        return none, none, none
     first = inside.copy()
     first[1:] &= ~inside[:-1]
-    edges = limits[1:-1][limits[1:-1] < len(data)]
+    edges = limits[1:-1][limits[1:-1] < len(inside)]
     first[edges] |= inside[edges]
     start = np.flatnonzero(first)
     last = inside.copy()
@@ -119,8 +129,16 @@ def split(texts: Texts) -> Words:
     before = edges[edges > 0] - 1
     last[before] |= inside[before]
     end = np.flatnonzero(last) + 1
-    text = np.searchsorted(limits, start, "right") - 1
-    return Words(text, start, end, hash_stretches(data, start, end))
+    return np.searchsorted(limits, start, "right") - 1, start, end
+
+
+def split(texts: Texts, apart: np.ndarray = _SPACE) -> Words:
+    """All words of the texts, told apart by the bytes flagged in ``apart``.
+
+    Equal words have equal hashes wherever they stand.
+    """
+    text, start, end = runs(~apart[texts.data], texts.limits)
+    return Words(text, start, end, hash_stretches(texts.data, start, end))
 
 
 def hash_stretches(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -143,6 +161,37 @@ def hash_stretches(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.n
     return out
 
 
+def _crc_table() -> np.ndarray:
+    table = np.arange(256, dtype=np.uint32)
+    for _ in range(8):
+        table = np.where(table & 1, np.uint32(0xEDB88320) ^ (table >> np.uint32(1)), table >> np.uint32(1))
+    return table
+
+
+_CRC = _crc_table()
+
+
+def crc32_stretches(data: np.ndarray, start: np.ndarray, end: np.ndarray, before: np.ndarray | int = 0) -> np.ndarray:
+    """CRC-32 of each stretch of bytes, going on from the checksum ``before`` it."""
+    size = end - start
+    order = np.argsort(-size, kind="stable")
+    at, size = start[order], size[order]
+    crc = ~np.broadcast_to(np.asarray(before, np.uint32), size.shape)[order]
+    n_long = int(np.searchsorted(-size, -LONG_WORD))
+    for i in range(n_long):
+        crc[i] = ~np.uint32(zlib.crc32(data[at[i] : at[i] + size[i]], int(~crc[i])))
+    # Longest first, so that the stretches with a byte left always stand together.
+    left = np.searchsorted(-size, -np.arange(LONG_WORD)) if len(size) else []
+    for step, upto in enumerate(left):
+        if upto <= n_long:
+            break
+        part = crc[n_long:upto]
+        crc[n_long:upto] = _CRC[(part ^ data[at[n_long:upto] + step]) & np.uint32(0xFF)] ^ (part >> np.uint32(8))
+    out = np.empty_like(crc)
+    out[order] = ~crc
+    return out
+
+
 def windows(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every run of ``width`` words inside one text, and the index of its first word."""
     n = len(words.hash) - width + 1
