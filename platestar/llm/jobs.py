@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platestar.llm import classifier, extraction, languages, mixing, near_copies, packing, resampling, rules, token_files, url_filter
+from platestar.llm import classifier, extraction, languages, licenses, mixing, near_copies, packing, resampling, rules, token_files, url_filter
 from platestar.session import staging_dir
 
 
@@ -73,3 +73,8 @@ def documents_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
     """The tenth of the documents whose words resemble the benchmark's most, drawn with noise, and every document's score."""
     docs = _read(spark, root, "documents").select("doc_id", "text")
     return resampling.draw_like_target(docs, _read(spark, root, "benchmark"))
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """The licenses that every document names or contains."""
+    return licenses.scan_licenses(_read(spark, root, "documents").select("doc_id", "text"))
