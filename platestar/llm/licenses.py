@@ -183,6 +183,8 @@ def scan_licenses(
         F.max("share").alias("score"),
     )
     counted = named.select("_key", "text_id", F.arrow_udf(count_words, "bigint")("text").alias("n_words"))
+    # A table of its own: small ones are broadcast, and copies of one text don't meet in one task.
+    found = stage(found, "licenses")
     none = {"n_base": 0, "base_labels": "", "labels": "", "score": 0.0}
     joined = counted.join(found, "text_id", "left").na.fill(none)
     return joined.select(F.col("_key").alias(key), "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")
