@@ -57,7 +57,7 @@ def count_words(docs: DataFrame, least_letters: int = LEAST_LETTERS, least_count
             for at, upto in words.chunks(batch.column(0)):
                 texts = words.lowered(words.texts_of(batch.column(0).slice(at, upto - at)))
                 _, start, end = letter_runs(texts)
-                beyond = np.concatenate([[0], np.cumsum(texts.data == _BEYOND)])
+                beyond = np.concatenate([np.zeros(1, np.int32), np.cumsum(texts.data == _BEYOND, dtype=np.int32)])
                 long = end - start - (beyond[end] - beyond[start]) >= least_letters
                 start, end = start[long], end[long]
                 # The words side by side, as the buffer of one string column.
