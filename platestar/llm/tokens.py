@@ -20,8 +20,10 @@ import numpy as np
 
 VOCABULARY = "byte_bpe_50k.json"
 
-# Words remembered per Python worker: the first ones met, as frequent words come early.
-REMEMBERED = 1_000_000
+# Bytes for remembered words in each Python worker: the first ones met, as frequent words come early.
+REMEMBERED = 96 << 20
+# What a remembered word takes besides its letters and ids: two objects and their place in the table.
+ENTRY = 130
 # Longer pieces are rare and large, and are not remembered.
 LONGEST = 64
 
@@ -54,14 +56,19 @@ class Encoder(dict):
         from tokenizers import Tokenizer, pre_tokenizers
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        added = self._tokenizer.get_added_tokens_decoder()
+        self._added = {token.content: number for number, token in added.items()}
+        # Such tokens stand for themselves inside a text, and the text is cut around them.
+        self._cuts = re.compile(f"({'|'.join(map(re.escape, sorted(self._added, key=len, reverse=True)))})") if added else None
+        plain = not any(t.lstrip or t.rstrip or t.single_word or t.normalized for t in added.values())
         rule = self._tokenizer.pre_tokenizer
         byte_level = isinstance(rule, pre_tokenizers.ByteLevel) and rule.use_regex and not rule.add_prefix_space
-        self._whole = not byte_level or self._tokenizer.normalizer is not None
+        self._whole = not (byte_level and plain) or self._tokenizer.normalizer is not None
         self._model = self._tokenizer.model
         self._letters = _byte_letters()
         self._code = "H" if self._tokenizer.get_vocab_size() <= 1 << 16 else "I"
         self.dtype = np.dtype(self._code)
+        self._room = REMEMBERED
 
     def __missing__(self, piece: str) -> bytes:
         if not self._whole and piece[piece[0] == " " :].isalpha():
@@ -70,16 +77,20 @@ class Encoder(dict):
         else:
             ids = self._tokenizer.encode(piece, add_special_tokens=False).ids
             found = array(self._code, ids).tobytes()
-        if len(piece) <= LONGEST and len(self) < REMEMBERED:
+        if len(piece) <= LONGEST and self._room > 0:
             self[piece] = found
+            self._room -= ENTRY + len(piece) + len(found)
         return found
 
     def ids(self, text: str | None) -> np.ndarray:
-        """Ids of a whole text, without special tokens; none for a null text."""
+        """Ids of a whole text, with no special tokens but those that it holds; none for a null text."""
         if not text:
             return np.zeros(0, self.dtype)
         if self._whole:  # another splitting rule: no safe places to cut
             return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, self.dtype)
+        if self._cuts and self._cuts.search(text):
+            parts = [self.ids(p) if p not in self._added else np.array([self._added[p]], self.dtype) for p in self._cuts.split(text)]
+            return np.concatenate(parts)
         return np.frombuffer(b"".join(map(self.__getitem__, _PIECES.findall(text))), self.dtype)
 
 

@@ -24,7 +24,7 @@ STRETCH = 1 << 20
 # Longer words are hashed on their own: the sums below are weak for long repetitive ones.
 LONG_WORD = 128
 # Bytes of text that callers should handle at a time.
-CHUNK = 4 << 20
+CHUNK = 1 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True

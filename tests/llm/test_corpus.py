@@ -169,11 +169,10 @@ def library():
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokens.vocabulary_path())
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
-TRICKY = ["it's, isn't.it 'd", "a  b\n\n c \t d", "x\u00a0y\u2003 z\x1cq", "1.5, 2,.,", "ÄÖ. ß, 日本,. <|endoftext|>", "  lead", "trail  ", "a.\u0301b,"]
+TRICKY = ["it's, isn't.it 'd", "a  b\n\n c \t d", "x\u00a0y\u2003 z\x1cq", "1.5, 2,.,", "ÄÖ. ß, 日本,. <|endoftext|>", "  lead", "trail  ", "a.\u0301b,", "a  <|endoftext|>b<|endoftext|><|endoftext|> c <|endof"]
 
 
 def test_ids_equal_the_library(library):
@@ -184,7 +183,7 @@ def test_ids_equal_the_library(library):
 
 def test_ids_equal_the_library_wherever_signs_meet_words(library):
     encoder, draw = tokens.encoder(tokens.vocabulary_path()), random.Random(5)
-    parts = [*"aZéß漢 12²½Ⅷ_'’.,;-!$\n\t\u3000\u0301٣ſ", "'s", "'ll", " the", " don't", "  "]
+    parts = [*"aZéß漢 12²½Ⅷ_'’.,;-!$\n\t\u3000\u0301٣ſ", "'s", "'ll", " the", " don't", "  ", "<|endoftext|>"]
     for _ in range(3000):
         text = "".join(draw.choices(parts, k=draw.randint(1, 12)))
         assert encoder.ids(text).tolist() == library(text), repr(text)
