@@ -483,3 +483,9 @@ def filtered_overview(spark: SparkSession, root: str) -> DataFrame:
     return trends.filtered_overview(
         _star(spark, root), END, ["Valdora", "Dealer Online"], ["Electric", "Hybrid Petrol"], NON_GEOGRAPHIC
     )
+
+
+def filtered_focus_page(spark: SparkSession, root: str) -> DataFrame:
+    """The focus maker's page for one year, petrol cars and two models; its shares stay those of the whole market."""
+    chosen = {"year": [2025], "fuel": ["Petrol"], "maker": [FOCUS], "model": [DRILL_MODEL, "Bakawali"]}
+    return trends.filtered_focus_page(_star(spark, root).where(chosen), FOCUS, NON_GEOGRAPHIC)

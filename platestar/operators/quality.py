@@ -93,15 +93,6 @@ def orphan_report(tables: Mapping[str, DataFrame], dim_is_small: Mapping[str, bo
     return figures.select(F.explode(per_key).alias("o")).select("o.*")
 
 
-def require_no_orphans(report: DataFrame) -> DataFrame:
-    rows = report.collect()
-    bad = [r for r in rows if r["orphan_rows"] > 0]
-    if bad:
-        detail = ", ".join(f"{r['key_column']}: {r['orphan_rows']} rows" for r in bad)
-        raise GateError(f"fact rows with keys missing from their dimension ({detail})")
-    return report
-
-
 def orphan_fact_rows(fact: DataFrame, dim_model: DataFrame, small: bool = True) -> DataFrame:
     """Fact rows whose model key has no row in the model dimension."""
     keys = dim_model.select("model_key").distinct()

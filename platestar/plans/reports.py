@@ -6,6 +6,9 @@ needs both a part and its whole (a share), both sums come from the same pass,
 either as conditional sums or as a window over the few grouped rows.  Top-k
 results use ``orderBy(...).limit(k)``, which Spark runs as a per-partition
 top-k followed by a merge, not a full sort.
+
+The focus maker's datasets keep to it whichever makers are selected, and its shares
+are always taken of the whole market (``Star.market``).
 """
 
 from __future__ import annotations
@@ -24,14 +27,17 @@ DEFAULT_FUEL_GROUPS = {"Electric": ["Electric"], "Hybrid": ["Hybrid Petrol", "Hy
 OTHER_SERIES = "Other"
 
 
-def _focus_models(star: Star, focus: str) -> DataFrame:
-    models = star.dim("dim_model").where(F.col("maker") == focus)
+def focus_models(star: Star, focus: str) -> DataFrame:
+    """The focus maker's selected models, whichever makers are selected."""
+    models = star.market.dim("dim_model").where(F.col("maker") == focus)
+    if "model" in star.picked:
+        models = models.where(F.col("model").isin(list(star.picked["model"])))
     return F.broadcast(models) if "dim_model" in star.small else models
 
 
 def focus_flag(star: Star, fact: DataFrame, focus: str) -> DataFrame:
     """Fact rows with ``_focus`` true when the model key resolves to the focus maker."""
-    keys = _focus_models(star, focus).select("model_key", F.lit(True).alias("_focus"))
+    keys = focus_models(star, focus).select("model_key", F.lit(True).alias("_focus"))
     return fact.join(keys, "model_key", "left").withColumn("_focus", F.coalesce(F.col("_focus"), F.lit(False)))
 
 
@@ -96,7 +102,7 @@ def registrations_by_state(star: Star, exclude: Sequence[str] = ()) -> DataFrame
 
 def focus_share_trend(star: Star, focus: str) -> DataFrame:
     """The focus maker's share of the whole market in each month (orphan models in the total)."""
-    flagged = focus_flag(star, star.join_dims(star.fact, ["dim_date"]), focus)
+    flagged = focus_flag(star, star.market.join_dims(star.market.fact, ["dim_date"]), focus)
     grouped = flagged.groupBy("month_year_sort", "month_year").agg(
         F.sum("registration_count").cast("long").alias("total"),
         F.sum(F.when(F.col("_focus"), F.col("registration_count"))).cast("long").alias("focus_registrations"),
@@ -114,9 +120,9 @@ def focus_model_mix(star: Star, focus: str) -> DataFrame:
     null group, so the market total (orphans included) and the maker total are
     window sums over a few grouped rows.
     """
-    models = _focus_models(star, focus).select("model_key", "model")
+    models = focus_models(star, focus).select("model_key", "model")
     grouped = (
-        star.fact.join(models, "model_key", "left")
+        star.market.fact.join(models, "model_key", "left")
         .groupBy("model")
         .agg(F.sum("registration_count").cast("long").alias("registrations"))
     )
@@ -132,7 +138,7 @@ def focus_model_mix(star: Star, focus: str) -> DataFrame:
 
 def focus_share_by_state(star: Star, focus: str, exclude: Sequence[str] = ()) -> DataFrame:
     """The focus maker's share of each geographic state's registrations."""
-    states = star.join_dims(star.fact, ["dim_state"]).where(~F.col("state").isin(list(exclude)))
+    states = star.market.join_dims(star.market.fact, ["dim_state"]).where(~F.col("state").isin(list(exclude)))
     grouped = focus_flag(star, states, focus).groupBy("state").agg(
         F.sum("registration_count").cast("long").alias("total"),
         F.sum(F.when(F.col("_focus"), F.col("registration_count")).otherwise(0)).cast("long").alias(
@@ -144,7 +150,7 @@ def focus_share_by_state(star: Star, focus: str, exclude: Sequence[str] = ()) ->
 
 def focus_colour_preference(star: Star, focus: str) -> DataFrame:
     """How the focus maker's registrations split across colours."""
-    focus_rows = star.fact.join(_focus_models(star, focus).select("model_key"), "model_key")
+    focus_rows = star.market.fact.join(focus_models(star, focus).select("model_key"), "model_key")
     grouped = star.join_dims(focus_rows, ["dim_colour"]).groupBy("colour").agg(
         F.sum("registration_count").cast("long").alias("registrations")
     )
@@ -176,7 +182,7 @@ def model_top_states(star: Star, maker: str, model: str, n: int = 5, exclude: Se
 
 def focus_share_as_of(star: Star, focus: str, as_of: dt.date) -> DataFrame:
     """The focus maker's share up to ``as_of``: since the start of the data and year to date."""
-    days = star.join_dims(star.fact, ["dim_date"]).where(F.col("full_date") <= F.lit(as_of))
+    days = star.market.join_dims(star.market.fact, ["dim_date"]).where(F.col("full_date") <= F.lit(as_of))
     flagged = focus_flag(star, days, focus)
     in_year = F.col("full_date") >= F.trunc(F.lit(as_of), "year")
     count = F.col("registration_count")
@@ -195,7 +201,7 @@ def focus_share_as_of(star: Star, focus: str, as_of: dt.date) -> DataFrame:
 
 def focus_model_standing(star: Star, focus: str) -> DataFrame:
     """Per year, each focus model's rank and share of the focus maker's registrations."""
-    rows = star.join_dims(star.fact.join(_focus_models(star, focus).select("model_key", "model"), "model_key"), ["dim_date"])
+    rows = star.join_dims(star.market.fact.join(focus_models(star, focus).select("model_key", "model"), "model_key"), ["dim_date"])
     yearly = rows.groupBy("year", "model").agg(F.sum("registration_count").cast("long").alias("registrations"))
     in_year = Window.partitionBy("year")
     rank = F.rank().over(in_year.orderBy(F.desc("registrations")))
@@ -209,7 +215,8 @@ def headline_findings(star: Star, focus: str, groups: Mapping[str, Sequence[str]
     """The report's headline figures as (finding, value) rows.
 
     The calendar's first and last year and last day are read from the date
-    dimension (one small aggregate); every figure is then a plan over the fact.
+    dimension (one small aggregate); every figure is then a plan over the fact.  All
+    seven findings have a row; those without anything to measure are null or 0.
     """
     bounds = star.dim("dim_date").agg(F.min("year"), F.max("year"), F.max("full_date")).first()
     first, last, last_day = bounds[0], bounds[1], bounds[2]
@@ -241,7 +248,7 @@ def headline_findings(star: Star, focus: str, groups: Mapping[str, Sequence[str]
         standing.where((F.col("year") == first) & (F.col("rank_in_year") == 1))
         .orderBy("model")
         .limit(1)
-        .select("model", (F.col("share_of_maker") * 100).alias("share_first"))
+        .agg(F.max("model").alias("model"), (F.max("share_of_maker") * 100).alias("share_first"))
     )
     later = standing.where(F.col("year") == last).select("model", "rank_in_year")
     leader_rows = leader.join(later, "model", "left").select(
@@ -577,7 +584,7 @@ def model_lifecycle(star: Star, focus: str) -> DataFrame:
     The peak is the month with the most registrations, the earliest on a tie.
     Months are grouped per model first, so each window spans one model's months.
     """
-    rows = star.join_dims(star.fact.join(_focus_models(star, focus).select("model_key", "model"), "model_key"), ["dim_date"])
+    rows = star.join_dims(star.market.fact.join(focus_models(star, focus).select("model_key", "model"), "model_key"), ["dim_date"])
     monthly = rows.groupBy("model", "month_year_sort").agg(F.sum("registration_count").cast("long").alias("n"))
     per_model = Window.partitionBy("model")
     best = F.row_number().over(per_model.orderBy(F.desc("n"), F.asc("month_year_sort")))

@@ -46,17 +46,25 @@ def makers_against_focus(star: Star, focus: str) -> DataFrame:
     """Every maker's registrations and market share per year beside the focus maker's.
 
     The market includes fact rows whose model is unknown to the warehouse; they
-    have no maker and so no row of their own.
+    have no maker and so no row of their own.  Selected makers have the rows, but share and
+    focus figures stay those of the whole market.
     """
-    makers = star.dim_for_join("dim_model").select("model_key", "maker", F.lit(True).alias("_known"))
-    joined = star.join_dims(star.fact, ["dim_date"]).join(makers, "model_key", "left")
-    grouped = joined.groupBy("year", "maker", "_known").agg(F.sum("registration_count").cast("long").alias("registrations"))
+    market = star.market
+    makers = market.dim_for_join("dim_model").select("model_key", "maker", "model", F.lit(True).alias("_known"))
+    joined = market.join_dims(market.fact, ["dim_date"]).join(makers, "model_key", "left")
+    picked = F.lit(True)
+    for attribute, values in star.picked.items():
+        picked &= F.coalesce(F.col(attribute).isin(list(values)), F.lit(False))
+    chosen_model = F.col("model").isin(list(star.picked["model"])) if "model" in star.picked else F.lit(True)
+    count = F.col("registration_count")
+    grouped = joined.groupBy("year", "maker", "_known").agg(
+        F.sum(F.when(picked, count)).cast("long").alias("registrations"),
+        F.sum(count).alias("_all"),
+        F.sum(F.when((F.col("maker") == focus) & chosen_model, count)).cast("long").alias("_focus"),
+    )
     in_year = Window.partitionBy("year")
-    whole = grouped.withColumns({
-        "_market": F.sum("registrations").over(in_year),
-        "focus_registrations": F.sum(F.when(F.col("maker") == focus, F.col("registrations"))).over(in_year),
-    })
-    return whole.where("_known").select(
+    whole = grouped.withColumns({"_market": F.sum("_all").over(in_year), "focus_registrations": F.sum("_focus").over(in_year)})
+    return whole.where("_known AND registrations IS NOT NULL").select(
         "year", "maker", "registrations", ratio("registrations", "_market").alias("share"),
         "focus_registrations", ratio("focus_registrations", "_market").alias("focus_share"),
     )
@@ -103,8 +111,69 @@ def filtered_overview(
     return cards.unionByName(shown.drop("_rank"))
 
 
+def filtered_focus_page(star: Star, focus: str, exclude: Sequence[str] = ()) -> DataFrame:
+    """The focus maker's page for a star under a selection, as (section, item, registrations, share) rows.
+
+    ``share_trend`` and ``share_by_state`` take the share of the month's or state's market,
+    ``model_mix`` that of the whole market, and ``colour_preference`` that of the section.
+    Selected models narrow the registrations, never a market.  Items without any of
+    the focus maker's rows are left out.  One pass over the selected market.
+    """
+    market = star.market
+    rows = market.join_dims(market.fact, ["dim_date"])
+    for name, label in (("dim_state", "state"), ("dim_colour", "colour")):
+        key = f"{label}_key"
+        rows = rows.join(market.dim_for_join(name).select(key, label), key, "left")
+    rows = rows.join(reports.focus_models(star, focus).select("model_key", "model"), "model_key", "left")
+    place = F.when(~F.col("state").isin(list(exclude)), F.col("state"))
+    labels = {"share_trend": F.col("month_year"), "share_by_state": place, "model_mix": F.col("model"), "colour_preference": F.col("colour")}
+    items = F.array(*[F.struct(F.lit(name).alias("section"), label.alias("item")) for name, label in labels.items()])
+    own = F.when(F.col("model").isNotNull(), F.col("registration_count")).alias("_own")
+    sums = rows.select("registration_count", own, F.inline(items)).groupBy("section", "item").agg(
+        F.sum("registration_count").alias("_market"), F.sum("_own").cast("long").alias("registrations")
+    )
+    section = Window.partitionBy("section")
+    whole = (
+        F.when(F.col("section") == "model_mix", F.sum("_market").over(section))
+        .when(F.col("section") == "colour_preference", F.sum(F.when(F.col("item").isNotNull(), F.col("registrations"))).over(section))
+        .otherwise(F.col("_market"))
+    )
+    shares = sums.select("section", "item", "registrations", ratio("registrations", whole).alias("share"))
+    return shares.where("item IS NOT NULL AND registrations IS NOT NULL")
+
+
 # DuckDB statements of the datasets as the ready-made jobs parameterise them.
 
+FILTERED_FOCUS_PAGE_SQL = """
+WITH market AS (
+  SELECT f.*, d.month_year FROM fact_registration f
+  JOIN dim_date d ON f.date_key = d.date_key JOIN dim_fuel u ON f.fuel_key = u.fuel_key
+  WHERE d.year = 2025 AND u.fuel = 'Petrol'
+),
+chosen AS (
+  SELECT k.*, m.model FROM market k JOIN dim_model m ON k.model_key = m.model_key
+  WHERE m.maker = 'Merbok' AND m.model IN ('Seri Angsa', 'Bakawali')
+),
+months AS (SELECT month_year AS item, SUM(registration_count) AS n FROM market GROUP BY 1),
+states AS (
+  SELECT s.state AS item, SUM(registration_count) AS n FROM market k JOIN dim_state s ON k.state_key = s.state_key GROUP BY 1
+),
+own AS (
+  SELECT 'share_trend' AS section, c.month_year AS item, SUM(c.registration_count) AS r, ANY_VALUE(m.n) AS n
+  FROM chosen c JOIN months m ON c.month_year = m.item GROUP BY 2
+  UNION ALL
+  SELECT 'share_by_state', s.state, SUM(c.registration_count), ANY_VALUE(t.n)
+  FROM chosen c JOIN dim_state s ON c.state_key = s.state_key JOIN states t ON s.state = t.item
+  WHERE s.state <> 'Dealer Online' GROUP BY 2
+  UNION ALL
+  SELECT 'model_mix', model, SUM(registration_count), (SELECT SUM(registration_count) FROM market) FROM chosen GROUP BY 2
+  UNION ALL
+  SELECT 'colour_preference', o.colour, SUM(registration_count), SUM(SUM(registration_count)) OVER ()
+  FROM chosen c JOIN dim_colour o ON c.colour_key = o.colour_key GROUP BY 2
+)
+SELECT section, item, CAST(r AS BIGINT) AS registrations, CASE WHEN n <> 0 THEN r / n END AS share FROM own
+"""
+
 COLOUR_TREND_SQL = f"""
 WITH g AS (
   SELECT d.year, c.colour, CAST(SUM(f.registration_count) AS BIGINT) AS a,

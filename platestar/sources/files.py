@@ -1,10 +1,11 @@
 """Yearly source files: ``cars_<year>.parquet``, or ``cars_<year>.csv`` as a fallback.
 
-A folder of yearly files is the layout a registration authority publishes.  For
-each selected year the Parquet file is preferred; when it is missing or its
-schema cannot be read, the CSV file is read instead (header row, every column
-as text, no type inference); when neither works the year is skipped and
-reported.  Each file is conformed on its own, exactly like the layout tables,
+A folder of yearly files is the layout a registration authority publishes.  Each
+may be one file or a folder of part files.  For each selected year Parquet is
+preferred; when it is missing or any part of it is damaged, the CSV is read
+instead (header row, every column as text, no type inference); when neither works
+the year is skipped and reported.  A storage that fails is no damage: it stops the
+load, which would otherwise go on with older or fewer rows.  Each file is conformed on its own, exactly like the layout tables,
 so differently ordered CSV headers never swap columns, and the years are
 unioned by name.
 """
@@ -28,10 +29,11 @@ FILE_PATTERN = "cars_{year}.{ext}"
 
 @dataclass(frozen=True)
 class FileChoice:
-    """Which file format supplies each selected year, and the years skipped."""
+    """Which format supplies each selected year, the years skipped, and those with damaged Parquet."""
 
     chosen: dict[int, str]
     skipped: tuple[int, ...]
+    damaged: tuple[int, ...] = ()
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -67,32 +69,58 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _year_frame(spark: SparkSession, folder: str, year: int) -> tuple[str, DataFrame] | None:
+# Spark's words for a file that ends before its footer or never had one.
+NOT_PARQUET = "is not a Parquet file"
+
+
+def undamaged(spark: SparkSession, path: str) -> bool:
+    """Whether every Parquet file at ``path`` has its footer.
+
+    Executors read the footers alone.  A file that was cut off lacks it, wherever the
+    cut is.  Any other failure is raised.
+    """
+    try:
+        spark.read.option("mergeSchema", True).parquet(path)
+    except Exception as error:
+        if NOT_PARQUET in str(error):
+            return False
+        if "PARQUET_TYPE_ILLEGAL" not in str(error):  # such columns are dealt with by read_parquet
+            raise
+    return True
+
+
+def _year_frame(spark: SparkSession, folder: str, year: int) -> tuple[str | None, DataFrame | None, bool]:
+    """Format and rows of one year, and whether its Parquet is damaged."""
+    damaged = False
     for ext, reader in (("parquet", read_parquet), ("csv", read_csv)):
         path = f"{folder.rstrip('/')}/{FILE_PATTERN.format(year=year, ext=ext)}"
         if not path_exists(spark, path):
             continue
-        try:
-            df = reader(spark, path)
-            df.schema
-        except AnalysisException as error:  # a file without a readable schema falls back to the next format
-            log.warning("%s cannot be read, trying the next format: %s", path, error)
+        if ext == "parquet" and not undamaged(spark, path):
+            log.warning("%s is damaged, trying the next format", path)
+            damaged = True
             continue
-        return ext, df
-    return None
+        try:
+            return ext, reader(spark, path), damaged
+        except AnalysisException as error:  # such as a folder without files
+            log.warning("%s has no readable schema, trying the next format: %s", path, error)
+    return None, None, damaged
 
 
 def read_year_files(
     spark: SparkSession, folder: str, start: int, end: int, with_day: bool = False
 ) -> tuple[DataFrame, FileChoice]:
     """Conformed raw rows of the yearly files for [start, end], and which files were used."""
-    pieces, chosen, skipped = [], {}, []
+    pieces, chosen, skipped, damaged = [], {}, [], []
     for year in range(start, end + 1):
-        found = _year_frame(spark, folder, year)
-        if found is None:
+        ext, df, broken = _year_frame(spark, folder, year)
+        if broken:
+            damaged.append(year)
+        if df is None:
             skipped.append(year)
+            log.warning("%s: skipped, no readable file", year)
             continue
-        ext, df = found
+        log.info("%s: read from %s", year, ext)
         df = df.drop(*[c for c in df.columns if c.strip().lower() == YEAR_COLUMN]).withColumn(
             YEAR_COLUMN, F.lit(year).cast("int")
         )
@@ -100,11 +128,18 @@ def read_year_files(
         pieces.append(conform(df, f"cars_{year}.{ext}", with_day, text=text))
         chosen[year] = ext
     if not pieces:
-        raise NoSourceError(f"no yearly file found for any year in {start}-{end} under {folder}")
+        raise NoSourceError(f"no readable yearly file for any year in {start}-{end} under {folder}")
     result = pieces[0]
     for piece in pieces[1:]:
         result = result.unionByName(piece)
-    return result, FileChoice(chosen, tuple(skipped))
+    return result, FileChoice(chosen, tuple(skipped), tuple(damaged))
+
+
+def file_report(spark: SparkSession, found: FileChoice) -> DataFrame:
+    """One row per selected year: the format read (null if skipped) and whether its Parquet is damaged."""
+    years = sorted({*found.chosen, *found.skipped})
+    rows = [(year, found.chosen.get(year), year in found.damaged) for year in years]
+    return spark.createDataFrame(rows, "file_year INT, format STRING, damaged BOOLEAN")
 
 
 def _date_column(columns: list[str]) -> str | None:

@@ -44,12 +44,27 @@ TABLE_KEY = {
 }
 
 
+# Attributes that a share of the market never narrows its whole by.
+MODEL_ATTRIBUTES = ("maker", "model")
+
+
 @dataclass(frozen=True)
 class Star:
-    """The six warehouse tables, with the dimensions known to be small enough to broadcast."""
+    """The six warehouse tables, with the dimensions known to be small enough to broadcast.
+
+    ``picked`` holds the makers and models of a selection, and ``unpicked`` the star
+    without them: the market that shares are measured against.
+    """
 
     tables: Mapping[str, DataFrame]
     small: frozenset = field(default_factory=frozenset)
+    picked: Mapping[str, Sequence] = field(default_factory=dict)
+    unpicked: Star | None = None
+
+    @property
+    def market(self) -> Star:
+        """The star under the same selection but for makers and models."""
+        return self.unpicked or self
 
     @property
     def fact(self) -> DataFrame:
@@ -74,9 +89,21 @@ class Star:
         """The star under a selection: ``{attribute: wanted values}``, such as years, states or fuels.
 
         Only fact rows whose keys lead to wanted members stay, so every report
-        dataset can be taken under the selection.  Measures that look back a year
-        need the earlier days: give them the year themselves.
+        dataset can be taken under the selection.  Selected makers and models don't
+        narrow ``market``.  Measures that look back a year need the earlier days: give
+        them the year themselves.
         """
+        market = self.market._narrowed({a: v for a, v in filters.items() if a not in MODEL_ATTRIBUTES})
+        picked = dict(self.picked)
+        for attribute in MODEL_ATTRIBUTES:
+            if attribute in filters:
+                wanted = list(filters[attribute])
+                picked[attribute] = [v for v in picked.get(attribute, wanted) if v in wanted]
+        if not picked:
+            return market
+        return Star(market._narrowed(picked).tables, self.small, picked, market)
+
+    def _narrowed(self, filters: Mapping[str, Sequence]) -> Star:
         tables = dict(self.tables)
         for attribute, values in filters.items():
             name = ATTRIBUTE_TABLE[attribute]

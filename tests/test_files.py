@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
+
 from platestar.__main__ import main
 from platestar.plans import load
+from platestar.sources.files import file_report, read_year_files
 from platestar.sources.warehouse import read_star
 from tests import fixtures
 
@@ -54,6 +57,35 @@ def test_yearly_csv_files_load_like_the_tables(spark, tmp_path):
         assert sorted(map(tuple, from_files.tables[name].collect())) == sorted(map(tuple, from_tables.tables[name].collect()))
 
 
+def test_one_damaged_part_sends_the_year_to_its_csv(spark, tmp_path):
+    """The only part whose end is missing is not the one Spark takes the schema from."""
+    files = tmp_path / "files"
+    write_files(files)
+    (files / "cars_2025.parquet").unlink()
+    spark.range(30).selectExpr("'2025-01-01' AS date_reg", "'A' AS maker", "'B' AS model", "'C' AS state").repartition(3).write.parquet(
+        str(files / "cars_2025.parquet")
+    )
+    rows, found = read_year_files(spark, str(files), 2022, 2025)
+    assert found.chosen[2025] == "parquet" and rows.where("file_year = 2025").count() == 30
+    part = sorted((files / "cars_2025.parquet").glob("part-*"))[-1]
+    part.write_bytes(part.read_bytes()[:-10])
+    (part.parent / f".{part.name}.crc").unlink()
+    rows, found = read_year_files(spark, str(files), 2022, 2025)
+    assert rows.where("file_year = 2025").count() == 5
+    assert sorted(map(tuple, file_report(spark, found).collect())) == [(2022, None, False), (2023, "csv", False), (2024, "csv", False), (2025, "csv", True)]
+
+
+def test_a_failing_storage_stops_the_load(spark, tmp_path, monkeypatch):
+    write_files(tmp_path / "files")
+
+    def fail(spark, path):
+        raise OSError("no connection")
+
+    monkeypatch.setattr("platestar.sources.files.read_csv", fail)
+    with pytest.raises(OSError, match="no connection"):
+        read_year_files(spark, str(tmp_path / "files"), 2022, 2025)
+
+
 def test_command_line_load_writes_a_version(spark, tmp_path, capsys):
     files = tmp_path / "files"
     write_files(files)
@@ -70,8 +102,6 @@ def test_nanosecond_parquet_timestamps_are_read(spark, tmp_path):
     import pyarrow as pa
     import pyarrow.parquet as pq
 
-    from platestar.sources.files import read_year_files
-
     folder = tmp_path / "nanos"
     folder.mkdir()
     table = pa.table(

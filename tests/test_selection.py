@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from platestar.plans import reports, trends
+from platestar.plans import measures, reports, trends
 from platestar.sources.warehouse import Star
 
 
@@ -59,3 +59,46 @@ def test_colours(star):
     assert rows(trends.colour_trend(star, "Acme")) == [
         (2023, "Red", 10, 100.0, 10, 100.0), (2024, "Blue", 8, 38.1, 0, 0.0), (2024, "Red", 13, 61.9, 11, 100.0),
     ]
+
+
+@pytest.mark.parametrize("maker", ["Acme", "Bolt"])
+def test_shares_stay_those_of_the_whole_market(star, maker):
+    """Of all 31 registrations Acme has 21; with another maker selected its figures stay."""
+    picked = star.where({"maker": [maker]})
+    for chosen in (star, picked):
+        assert rows(reports.focus_share_trend(chosen, "Acme")) == [
+            (202301, "Jan 2023", 10, 10, 1.0), (202401, "Jan 2024", 7, 4, 4 / 7), (202402, "Feb 2024", 14, 7, 0.5),
+        ]
+        assert rows(reports.focus_model_mix(chosen, "Acme")) == [("Zip", 21, 1.0, 21 / 31)]
+        assert rows(reports.focus_share_by_state(chosen, "Acme")) == [("North", 21, 14, 14 / 21), ("South", 3, 0, 0.0)]
+        assert rows(reports.focus_colour_preference(chosen, "Acme")) == [("Red", 21, 1.0)]
+        day = dt.date(2024, 1, 31)
+        assert rows(reports.focus_share_as_of(chosen, "Acme", day)) == [(day, 14 / 17, 4 / 7)]
+        assert rows(reports.focus_model_standing(chosen, "Acme")) == [(2023, "Zip", 10, 1, 1.0), (2024, "Zip", 11, 1, 1.0)]
+        assert rows(measures.evaluate(chosen, ["focus", "focus_share"], ["year"], focus="Acme")) == [(2023, 10, 1.0), (2024, 11, 11 / 21)]
+    beside = trends.makers_against_focus(picked.where({"year": [2024]}), "Acme")
+    assert rows(beside) == [(2024, maker, {"Acme": 11, "Bolt": 8}[maker], {"Acme": 11, "Bolt": 8}[maker] / 21, 11, 11 / 21)]
+
+
+def test_other_datasets_follow_selected_makers_and_models(star):
+    bolt = star.where({"maker": ["Bolt"], "year": [2024]})
+    assert rows(reports.monthly_trend(bolt)) == [(202401, "Jan 2024", 3), (202402, "Feb 2024", 5)]
+    assert rows(measures.evaluate(bolt, ["total", "share_of_market"], ["year"])) == [(2024, 8, 8 / 21)]
+    assert rows(reports.model_monthly_trend(bolt, "Bolt", "Arc")) == [(202401, "Jan 2024", 3), (202402, "Feb 2024", 5)]
+    assert rows(reports.model_top_states(bolt, "Bolt", "Arc")) == [(1, "North", 5), (2, "South", 3)]
+    assert rows(reports.focus_share_trend(star.where({"model": ["Arc"], "year": [2024]}), "Acme")) == [
+        (202401, "Jan 2024", 7, None, None), (202402, "Feb 2024", 14, None, None),
+    ]
+
+
+def test_focus_page_under_a_selection(star):
+    chosen = star.where({"year": [2024], "maker": ["Bolt"], "model": ["Zip"]})
+    assert rows(trends.filtered_focus_page(chosen, "Acme", ["South"])) == [
+        ("colour_preference", "Red", 11, 1.0), ("model_mix", "Zip", 11, 11 / 21),
+        ("share_by_state", "North", 4, 4 / 11), ("share_trend", "Feb 2024", 7, 0.5), ("share_trend", "Jan 2024", 4, 4 / 7),
+    ]
+
+
+def test_findings_without_registrations(star):
+    found = reports.headline_findings(star.where({"state": ["East"]}), "Acme").collect()
+    assert len(found) == 7 and not any(r["value"] for r in found)
