@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platestar.functions.dates import calendar_columns
 from platestar.operators import cleaning, quality, sketches, star as star_ops
-from platestar.plans import catalog, dashboard, load, measures, refresh, reports, trends, views
+from platestar.plans import catalog, dashboard, load, measures, refresh, repair, reports, trends, views
 from platestar.session import output_dir
 from platestar.sources import jdbc, landing, raw
 from platestar.sources.warehouse import Star, current_location, read_star, write_fact_layout
@@ -489,3 +489,9 @@ def filtered_focus_page(spark: SparkSession, root: str) -> DataFrame:
     """The focus maker's page for one year, petrol cars and two models; its shares stay those of the whole market."""
     chosen = {"year": [2025], "fuel": ["Petrol"], "maker": [FOCUS], "model": [DRILL_MODEL, "Bakawali"]}
     return trends.filtered_focus_page(_star(spark, root).where(chosen), FOCUS, NON_GEOGRAPHIC)
+
+
+def repair_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """The fact without unresolved keys and repeated combinations, numbered anew and written beside its quarantine."""
+    repaired = repair.repair_fact(spark, _star(spark, root), output_dir(spark, "repaired", root))
+    return read_star(spark, repaired.version).fact

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platestar.operators.quality import FACT_REFERENCES
 from platestar.plans.views import FLAT_COLUMNS
-from platestar.sources.warehouse import ATTRIBUTE_TABLE, TABLES, table_path
+from platestar.sources.warehouse import ATTRIBUTE_TABLE, TABLES, fact_years, table_folders
 
 VIEW_NAMES = (
     "vw_registrations",
@@ -98,11 +98,21 @@ def register_tables(spark: SparkSession, location: str, db: str, db_location: st
     """Create ``db`` if absent and point its six tables at the warehouse folder ``location``."""
     where = f" LOCATION '{db_location}'" if db_location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}{where}")
+    folders = table_folders(spark, location)
     for name in TABLES:
         spark.sql(f"DROP TABLE IF EXISTS {db}.{name}")
-        spark.sql(f"CREATE TABLE {db}.{name} USING parquet LOCATION '{table_path(location, name)}'")
-        if any(col.isPartition for col in spark.catalog.listColumns(f"{db}.{name}")):
-            spark.sql(f"MSCK REPAIR TABLE {db}.{name}")
+        first = folders[name][0]
+        if len(folders[name]) == 1 and not first.rsplit("/", 1)[1].startswith("year="):
+            spark.sql(f"CREATE TABLE {db}.{name} USING parquet LOCATION '{first}'")
+            if any(col.isPartition for col in spark.catalog.listColumns(f"{db}.{name}")):
+                spark.sql(f"MSCK REPAIR TABLE {db}.{name}")
+            continue
+        # Years of the fact that lie in several versions.
+        columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in spark.read.parquet(first).schema)
+        spark.sql(f"CREATE TABLE {db}.{name} ({columns}, year INT) USING parquet PARTITIONED BY (year) LOCATION '{first.rsplit('/', 1)[0]}'")
+        for year, folder in fact_years(spark, location).items():
+            value = year.removeprefix("year=")
+            spark.sql(f"ALTER TABLE {db}.{name} ADD PARTITION (year={value if value.isdigit() else 'NULL'}) LOCATION '{folder}'")
 
 
 def register_report_views(

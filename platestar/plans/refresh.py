@@ -7,7 +7,9 @@ new dates.  Every fact row dated in the year is replaced by the new counts,
 whether or not the new file still has it; other years' rows are carried over
 unchanged, orphans included.  New fact rows are numbered after the largest key
 carried over, so running the merge again over its own output yields the same
-tables.  The merged star is written as a new committed version.
+tables.  The merged star is committed as a new version.  If the warehouse's own newest
+version is refreshed, only the year's fact rows and the dimensions are written, and the
+new version keeps the files of all other years.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ from platestar.operators.star import (
 )
 from platestar.session import BROADCAST_ROWS
 from platestar.sources.raw import extract_years, select_sources
-from platestar.sources.warehouse import Star, fact_year, write_star
+from platestar.sources.warehouse import Star, current_location, fact_year, fact_years, write_star
 
 
 class RefreshError(RuntimeError):
@@ -108,11 +110,21 @@ def refresh_year(spark: SparkSession, root: str, star: Star, year: int, warehous
     fresh = number_rows(keyed, list(FACT_KEYS), "_n").select(
         (F.col("_n") + F.lit(top)).alias("registration_key"), *FACT_KEYS, "registration_count"
     )
-    fact = kept.unionByName(fresh.select(*[F.col(c).cast(kept.schema[c].dataType) for c in FACT_COLUMNS]))
-    tables = {"dim_date": dim_date, **{name: dim.frame for name, dim in dims.items()}, "fact_registration": fact}
-    require_unique_keys(table_key_report(tables))
-    version = write_star(spark, warehouse, tables)
-    return Refreshed(version, tables)
+    fresh = fresh.select(*[F.col(c).cast(kept.schema[c].dataType) for c in FACT_COLUMNS])
+    tables = {"dim_date": dim_date, **{name: dim.frame for name, dim in dims.items()}}
+    own = star.location is not None and star.location == current_location(spark, warehouse)
+    years = fact_years(spark, star.location) if own else None
+    if years:
+        # The new keys follow on the largest one kept, so they are unique as the old ones are.
+        require_unique_keys(table_key_report(tables))
+        others = [folder for name, folder in years.items() if name != f"year={year}"]
+        written = {**tables, "fact_registration": fresh}
+        version = write_star(spark, warehouse, written, fact_in_key_order=True, kept={"fact_registration": others})
+    else:
+        written = {**tables, "fact_registration": kept.unionByName(fresh)}
+        require_unique_keys(table_key_report(written))
+        version = write_star(spark, warehouse, written)
+    return Refreshed(version, {**tables, "fact_registration": kept.unionByName(fresh)})
 
 
 def flattened_counts(star: Star) -> DataFrame:

@@ -6,11 +6,15 @@ tables into a fresh ``v-<time>-<id>`` folder, dimensions first, and only then
 creates that version's ``_COMMITTED`` marker.  Readers take the newest committed
 version, so a load stopped half way is never read, and old and new keys never
 mix.  Older versions stay on disk until their owner removes them.
+
+The marker lists the folders of every table.  A version may therefore keep tables, or
+single years of the fact, of an earlier one instead of writing them again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -20,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platestar.operators.star import BROADCAST_ROWS
-from platestar.session import list_names, path_exists, touch
+from platestar.session import list_names, path_exists, read_text, touch
 
 FACT_COLUMNS = (
     "registration_key", "date_key", "model_key", "state_key", "colour_key", "fuel_key", "registration_count",
@@ -52,6 +56,7 @@ MODEL_ATTRIBUTES = ("maker", "model")
 class Star:
     """The six warehouse tables, with the dimensions known to be small enough to broadcast.
 
+    ``location`` is the folder it was read from, unless rows were chosen since.
     ``picked`` holds the makers and models of a selection, and ``unpicked`` the star
     without them: the market that shares are measured against.
     """
@@ -60,6 +65,7 @@ class Star:
     small: frozenset = field(default_factory=frozenset)
     picked: Mapping[str, Sequence] = field(default_factory=dict)
     unpicked: Star | None = None
+    location: str | None = None
 
     @property
     def market(self) -> Star:
@@ -134,6 +140,35 @@ def current_location(spark: SparkSession, root: str) -> str:
     return f"{root.rstrip('/')}/{versions[-1]}" if versions else root.rstrip("/")
 
 
+def table_folders(spark: SparkSession, location: str) -> dict[str, list[str]]:
+    """The folders that hold each table of a plain root or of one version.
+
+    A version without a list in its marker holds all its tables itself.
+    """
+    marker = f"{location}/{COMMITTED}"
+    text = read_text(spark, marker) if path_exists(spark, marker) else ""
+    if not text.startswith("{"):
+        return {name: [table_path(location, name)] for name in TABLES}
+    root = location.rsplit("/", 1)[0]
+    # Folders inside the warehouse are listed relative to it, so that it can be moved.
+    return {
+        name: [f if f.startswith("/") or ":/" in f else f"{root}/{f}" for f in found]
+        for name, found in json.loads(text)["tables"].items()
+    }
+
+
+def fact_years(spark: SparkSession, location: str) -> dict[str, str] | None:
+    """The folder of every year of a version's fact, by its name ``year=...``; None for a fact without years."""
+    years = {}
+    for folder in table_folders(spark, location)["fact_registration"]:
+        name = folder.rsplit("/", 1)[1]
+        inside = [name] if name.startswith("year=") else [n for n in list_names(spark, folder) if n.startswith("year=")]
+        if not inside:
+            return None
+        years.update({n: folder if n == name else f"{folder}/{n}" for n in inside})
+    return years
+
+
 def small_dimensions(tables: Mapping[str, DataFrame]) -> frozenset:
     """Dimensions with at most ``BROADCAST_ROWS`` rows.
 
@@ -152,10 +187,11 @@ def small_dimensions(tables: Mapping[str, DataFrame]) -> frozenset:
 def read_star(spark: SparkSession, root: str) -> Star:
     """Read the six tables of a warehouse root (versioned or plain)."""
     location = current_location(spark, root)
-    tables = {name: spark.read.parquet(table_path(location, name)) for name in TABLES}
+    folders = table_folders(spark, location)
+    tables = {name: spark.read.parquet(*folders[name]) for name in TABLES}
     fact = tables["fact_registration"]
     tables["fact_registration"] = fact.select(*[c for c in FACT_COLUMNS if c in fact.columns])
-    return Star(tables, small_dimensions(tables))
+    return Star(tables, small_dimensions(tables), location=location)
 
 
 def new_version(root: str) -> str:
@@ -163,30 +199,55 @@ def new_version(root: str) -> str:
     return f"{root.rstrip('/')}/{VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def write_star(spark: SparkSession, root: str, tables: Mapping[str, DataFrame], fact_in_key_order: bool = False) -> str:
-    """Write all six tables as a new version, dimensions first, then commit it.
+def write_star(
+    spark: SparkSession,
+    root: str,
+    tables: Mapping[str, DataFrame],
+    fact_in_key_order: bool = False,
+    kept: Mapping[str, Sequence[str]] | None = None,
+    version: str | None = None,
+) -> str:
+    """Write a new version of the six tables, dimensions first, then commit it.
 
     The fact is laid out partitioned by year and ordered by date, model and state
     within each file, so a read of one year or a narrow key range skips the rest.
     ``fact_in_key_order`` says the fact's partitions already hold contiguous,
     sorted key ranges (as a freshly numbered fact does), so no new range
-    shuffle is needed.  Returns the version folder.
+    shuffle is needed.  ``kept`` names folders of earlier versions that belong to a table,
+    beside what ``tables`` has of it or instead of it.  Returns the version folder.
     """
-    version = new_version(root)
+    version = version or new_version(root)
+    kept = kept or {}
+    folders = {name: list(kept.get(name, [])) for name in {**dict.fromkeys(TABLES), **kept}}
     # The dimensions are small, independent jobs: submit them together, and start
     # the fact only once all of them are written.
     with ThreadPoolExecutor(max_workers=len(DIMENSION_TABLES)) as pool:
         writes = [
             pool.submit(tables[name].write.mode("overwrite").parquet, table_path(version, name))
             for name in DIMENSION_TABLES
+            if name in tables
         ]
         for done in writes:
             done.result()
-    write_fact_layout(tables["fact_registration"], table_path(version, "fact_registration"), fact_in_key_order)
-    touch(spark, f"{version}/{COMMITTED}", dt.datetime.now(dt.timezone.utc).isoformat())
+    if "fact_registration" in tables:
+        write_fact_layout(tables["fact_registration"], table_path(version, "fact_registration"), fact_in_key_order)
+    for name in tables:
+        written = table_path(version, name)
+        if name == "fact_registration" and kept.get(name):
+            folders[name] += [f"{written}/{n}" for n in list_names(spark, written) if n.startswith("year=")]
+        else:
+            folders[name].append(written)
+    commit(spark, version, folders)
     return version
 
 
+def commit(spark: SparkSession, version: str, folders: Mapping[str, Sequence[str]]) -> None:
+    """Make a version the newest one, with the folders of its tables."""
+    inside = version.rsplit("/", 1)[0] + "/"
+    listed = {name: [f.removeprefix(inside) for f in found] for name, found in folders.items()}
+    touch(spark, f"{version}/{COMMITTED}", json.dumps({"time": dt.datetime.now(dt.timezone.utc).isoformat(), "tables": listed}))
+
+
 def fact_year(col: str = "date_key"):
     return F.call_function("div", F.col(col), F.lit(10000)).cast("int")
 
