@@ -20,11 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platestar.functions.dates import calendar_columns
 from platestar.operators import cleaning, quality, sketches, star as star_ops
-from platestar.plans import catalog, dashboard, load, measures, refresh, repair, reports, trends, views
+from platestar.plans import acceptance, catalog, dashboard, feed, load, measures, refresh, repair, reports, trends, views
 from platestar.session import output_dir
 from platestar.sources import jdbc, landing, raw
 from platestar.sources.warehouse import Star, current_location, read_star, write_fact_layout
-from platestar.streaming.late import late_by_month
+from platestar.streaming import late
 
 START, END = 2019, 2026
 FOCUS = "Merbok"
@@ -33,6 +33,8 @@ DRILL_MAKER, DRILL_MODEL = "Merbok", "Seri Angsa"
 AS_OF = dt.date(2026, 7, 31)
 # Holds the report views over the warehouse that the loads write.
 LOADED_DATABASE = "loaded_registrations"
+# Holds those over the warehouse of the recurring load.
+REFRESHED_DATABASE = "refreshed_registrations"
 
 
 def _star(spark: SparkSession, root: str) -> Star:
@@ -374,7 +376,7 @@ def approx_top_models(spark: SparkSession, root: str) -> DataFrame:
 def late_registrations_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Per registration month: rows, rows published late (28 days' grace), last publication."""
     rows = raw.read_source(spark, root, "registrations")
-    return late_by_month(rows, START, END, grace_days=28)
+    return late.late_by_month(rows, START, END, grace_days=28)
 
 
 # Sinks, publishing and incremental loads ------------------------------------------------
@@ -495,3 +497,39 @@ def repair_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """The fact without unresolved keys and repeated combinations, numbered anew and written beside its quarantine."""
     repaired = repair.repair_fact(spark, _star(spark, root), output_dir(spark, "repaired", root))
     return read_star(spark, repaired.version).fact
+
+
+def scheduled_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The recurring load: land 2026 again, take all other years from their copies, rebuild and publish the warehouse."""
+    landed, warehouse = output_dir(spark, "scheduled-landing", root), output_dir(spark, "scheduled-warehouse", root)
+    version, _ = load.refresh_warehouse(spark, root, landed, warehouse, START, END, refresh=[END])
+    place = output_dir(spark, "scheduled-catalog", root)
+    catalog.register_report_views(spark, version, REFRESHED_DATABASE, FOCUS, db_location=place)
+    return spark.table(f"{REFRESHED_DATABASE}.vw_registrations")
+
+
+def store_clean_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Store the clean rows of the feed for later jobs, and return the rejected ones with their reasons."""
+    folder = output_dir(spark, "clean-feed", root)
+    feed.store_clean_feed(spark, raw.extract_years(spark, root, START, END, with_day=True), folder, START, END)
+    return feed.read_rejected(spark, folder)
+
+
+def feed_warehouse_differences(spark: SparkSession, root: str) -> DataFrame:
+    """Months and models that a reload from the feed would change in the warehouse."""
+    return feed.warehouse_differences(_counts(spark, root, "date_reg", "maker", "model"), _star(spark, root))
+
+
+def month_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """How complete each month was after every refresh of the feed."""
+    return late.month_completeness(raw.read_source(spark, root, "registrations"), START, END)
+
+
+def findings_by_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The headline shares as every refresh of the feed would have given them."""
+    return late.findings_by_refresh(raw.read_source(spark, root, "registrations"), FOCUS, START, END)
+
+
+def uat_kpi_check(spark: SparkSession, root: str) -> DataFrame:
+    """Log every yearly measure beside the same figure from the flat view, before the report is published."""
+    return acceptance.log_kpi_check(spark, _star(spark, root), FOCUS, output_dir(spark, "acceptance-log", root))

@@ -8,8 +8,8 @@ the scan and the date filter.  The dictionary is counted first; when it would
 exceed ``BROADCAST_ROWS`` entries the rows are normalised in place instead, so
 correctness never depends on the labels being few.
 
-Row counts before and after are taken in one aggregate over the date and year
-columns only.  The audit operators (quarantine, label map, spelling audit,
+The dictionary and the row counts before and after come from one pass over the raw
+rows (``survey``), the clean rows from a second one.  The audit operators (quarantine, label map, spelling audit,
 cross-year rows) aggregate first and work on the small grouped result, so a
 label or date that holds a large share of all rows is pre-aggregated on the
 executors before any shuffle.
@@ -116,19 +116,28 @@ def clean_registrations(raw: DataFrame, start: int, end: int, dictionary: DataFr
     return normalise_columns(dated, LABEL_COLUMNS, dictionary).select(*CLEAN_COLUMNS)
 
 
-def clean_counts(raw: DataFrame, start: int, end: int) -> CleanCounts:
-    """Rows before and after cleaning, per file year, in one pass over two columns."""
-    kept = _in_range(start, end)
-    day = [DAY_COLUMN] if DAY_COLUMN in raw.columns else []
-    rows = (
-        with_parsed_date(raw.select("date_reg", "file_year", *day))
-        .groupBy("file_year")
-        .agg(F.count(F.lit(1)).alias("before"), F.count_if(kept).alias("after"))
-        .collect()
-    )
-    before = {int(r["file_year"]): int(r["before"]) for r in rows}
-    after = {int(r["file_year"]): int(r["after"]) for r in rows}
-    return CleanCounts(sum(before.values()), sum(after.values()), before, after)
+def survey(raw: DataFrame, start: int, end: int) -> tuple[DataFrame | None, CleanCounts]:
+    """The label dictionary and the row counts before and after cleaning, in one pass.
+
+    Every row counts once per label and once for its file year and whether it is kept; the
+    executors add these up before the shuffle.  Without a dictionary (above
+    ``BROADCAST_ROWS`` labels) the first value is None.
+    """
+    ensure_checkpoint_dir(raw.sparkSession)
+    kept = F.concat_ws(" ", F.col("file_year"), F.coalesce(_in_range(start, end), F.lit(False)).cast("int"))
+    values = {**{c: F.col(c) for c in LABEL_COLUMNS}, "": kept}
+    pairs = F.array(*[F.struct(F.lit(name).alias("column_name"), value.alias("raw_value")) for name, value in values.items()])
+    found = with_parsed_date(raw).select(F.inline(pairs)).groupBy("column_name", "raw_value").agg(F.count(F.lit(1)).alias("rows"))
+    found = found.withColumn("clean_value", normalise_label("raw_value")).checkpoint(eager=True)
+    before: dict[int, int] = {}
+    after: dict[int, int] = {}
+    for row in found.where("column_name = ''").collect():  # two for each file year
+        year, is_kept = map(int, row["raw_value"].split(" "))
+        before[year] = before.get(year, 0) + row["rows"]
+        after[year] = after.get(year, 0) + row["rows"] * is_kept
+    counts = CleanCounts(sum(before.values()), sum(after.values()), before, after)
+    labels = found.where("column_name != '' AND raw_value IS NOT NULL").drop("rows")
+    return (labels if labels.count() <= BROADCAST_ROWS else None), counts
 
 
 def require_rows(counts: CleanCounts, start: int, end: int) -> CleanCounts:
@@ -208,9 +217,13 @@ def clean_row_counts(raw: DataFrame, start: int, end: int, columns: Sequence[str
     return counted
 
 
-def date_quarantine(raw: DataFrame) -> DataFrame:
-    """Raw rows whose date does not parse, kept aside with everything they carry."""
-    return with_parsed_date(raw).where(F.col(PARSED).isNull()).drop(PARSED, DAY_COLUMN)
+NOT_A_DATE = "not a date"
+OUTSIDE_YEARS = "outside years"
+
+
+def rejection(start: int, end: int):
+    """Why cleaning drops a row with its parsed day: a reason, or null for a row that stays."""
+    return F.when(F.col(PARSED).isNull(), NOT_A_DATE).when(~_in_range(start, end), OUTSIDE_YEARS)
 
 
 def unparsed_dates(raw: DataFrame) -> DataFrame:
@@ -221,7 +234,8 @@ def unparsed_dates(raw: DataFrame) -> DataFrame:
     """
     day = [DAY_COLUMN] if DAY_COLUMN in raw.columns else []
     return (
-        date_quarantine(raw.select("date_reg", "file_year", *day))
+        with_parsed_date(raw.select("date_reg", "file_year", *day))
+        .where(F.col(PARSED).isNull())
         .groupBy("file_year", F.col("date_reg").alias("raw_value"))
         .agg(F.count(F.lit(1)).alias("rows"))
     )

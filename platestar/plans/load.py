@@ -18,6 +18,8 @@ unique while they are numbered.
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,16 +27,19 @@ from pyspark.sql import functions as F
 
 from platestar.operators.cleaning import (
     CleanCounts,
-    clean_counts,
     clean_label_counts,
     clean_registrations,
     require_rows,
+    survey,
 )
 from platestar.operators.quality import check_fact, require_unique_keys, table_key_report
 from platestar.operators.star import FACT_KEYS, StarBuild, build_star
+from platestar.sources import landing
 from platestar.sources.raw import SourceChoice, extract_years, select_sources
 from platestar.sources.warehouse import TABLES, Star, read_star, write_star
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Staged:
@@ -62,8 +67,8 @@ def clean_input(spark: SparkSession, root: str, start: int, end: int) -> tuple[S
     """Source choice, checked row counts and the (lazy) clean rows of [start, end]."""
     choice = select_sources(spark, root, start, end)
     raw = extract_years(spark, root, start, end, choice, with_day=True)
-    counts = require_rows(clean_counts(raw, start, end), start, end)
-    return choice, counts, clean_registrations(raw, start, end)
+    dictionary, counts = survey(raw, start, end)
+    return choice, require_rows(counts, start, end), clean_registrations(raw, start, end, dictionary)
 
 
 def stage(
@@ -83,10 +88,18 @@ def stage(
         grouped, counts = clean_label_counts(raw, start, end)
         choice = SourceChoice(start, end, {y: f"cars_{y}.{ext}" for y, ext in found.chosen.items()},
                               counts.before_by_year, found.skipped)
-    else:
-        choice = select_sources(spark, root, start, end)
-        raw = extract_years(spark, root, start, end, choice, with_day=True)
-        grouped, counts = clean_label_counts(raw, start, end, choice.rows)
+        return _built(spark, choice, grouped, counts, aggregate)
+    choice = select_sources(spark, root, start, end)
+    return stage_rows(spark, choice, extract_years(spark, root, start, end, choice, with_day=True), aggregate)
+
+
+def stage_rows(spark: SparkSession, choice: SourceChoice, raw: DataFrame, aggregate: bool = True) -> Staged:
+    """As ``stage``, from conformed raw rows with their parsed day."""
+    grouped, counts = clean_label_counts(raw, choice.start, choice.end, choice.rows)
+    return _built(spark, choice, grouped, counts, aggregate)
+
+
+def _built(spark: SparkSession, choice: SourceChoice, grouped: DataFrame, counts: CleanCounts, aggregate: bool) -> Staged:
     build = build_star(grouped, aggregate=aggregate)
     reconciliation = check_fact(spark, counts.after, build.fact, FACT_KEYS)
     checked = dict(build.tables())
@@ -117,6 +130,23 @@ def load_warehouse(
     return version, staged
 
 
+def refresh_warehouse(
+    spark: SparkSession, root: str, landed: str, warehouse: str, start: int, end: int, refresh: Iterable[int] = ()
+) -> tuple[str, Staged]:
+    """The recurring load: land what is missing or due, then rebuild the warehouse from the copies.
+
+    Years in ``refresh`` are landed again; all others come from their copies under
+    ``landed``, even when their sources are gone.  Otherwise as ``load_warehouse``.
+    """
+    done = landing.land_yearly_sources(spark, root, landed, start, end, refresh, strict=True)
+    overdue = sorted(set(refresh) & set(done.skipped))
+    if overdue:
+        log.warning("years to refresh without a source, left out: %s", overdue)
+    choice, rows = landing.copied_rows(spark, landed, done, start, end)
+    staged = stage_rows(spark, choice, rows)
+    return write_star(spark, warehouse, staged.tables, fact_in_key_order=True), staged
+
+
 def written_fact(spark: SparkSession, version: str) -> DataFrame:
     """The fact as written, with its own seven columns."""
     star = read_star(spark, version)
@@ -157,6 +187,13 @@ def _load_sql(start: int, end: int) -> dict[str, str]:
 
 
 LOAD_WAREHOUSE_SQL = _load_sql(2019, 2026)["fact_registration"]
+SCHEDULED_REFRESH_SQL = f"""
+WITH {", ".join(f"{name} AS ({query})" for name, query in _load_sql(2019, 2026).items() if name in TABLES)}
+SELECT registration_key, full_date, year, quarter_name, month_name, month_year, month_year_sort,
+       maker, model, state, colour, fuel, registration_count
+FROM fact_registration JOIN dim_date USING (date_key) JOIN dim_model USING (model_key) JOIN dim_state USING (state_key)
+JOIN dim_colour USING (colour_key) JOIN dim_fuel USING (fuel_key)
+"""
 LOAD_WAREHOUSE_TRANSACTION_GRAIN_SQL = _load_sql(2019, 2026)["fact_transactions"]
 RELOAD_YEAR_RANGE_SQL = _load_sql(2023, 2026)["fact_registration"]
 DRY_RUN_FACT_PREVIEW_SQL = f"SELECT * FROM ({LOAD_WAREHOUSE_SQL}) WHERE registration_key <= 10"

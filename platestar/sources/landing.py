@@ -6,8 +6,8 @@ its ``_LANDED`` marker is written after the data, so a run stopped half way
 leaves nothing a later run would trust; that run simply lands the year again
 into a new folder.  Later runs take a landed year from its newest marked copy and
 don't look at the source, which may be gone, unless the year is listed in
-``refresh``.  A year without a source is skipped and reported; a source that exists
-but cannot be read, and a copy that cannot be written, stop the run.
+``refresh``.  A year without a readable source is skipped and reported; a copy that
+cannot be written stops the run.  ``copied_rows`` gives the landed years to a load.
 """
 
 from __future__ import annotations
@@ -23,7 +23,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platestar.session import list_names, path_exists, read_text, touch
-from platestar.sources.raw import YEAR_COLUMN, NoSourceError, choose_sources, read_source, year_counts
+from platestar.sources.raw import (
+    SOURCE_TABLES,
+    YEAR_COLUMN,
+    NoSourceError,
+    SourceChoice,
+    choose_sources,
+    conform,
+    read_source,
+    year_counts,
+)
 
 LANDED = "_LANDED"
 
@@ -46,6 +55,19 @@ def _latest_copy(spark: SparkSession, landing: str, year: int) -> str | None:
     return f"{folder}/{marked[-1]}" if marked else None
 
 
+def _readable_years(spark: SparkSession, root: str, strict: bool) -> dict[str, dict[int, int]]:
+    """Rows per year of every source table; one that cannot be read has no years unless ``strict``."""
+    counts = {}
+    for table in SOURCE_TABLES:
+        try:
+            counts.update(year_counts(spark, root, [table]))
+        except Exception as error:
+            if strict:
+                raise
+            log.warning("%s cannot be read, its years are not landed: %s", table, str(error).splitlines()[0])
+    return counts
+
+
 def land_yearly_sources(
     spark: SparkSession,
     root: str,
@@ -53,8 +75,13 @@ def land_yearly_sources(
     start: int,
     end: int,
     refresh: Iterable[int] = (),
+    strict: bool = False,
 ) -> Landing:
-    """Land every selected year that has a source, reusing earlier copies."""
+    """Land every selected year that has a source, reusing earlier copies.
+
+    ``strict`` stops at a source that exists but cannot be read, as a load that follows
+    would otherwise lose its years.
+    """
     refresh = set(refresh)
     landed, reused, skipped = [], [], []
     for year in range(start, end + 1):
@@ -65,7 +92,7 @@ def land_yearly_sources(
             reused.append(year)
     if len(reused) == end - start + 1:
         return Landing(landed, reused, skipped)
-    choice = choose_sources(year_counts(spark, root), start, end)
+    choice = choose_sources(_readable_years(spark, root, strict), start, end)
     if not choice.chosen and not reused:
         raise NoSourceError(f"no source found for any year in {start}-{end} under {root}")
     skipped = [year for year in choice.skipped if year not in reused]
@@ -93,6 +120,24 @@ def read_landed(spark: SparkSession, landing: str, year: int) -> DataFrame | Non
     return spark.read.parquet(copy) if copy else None
 
 
+def copied_rows(spark: SparkSession, landing: str, done: Landing, start: int, end: int) -> tuple[SourceChoice, DataFrame]:
+    """Conformed rows of the landed years from their copies, and where each year came from.
+
+    Copies of one layout are read together.  The sources are not looked at.
+    """
+    chosen = {year: table for year, table, _ in done.landed}
+    pieces = []
+    for table in SOURCE_TABLES:
+        copies = [_latest_copy(spark, landing, year) for year, source in chosen.items() if source == table]
+        if copies:
+            pieces.append(conform(spark.read.parquet(*copies), table, with_day=True))
+    rows = pieces[0]
+    for piece in pieces[1:]:
+        rows = rows.unionByName(piece)
+    counts = {year: n for year, _, n in done.landed}
+    return SourceChoice(start, end, chosen, counts, tuple(done.skipped)), rows
+
+
 # DuckDB statement of the landing report: every selected year with a source, its rows.
 def _landing_sql() -> str:
     from platestar.sources.raw import _choice_sql
