@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platestar.llm import rules, votes, words
+from platestar.llm.columns import unused
 
 BUCKETS = 1 << 11
 # Texts that the scorer is trained on at most, drawn by a hash of the text; copies count once.
@@ -166,4 +167,5 @@ def score_quality(docs: DataFrame, text: str = "text", scorer: Scorer | None = N
 
 def drop_poor(docs: DataFrame, text: str = "text", scorer: Scorer | None = None) -> DataFrame:
     """The rows of ``docs`` whose text scores at least one half, with unchanged columns."""
-    return docs.select("*", quality(docs, text, scorer).alias("_score")).where("_score >= 0.5").drop("_score")
+    own = unused(docs, "_score")
+    return docs.select("*", quality(docs, text, scorer).alias(own)).where(F.col(own) >= 0.5).drop(own)

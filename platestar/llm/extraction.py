@@ -2,8 +2,9 @@
 
 Paragraphs earn points for their length and commas and pass them on to the
 elements around them; link density discounts what an element has collected.  The
-best container is kept with those of its siblings that also hold text.  Menus,
-adverts, forms and other furniture are left out wherever they stand.
+best container is kept with those of its siblings that also hold text; inside an
+article, so are the siblings of the elements around it.  Menus, adverts, forms, lists of
+links and other furniture are left out wherever they stand.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platestar.llm.columns import others
+
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)(?:>|\Z)", re.S
 )
@@ -30,6 +33,8 @@ INLINE = frozenset(
 )
 # Start tags that end an open element of the second kind.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+# Elements that may hold nothing but links inside of an article.
+LISTS = frozenset("ul ol dl table div section".split())
 HOLDERS = frozenset("ul ol dl table div section article main body td th".split())
 
 FURNITURE = frozenset(
@@ -237,24 +242,38 @@ def main_text(html: str | None) -> str:
     return text
 
 
+def _article_around(e: Element) -> Element | None:
+    """The outermost article or main element around an element."""
+    found, around = None, e.parent
+    while around is not None:
+        found = around if around.tag in ("article", "main") else found
+        around = around.parent
+    return found
+
+
 def _best_text(elements: list[Element], fragments: list[tuple[str, Element]]) -> str:
     """The text of the best container and of the siblings that belong to it."""
     _score(elements, fragments)
     best = max((e for e in elements if not e.furniture), key=_worth, default=elements[0])
-    around: Element | None = best
-    while around is not None:  # an article is kept whole
-        if around.tag in ("article", "main"):
-            best = around
-        around = around.parent
-    kept = [best]
-    if best.parent is not None and best.tag not in ("article", "main"):
-        least = _worth(best) / 5
-        for e in elements:
-            if e.parent is best.parent and e is not best and not e.furniture and e.chars and 4 * e.linked < e.chars:
-                if _worth(e) >= least or e.tag in ("p", "h1", "h2", "h3", "blockquote", "pre"):
-                    kept.append(e)
-    elif best.tag == "article":  # a page may be made of several
+    for e in elements:  # lists of links inside the text, such as "more stories"
+        if e.tag in LISTS and 2 * e.linked > e.chars and e is not best:
+            e.furniture = True
+        e.furniture = e.furniture or (e.parent is not None and e.parent is not best and e.parent.furniture)
+    kept, level = [best], best
+    article = _article_around(best)
+    if best.tag == "article":  # a page may be made of several
         kept += [e for e in elements if e.tag == "article" and e.parent is best.parent and e is not best and not e.furniture]
+    elif best.tag != "main":
+        least = _worth(best) / 5
+        while level.parent is not None:
+            for e in elements:
+                if e.parent is level.parent and e is not level and not e.furniture and e.chars and 4 * e.linked < e.chars:
+                    # Inside an article everything counts that isn't mostly links.
+                    if article or _worth(e) >= least or e.tag in ("p", "h1", "h2", "h3", "blockquote", "pre"):
+                        kept.append(e)
+            level = level.parent
+            if article is None or level is article:
+                break
     kept.sort(key=lambda e: e.first)
     text = " ".join("".join(t for t, e in fragments[k.first : k.last] if not e.furniture) for k in kept)
     return " ".join(text.split())
@@ -270,6 +289,6 @@ def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
     A null or empty page gives an empty text.  Repeated rows give equal texts, an
     empty table an empty result, and existing columns ``text`` and ``n_chars`` are replaced.
     """
-    rest = [F.col(f"`{c}`") for c in pages.columns if c not in (html, "text", "n_chars")]
+    rest = [F.col(f"`{c}`") for c in others(pages, (html, "text", "n_chars"))]
     found = pages.select(*rest, F.arrow_udf(_main_texts, "string")(F.col(html)).alias("text"))
     return found.withColumn("n_chars", F.length("text").cast("long"))

@@ -2,8 +2,8 @@
 
 Pieces are cut after words chosen by their own hash, so an edit changes the pieces it
 touches and leaves the others alone.  A paragraph's hash covers its pieces, a
-section's its paragraphs and the root its sections: equal roots mean equal texts, and
-following the branches that differ leads to the edited paragraphs.
+section's its paragraphs and the root its sections.  The root also carries a checksum of
+the whole text, 128 bits together: equal roots mean equal texts, and following the branches that differ leads to the edited paragraphs.
 
 A fingerprint is text: the root, the sections, the paragraphs and the pieces, parted
 by dots.  A section and a paragraph are written as six characters of hash and four of
@@ -12,6 +12,7 @@ child count, a piece as four characters of hash.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -88,7 +89,8 @@ def _fingerprint_chunk(texts: words.Texts) -> Iterator[str]:
     for i in range(len(limits) - 1):
         root = _above(sections[cuts[0][i] : cuts[0][i + 1]], np.zeros(1, np.int64))
         parts = [level[cut[i] : cut[i + 1]].tobytes().decode("ascii") for level, cut in zip(written, cuts, strict=True)]
-        yield ".".join([f"{int(root[0]) if len(root) else 0:016x}", *parts])
+        whole = hashlib.blake2b(data[limits[i] : limits[i + 1]].tobytes(), digest_size=8).hexdigest()
+        yield ".".join([f"{int(root[0]) if len(root) else 0:016x}{whole}", *parts])
 
 
 def fingerprints(array: pa.Array) -> pa.Array:

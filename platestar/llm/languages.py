@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platestar.llm import words
+from platestar.llm.columns import others, unused
 
 UNKNOWN = "und"
 # Texts per language that are gathered for training at most, drawn by hash.
@@ -258,9 +259,8 @@ def predict_languages(docs: DataFrame, model: Model, text: str = "text") -> Data
 
     lettered = F.coalesce(F.regexp_like(F.col(text), F.lit(r"\p{L}")), F.lit(False))
     found = F.arrow_udf(judge, "lang string, score double")(F.coalesce(F.col(text), F.lit("")))
-    judged = docs.select("*", found.alias("_found"), lettered.alias("_lettered"))
-    return (
-        judged.withColumn("lang_pred", F.when(F.col("_lettered"), F.col("_found.lang")).otherwise(UNKNOWN))
-        .withColumn("score", F.when(F.col("_lettered"), F.col("_found.score")).otherwise(0.0))
-        .drop("_found", "_lettered")
-    )
+    own = unused(docs, "_found")
+    judged = docs.select("*", F.struct(found.alias("by_model"), lettered.alias("lettered")).alias(own))
+    lang = F.when(F.col(f"{own}.lettered"), F.col(f"{own}.by_model.lang")).otherwise(UNKNOWN)
+    score = F.when(F.col(f"{own}.lettered"), F.col(f"{own}.by_model.score")).otherwise(0.0)
+    return judged.select(*[F.col(f"`{c}`") for c in others(docs, ("lang_pred", "score"))], lang.alias("lang_pred"), score.alias("score"))

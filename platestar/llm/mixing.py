@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from platestar.llm.columns import others
 from platestar.llm.words import WORD_PATTERN
 from platestar.session import stage
 
@@ -70,10 +71,10 @@ def cycle_weights(sources: list[str | None], weights: Sequence[float] = (3, 1, 2
 def _mixed(
     docs: DataFrame, weigh: Callable[[list[str | None]], list[float]], share: float, max_epochs: float, seed: int, key: str
 ) -> DataFrame:
-    """``docs`` with a struct ``_mix`` that tells what the mix takes of each row."""
+    """Every row of ``docs`` as a struct ``_row``, with a struct ``_mix`` that tells what the mix takes of it."""
     spark = docs.sparkSession
-    drawn = F.xxhash64(F.lit(seed), F.coalesce(F.col(key).cast("string"), F.md5("text")))
-    sized = docs.select("*", word_count("text").alias("_size"), drawn.alias("_draw"))
+    drawn = F.xxhash64(F.lit(seed), F.coalesce(F.col(f"`{key}`").cast("string"), F.md5("text")))
+    sized = docs.select(F.struct("*").alias("_row"), "source", word_count("text").alias("_size"), drawn.alias("_draw"))
     slim = stage(sized.select("source", F.col("_size").alias("size"), "_draw"), "mixing")
     sizes = slim.groupBy("source").agg(F.sum("size").alias("size")).limit(MAX_SOURCES + 1).collect()
     if len(sizes) > MAX_SOURCES:
@@ -94,7 +95,7 @@ def _mixed(
         (F.col("_size") * copies).alias("taken"),
     )
     planned = sized.join(_plan_table(spark, plan), F.col("source").eqNullSafe(F.col("_source")))
-    return planned.select(*[F.col(f"`{c}`") for c in docs.columns], mix.alias("_mix"))
+    return planned.select("_row", mix.alias("_mix"))
 
 
 def mix_sources(
@@ -118,8 +119,7 @@ def mix_sources(
     A null source is one of its own.  Rows that repeat a key are taken alike.  An
     empty table gives an empty result.
     """
-    made = {"size", "source_size", "target", "copies", "taken"}
-    rest = [F.col(f"`{c}`") for c in docs.columns if c not in made]
+    rest = [F.col(f"_row.`{c}`") for c in others(docs, ("size", "source_size", "target", "copies", "taken"))]
     return _mixed(docs, weigh, share, max_epochs, seed, key).select(*rest, "_mix.*")
 
 
@@ -133,7 +133,7 @@ def mixed_corpus(
 ) -> DataFrame:
     """The mix itself: the rows of ``docs``, each as often as ``mix_sources`` takes it."""
     taken = _mixed(docs, weigh, share, max_epochs, seed, key).where("_mix.copies > 0")
-    return taken.withColumn("_mix", F.explode(F.sequence(F.lit(1), "_mix.copies"))).drop("_mix")
+    return taken.select("_row", F.explode(F.sequence(F.lit(1), "_mix.copies"))).select("_row.*")
 
 
 def _slice(number: Column) -> Column:

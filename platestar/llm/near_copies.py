@@ -305,9 +305,9 @@ def drop_copies(docs: DataFrame, key: str = "doc_id", similarity: float = SIMILA
     groups = group_copies(docs, key, similarity).where(F.col(key).eqNullSafe(F.col("group_id")))
     kept = groups.groupBy("component").agg(F.min(F.struct("text_id", "group_id")).alias("_kept"))
     kept = kept.select(F.col("_kept.text_id").alias("_id"), F.col("_kept.group_id").alias("_group"))
-    named = docs.withColumn("_name", F.xxhash64(F.coalesce("text", F.lit(""))))
-    joined = named.join(kept, F.col(f"`{key}`").eqNullSafe(F.col("_group")) & (F.col("_name") == F.col("_id")), "left_semi")
-    return joined.dropDuplicates([key, "_name"]).select(*[F.col(f"`{c}`") for c in docs.columns])
+    named = docs.select(F.struct("*").alias("_row"), F.col(f"`{key}`").alias("_key"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("_name"))
+    joined = named.join(kept, F.col("_key").eqNullSafe(F.col("_group")) & (F.col("_name") == F.col("_id")), "left_semi")
+    return joined.dropDuplicates(["_key", "_name"]).select("_row.*")
 
 
 def similar_pairs(texts: list[str], similarity: float = SIMILARITY) -> Iterator[tuple[int, int]]:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from platestar.llm import votes, words
+from platestar.llm.columns import others, unused
 from platestar.session import stage
 
 MIN_WORDS = 20
@@ -193,10 +194,10 @@ def score_rules(docs: DataFrame, text: str = "text") -> DataFrame:
     gives an empty result.  The counts are staged, as the votes of all rows are
     needed before the first verdict.
     """
-    made = {*COUNTS, "base_failed", "quality", "kept", text}
-    rest = [F.col(f"`{name}`") for name in docs.columns if name not in made]
-    counted = docs.select(*rest, count_texts(F.col(text)).alias("_counts"))
-    counted = stage(counted.select(*rest, "_counts.*"), "quality-rules")
+    rest = [F.col(f"`{name}`") for name in others(docs, (*COUNTS, "base_failed", "quality", "kept", text))]
+    own = unused(docs, "_counts")
+    counted = docs.select(*rest, count_texts(F.col(text)).alias(own))
+    counted = stage(counted.select(*rest, f"{own}.*"), "quality-rules")
     failed, quality, kept = _verdict(votes.fit_votes(counted, rule_votes()))
     return counted.withColumns({"base_failed": failed, "quality": quality, "kept": kept})
 
@@ -207,6 +208,7 @@ def drop_rejected(docs: DataFrame, text: str = "text") -> DataFrame:
     The votes of all texts are counted first; each text is then judged as it is read
     again, so that no text is shuffled or staged.
     """
-    counts = count_texts(F.col(text)).alias("_counts")
-    model = votes.fit_votes(docs.select(counts), rule_votes("_counts."))
-    return docs.select("*", counts).where(_verdict(model, "_counts.")[2]).drop("_counts")
+    own = unused(docs, "_counts")
+    counts = count_texts(F.col(text)).alias(own)
+    model = votes.fit_votes(docs.select(counts), rule_votes(f"{own}."))
+    return docs.select("*", counts).where(_verdict(model, f"{own}.")[2]).drop(own)

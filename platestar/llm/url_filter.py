@@ -12,11 +12,13 @@ from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, NGram
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platestar.llm.columns import others
+
 GRAM = 4
 BUCKETS = 1 << 14
 # A URL without a rule is blocked if that is at least twice as likely as not.
@@ -76,15 +78,13 @@ def longest_rule(host: Column, path: Column, rules: Sequence[Rule] = RULES) -> C
     return found
 
 
-def grams(host: Column, path: Column) -> Column:
-    """Character sequences of host and path, each told apart by where it stands."""
-
-    def of(mark: str, value: Column) -> Column:
-        chars = F.split(F.concat(F.lit("^"), value, F.lit("$")), "")
-        last = F.greatest(F.size(chars) - GRAM, F.lit(0))
-        return F.transform(F.sequence(F.lit(0), last), lambda i: F.concat(F.lit(mark), F.array_join(F.slice(chars, i + 1, GRAM), "")))
-
-    return F.concat(of("h:", host), of("p:", path))
+def with_grams(urls: DataFrame) -> DataFrame:
+    """``urls`` (``host``, ``path``) with their character sequences in ``_grams``, each told apart by where it stands."""
+    for part in ("host", "path"):
+        marked = F.regexp_replace(F.concat(F.lit("^"), part, F.lit("$$")), "(?s)(.)", f"{part[0]}$1\u0000")
+        urls = urls.withColumn("_letters", F.split(marked, "\u0000"))
+        urls = NGram(n=GRAM, inputCol="_letters", outputCol=f"_{part}").transform(urls)
+    return urls.withColumn("_grams", F.concat("_host", "_path")).drop("_letters", "_host", "_path")
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
@@ -100,7 +100,7 @@ def labelled_urls(spark: SparkSession) -> DataFrame:
 def train(labelled: DataFrame) -> PipelineModel:
     """Fit on ``url`` and ``label`` (1.0 block, 0.0 allow)."""
     host, path = host_and_path("url")
-    known = labelled.select(grams(host, path).alias("_grams"), "label")
+    known = with_grams(labelled.select(host.alias("host"), path.alias("path"), "label"))
     counts = HashingTF(inputCol="_grams", outputCol="_features", numFeatures=BUCKETS, binary=True)
     fitted = LogisticRegression(
         featuresCol="_features", probabilityCol="_probability", rawPredictionCol="_raw", predictionCol="_predicted", regParam=0.001, maxIter=50
@@ -117,13 +117,13 @@ def judge_urls(pages: DataFrame, url: str = "url", rules: Sequence[Rule] = RULES
     allow.  Existing columns of these names are replaced; repeated rows are judged
     alike, and an empty table gives an empty result.
     """
-    made = {"host", "path", "rule", "block_score", "verdict"}
     host, path = host_and_path(url)
-    rest = [c for c in pages.columns if c not in made or c == url]
-    split = pages.select(*[F.col(f"`{c}`") for c in rest], host.alias("host"), path.alias("path"))
+    replaced = {"host", "path", "rule", "block_score", "verdict"} - {url}
+    row = F.struct(*[F.col(f"`{c}`") for c in others(pages, replaced)])
+    split = pages.select(row.alias("_row"), host.alias("host"), path.alias("path"))
     ruled = split.withColumn("_rule", longest_rule(F.col("host"), F.col("path"), rules))
     model = train(labelled_urls(pages.sparkSession) if labelled is None else labelled)
-    scored = model.transform(ruled.withColumn("_grams", grams(F.col("host"), F.col("path"))))
+    scored = model.transform(with_grams(ruled))
     scored = scored.withColumn("block_score", F.when(F.col("host") == "", 0.0).otherwise(vector_to_array("_probability")[1]))
     verdict = F.coalesce(F.col("_rule.verdict"), F.when(F.col("block_score") >= BLOCK_FROM, "block").otherwise("allow"))
-    return scored.select(*rest, "host", "path", F.col("_rule.rule").alias("rule"), verdict.alias("verdict"), "block_score")
+    return scored.select("_row.*", "host", "path", F.col("_rule.rule").alias("rule"), verdict.alias("verdict"), "block_score")
