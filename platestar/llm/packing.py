@@ -199,6 +199,55 @@ def pack_documents(
     return wanted.mapInArrow(pack, ddl)
 
 
+EXAMPLES = "tokens LONG, segments LONG, loss_tokens LONG"
+
+
+def count_examples(turns: DataFrame, key: str = "conv_id", vocabulary: str | None = None, answers: str = "assistant") -> DataFrame:
+    """One instruction example per conversation: its ``tokens``, ``segments`` (turns) and ``loss_tokens``.
+
+    Each turn (``role``, ``text``) ends with one more token; only answers bear loss.  Turns are
+    counted where they lie and summed per conversation, so none is ever gathered.  Turns
+    without a key form one example.
+    """
+    path = tokens.vocabulary_path(vocabulary)
+
+    def count(array: pa.Array) -> pa.Array:
+        encoder = tokens.encoder(path)
+        return pa.array([len(encoder.ids(text.as_py())) + 1 for text in array], pa.int64())
+
+    counted = turns.select(F.col(f"`{key}`").alias(key), "role", F.arrow_udf(count, "bigint")("text").alias("_n"))
+    loss = F.sum(F.when(F.col("role") == answers, F.col("_n")).otherwise(0))
+    return counted.groupBy(key).agg(F.sum("_n").alias("tokens"), F.count("*").alias("segments"), loss.alias("loss_tokens"))
+
+
+def pack_whole_examples(examples: DataFrame, limits: Limits = Limits(), key: str = "conv_id") -> DataFrame:
+    """Place whole examples under all limits at once; adds ``sequence_id`` and ``offset`` (tokens before it there).
+
+    ``examples`` holds the key and the columns of ``count_examples``.  Every partition packs its
+    own rows, a bounded number at a time.  An example above a limit gets a sequence of its
+    own.  Repeated rows are packed as often as they occur, null counts are 0, and an empty
+    table gives no rows.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark import TaskContext
+
+        sequence = TaskContext.get().partitionId() << 40
+        for batch in batches:
+            demands = np.stack([c.fill_null(0).to_numpy(zero_copy_only=False) for c in batch.columns[1:4]], axis=1)
+            places = np.zeros((2, len(demands)), np.int64)
+            for chosen in pack_examples(demands, limits):
+                places[0, chosen] = sequence
+                places[1, chosen] = np.cumsum(demands[chosen, 0]) - demands[chosen, 0]
+                sequence += 1
+            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, places)], names=[*batch.schema.names, "sequence_id", "offset"])
+
+    counts = [F.col(name).cast("long").alias(name) for name in ("tokens", "segments", "loss_tokens")]
+    wanted = examples.select(F.col(f"`{key}`").alias(key), *counts)
+    kind = wanted.schema[key].dataType.simpleString()
+    return wanted.mapInArrow(pack, f"`{key}` {kind}, {EXAMPLES}, sequence_id LONG, offset LONG")
+
+
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     columns = list(zip(*rows, strict=True)) if rows else [[]] * len(schema)
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)

@@ -246,6 +246,30 @@ def test_instruction_examples_stay_whole_within_all_limits():
     assert len(bins) <= 1.15 * least + 1 + (demands > limits).any(axis=1).sum()
 
 
+def test_conversations_are_packed_whole_under_three_limits(spark, library):
+    """The limit on loss-bearing tokens binds: answers are most of each made-up conversation."""
+    rows = [(i, role, prose(5 + (i * 7 + n) % 40, i) if role != "user" else "why?") for i in range(300) for n, role in enumerate(["user", "assistant"] * (1 + i % 3))]
+    turns = spark.createDataFrame([*rows, (None, "user", None), (7, None, "")], "conv_id long, role string, text string")
+    limits = packing.Limits(900, 40, 300)
+    placed = packing.pack_whole_examples(packing.count_examples(turns).coalesce(1), limits).collect()
+    by_id = {r["conv_id"]: r for r in placed}
+    assert len(placed) == 301 and tuple(by_id[None])[1:4] == (1, 1, 0)
+    own = [(role, len(library(text)) + 1) for i, role, text in rows if i == 8]
+    assert tuple(by_id[8])[1:4] == (sum(n for _, n in own), len(own), sum(n for role, n in own if role == "assistant"))
+    sequences = {}
+    for r in placed:
+        sequences.setdefault(r["sequence_id"], []).append(r)
+    sums = []
+    for own in sequences.values():
+        sums.append([sum(r[name] for r in own) for name in ("tokens", "segments", "loss_tokens")])
+        assert len(own) == 1 or all(n <= limit for n, limit in zip(sums[-1], limits, strict=True))
+        ordered = sorted(own, key=lambda r: r["offset"])
+        assert [r["offset"] for r in ordered] == [sum(x["tokens"] for x in ordered[:i]) for i in range(len(ordered))]
+    least = np.sum(sums, axis=0) / limits
+    assert least.argmax() == 2 and len(sums) <= 1.25 * least[2] + 1
+    assert packing.pack_whole_examples(packing.count_examples(turns.limit(0))).count() == 0
+
+
 def test_pipeline_stages_follow_each_other(spark, data_dir):
     folder = f"{data_dir}/odd"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
