@@ -23,6 +23,8 @@ from platestar.llm import rans, tokens
 END_ID = 2
 # Ids after which a segment is closed; a longer document has a segment of its own.
 SEGMENT = 1 << 21
+# Bytes for remembered words; writing token files needs little other memory.
+REMEMBERED = 144 << 20
 
 
 def _schema(key: T.DataType) -> T.StructType:
@@ -62,7 +64,7 @@ def write_tokens(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder = tokens.encoder(known)
+        encoder = tokens.encoder(known, REMEMBERED)
         end = np.array([end_id], encoder.dtype)
         part, before = TaskContext.get().partitionId(), 0
         keys: list = []

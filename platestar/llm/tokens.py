@@ -52,7 +52,7 @@ def _byte_letters() -> str:
 class Encoder(dict):
     """Maps a piece of text to its ids as bytes, two or four per id."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = REMEMBERED):
         from tokenizers import Tokenizer, pre_tokenizers
 
         self._tokenizer = Tokenizer.from_file(path)
@@ -68,7 +68,7 @@ class Encoder(dict):
         self._letters = _byte_letters()
         self._code = "H" if self._tokenizer.get_vocab_size() <= 1 << 16 else "I"
         self.dtype = np.dtype(self._code)
-        self._room = REMEMBERED
+        self._room = remembered
 
     def __missing__(self, piece: str) -> bytes:
         if not self._whole and piece[piece[0] == " " :].isalpha():
@@ -95,6 +95,6 @@ class Encoder(dict):
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> Encoder:
-    """The encoder of this Python worker."""
-    return Encoder(path)
+def encoder(path: str, remembered: int = REMEMBERED) -> Encoder:
+    """The encoder of this Python worker; ``remembered`` bounds the bytes of the words it keeps."""
+    return Encoder(path, remembered)
