@@ -19,10 +19,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from platestar.functions.dates import calendar_columns
-from platestar.operators import cleaning, quality, sketches, star as star_ops
+from platestar.operators import cleaning, merges, quality, sketches, star as star_ops
 from platestar.plans import acceptance, catalog, dashboard, feed, load, measures, refresh, repair, reports, trends, views
 from platestar.session import output_dir
-from platestar.sources import jdbc, landing, raw
+from platestar.sources import indexed, jdbc, landing, raw
 from platestar.sources.warehouse import Star, current_location, read_star, write_fact_layout
 from platestar.streaming import late
 
@@ -533,3 +533,23 @@ def findings_by_refresh(spark: SparkSession, root: str) -> DataFrame:
 def uat_kpi_check(spark: SparkSession, root: str) -> DataFrame:
     """Log every yearly measure beside the same figure from the flat view, before the report is published."""
     return acceptance.log_kpi_check(spark, _star(spark, root), FOCUS, output_dir(spark, "acceptance-log", root))
+
+
+def index_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Store the fact for lookups by date, model or state, and fetch one model's rows from it."""
+    star = _star(spark, root)
+    path = f"{output_dir(spark, 'indexed-fact', root)}/{uuid.uuid4().hex}"
+    indexed.write_indexed_fact(star.fact, path)
+    return indexed.read_model(spark, path, star, DRILL_MAKER, "Layang X")
+
+
+def models_on_market(spark: SparkSession, root: str) -> DataFrame:
+    """Different models registered in each month and in the year up to it, from stored monthly sketches."""
+    path = f"{output_dir(spark, 'monthly-models', root)}/{uuid.uuid4().hex}"
+    sketches.monthly_model_sketches(_counts(spark, root, "date_reg", "maker", "model")).write.parquet(path)
+    return sketches.models_on_market(spark.read.parquet(path))
+
+
+def missed_label_merges(spark: SparkSession, root: str) -> DataFrame:
+    """Clean names that differ only in accents, punctuation or spacing, with the most frequent spelling."""
+    return merges.missed_merges(raw.extract_years(spark, root, START, END, with_day=True), START, END)
