@@ -1,21 +1,24 @@
 """Groups of near copies: ProbMinHash sketches, banding and exact verification.
 
-Two texts are near copies when their sets of five-word shingles have a Jaccard
-similarity of 0.8 or more; groups are the connected components of that relation.
+Two texts are near copies when their five-word shingles have a weighted Jaccard
+similarity of 0.8 or more; groups are the connected components of that relation.  A shingle
+weighs as much as it occurs, so the similarity is the sum of the smaller counts over the sum of
+the larger ones.  With ``repeats`` off all shingles weigh the same.
 
 1. Texts are named by a 64-bit hash, so exact copies share a name and count once.
 2. ProbMinHash sketches every text.  A shingle sends arrivals of a Poisson process
-   to random registers; each register keeps its first.  All shingles of a text weigh
-   the same, however often they occur, so two registers agree with a chance equal to
-   the similarity that pairs are verified on.  A shingle stops once its next arrival
-   is later than every register's first.
+   to random registers, at a rate equal to its weight; each register keeps its first.
+   Two registers agree with a chance equal to the texts' probability Jaccard similarity,
+   which is never below the similarity that pairs are verified on.  A shingle stops once
+   its next arrival is later than every register's first.
 3. Texts that agree on all registers of a band meet in a bucket.  In a small bucket
    all pairs are compared.  In a large one, members are compared with a few leaders;
    members already in one group need no comparison with each other, so a bucket full
    of near copies is settled after a round or two.  The others get more leaders each
    round until every pair has been decided.  Pairs whose lengths, registers or
    shingle parities rule out the wanted similarity are passed over at once.
-4. Pairs are verified on the full shingle sets before they count as links.
+4. Pairs are verified on all their shingles before they count as links.  Each occurrence of
+   a repeated shingle is an element of its own, so plain sets carry the weights.
 """
 
 from __future__ import annotations
@@ -91,6 +94,17 @@ def shingles(texts: words.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return (keys >> _TEXT_SHIFT).astype(np.int64), keys & np.uint64((1 << 44) - 1), counts
 
 
+def occurrences(text: np.ndarray, shingle: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Text and hash of every occurrence of each shingle; the first keeps the shingle's hash."""
+    if not len(count) or count.max() == 1:
+        return text, shingle
+    number = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    every = np.repeat(shingle, count)
+    later = number > 0
+    every[later] = words.mix(every[later] + (number[later].astype(np.uint64) << _TEXT_SHIFT)) >> _HASH_SHIFT
+    return np.repeat(text, count), every
+
+
 def sketch(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, n_texts: int) -> np.ndarray:
     """ProbMinHash registers of each text, from its weighted shingles."""
     registers = np.full((n_texts, REGISTERS), np.iinfo(np.uint64).max)
@@ -124,7 +138,7 @@ SKETCH_TYPE = "bands array<bigint>, size int, " + ", ".join(f"{name} bigint" for
 
 
 def odd_cells(text: np.ndarray, shingle: np.ndarray, n_texts: int) -> np.ndarray:
-    """For each text one bit per cell: whether an odd number of its distinct shingles falls there."""
+    """For each text one bit per cell: whether an odd number of its shingles falls there."""
     cells = np.zeros((n_texts, CELL_WORDS), np.uint64)
     cell = (shingle >> np.uint64(20)) % np.uint64(64 * CELL_WORDS)
     word = text * CELL_WORDS + (cell >> np.uint64(6)).astype(np.int64)
@@ -132,7 +146,7 @@ def odd_cells(text: np.ndarray, shingle: np.ndarray, n_texts: int) -> np.ndarray
     return cells.view(np.int64)
 
 
-def sketch_texts(array: pa.Array, rows: int = ROWS) -> pa.Array:
+def sketch_texts(array: pa.Array, rows: int = ROWS, repeats: bool = True) -> pa.Array:
     """For each text a bucket name per band of ``rows`` registers, its number of shingles, two bits of each register and its odd cells.
 
     A text without words has no buckets.
@@ -142,8 +156,10 @@ def sketch_texts(array: pa.Array, rows: int = ROWS) -> pa.Array:
     lengths, codes = [np.zeros(0, np.int64)], [np.zeros((0, CODE_WORDS + CELL_WORDS), np.int64)]
     n_bands = REGISTERS // rows
     for at, upto in words.chunks(array):
-        text, shingle, _ = shingles(words.texts_of(array.slice(at, upto - at)))
-        low = sketch(text, shingle, np.ones(len(text)), upto - at)
+        text, shingle, count = shingles(words.texts_of(array.slice(at, upto - at)))
+        low = sketch(text, shingle, count if repeats else np.ones(len(text)), upto - at)
+        if repeats:
+            text, shingle = occurrences(text, shingle, count)
         bands = low[:, : n_bands * rows].reshape(upto - at, n_bands, rows)
         keys = np.broadcast_to(np.arange(n_bands, dtype=np.uint64), bands.shape[:2]).copy()
         for row in range(rows):
@@ -162,11 +178,13 @@ def sketch_texts(array: pa.Array, rows: int = ROWS) -> pa.Array:
     return pa.StructArray.from_arrays([bands, *columns], names=["bands", *FACTS])
 
 
-def shingle_sets(array: pa.Array) -> pa.Array:
-    """The distinct shingles of each text as 32-bit hashes."""
+def shingle_sets(array: pa.Array, repeats: bool = True) -> pa.Array:
+    """The shingles of each text as 32-bit hashes, every occurrence with its own if ``repeats`` count."""
     values, sizes = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
     for at, upto in words.chunks(array):
-        text, shingle, _ = shingles(words.texts_of(array.slice(at, upto - at)))
+        text, shingle, count = shingles(words.texts_of(array.slice(at, upto - at)))
+        if repeats:
+            text, shingle = occurrences(text, shingle, count)
         values.append((shingle & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32))
         sizes.append(np.bincount(text, minlength=upto - at))
     offsets = np.concatenate([[0], np.cumsum(np.concatenate(sizes))]).astype(np.int32)
@@ -256,7 +274,7 @@ def _rounds(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
         pairs, leaders = pairs.limit(0), leaders * 8
 
 
-def group_copies(docs: DataFrame, key: str = "doc_id", similarity: float = SIMILARITY) -> DataFrame:
+def group_copies(docs: DataFrame, key: str = "doc_id", similarity: float = SIMILARITY, repeats: bool = True) -> DataFrame:
     """One row per document: its key, ``group_id``, ``text_id`` and ``component``.
 
     ``group_id`` is the smallest key in the document's group, its own if it has no
@@ -269,7 +287,10 @@ def group_copies(docs: DataFrame, key: str = "doc_id", similarity: float = SIMIL
     rows = band_rows(similarity)
 
     def sketched(array: pa.Array) -> pa.Array:
-        return sketch_texts(array, rows)
+        return sketch_texts(array, rows, repeats)
+
+    def elements(array: pa.Array) -> pa.Array:
+        return shingle_sets(array, repeats)
 
     text = F.coalesce("text", F.lit(""))
     named = docs.select(F.col(key).alias("_key"), F.xxhash64(text).alias("text_id"), text.alias("_text"))
@@ -282,7 +303,7 @@ def group_copies(docs: DataFrame, key: str = "doc_id", similarity: float = SIMIL
     wanted = texts.join(members.select(F.col("node").alias("text_id")).distinct(), "text_id", "left_semi")
     # Joined on the key as well, so that the copies of one text don't meet in one task.
     chosen = named.join(wanted.withColumnRenamed("text_id", "_id"), F.col("text_id").eqNullSafe(F.col("_id")) & F.col("_key").eqNullSafe(F.col("_first")))
-    sets = chosen.select(F.col("text_id").alias("node"), F.arrow_udf(shingle_sets, "array<int>")("_text").alias("set"))
+    sets = chosen.select(F.col("text_id").alias("node"), F.arrow_udf(elements, "array<int>")("_text").alias("set"))
     sets = stage(sets.dropDuplicates(["node"]), "shingles")
     facts = slim.select(F.col("text_id").alias("node"), *[F.col(f"_sketch.{name}").alias(name) for name in FACTS]).distinct()
     members = members.join(facts, "node").select("bucket", F.struct(*facts.columns).alias("one"))
@@ -310,9 +331,9 @@ def drop_copies(docs: DataFrame, key: str = "doc_id", similarity: float = SIMILA
     return joined.dropDuplicates(["_key", "_name"]).select("_row.*")
 
 
-def similar_pairs(texts: list[str], similarity: float = SIMILARITY) -> Iterator[tuple[int, int]]:
+def similar_pairs(texts: list[str], similarity: float = SIMILARITY, repeats: bool = True) -> Iterator[tuple[int, int]]:
     """All near copies among a few texts, by comparing every pair; for checks of small samples."""
-    sets = [set(s) for s in shingle_sets(pa.array(texts, pa.string())).to_pylist()]
+    sets = [set(s) for s in shingle_sets(pa.array(texts, pa.string()), repeats).to_pylist()]
     for i, x in enumerate(sets):
         for j, y in enumerate(sets[:i]):
             if (x or y) and len(x & y) >= similarity * len(x | y) or texts[i] == texts[j]:
