@@ -1,9 +1,9 @@
 """Groups of near copies: ProbMinHash sketches, banding and exact verification.
 
-Two texts are near copies when their five-word shingles have a weighted Jaccard
-similarity of 0.8 or more; groups are the connected components of that relation.  A shingle
-weighs as much as it occurs, so the similarity is the sum of the smaller counts over the sum of
-the larger ones.  With ``repeats`` off all shingles weigh the same.
+Two texts are near copies when their sets of five-word shingles have a Jaccard
+similarity of 0.8 or more; groups are the connected components of that relation.  With
+``repeats`` on, a shingle weighs as much as it occurs, and the similarity is the sum of the
+smaller counts over the sum of the larger ones.
 
 1. Texts are named by a 64-bit hash, so exact copies share a name and count once.
 2. ProbMinHash sketches every text.  A shingle sends arrivals of a Poisson process
@@ -146,7 +146,7 @@ def odd_cells(text: np.ndarray, shingle: np.ndarray, n_texts: int) -> np.ndarray
     return cells.view(np.int64)
 
 
-def sketch_texts(array: pa.Array, rows: int = ROWS, repeats: bool = True) -> pa.Array:
+def sketch_texts(array: pa.Array, rows: int = ROWS, repeats: bool = False) -> pa.Array:
     """For each text a bucket name per band of ``rows`` registers, its number of shingles, two bits of each register and its odd cells.
 
     A text without words has no buckets.
@@ -178,7 +178,7 @@ def sketch_texts(array: pa.Array, rows: int = ROWS, repeats: bool = True) -> pa.
     return pa.StructArray.from_arrays([bands, *columns], names=["bands", *FACTS])
 
 
-def shingle_sets(array: pa.Array, repeats: bool = True) -> pa.Array:
+def shingle_sets(array: pa.Array, repeats: bool = False) -> pa.Array:
     """The shingles of each text as 32-bit hashes, every occurrence with its own if ``repeats`` count."""
     values, sizes = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
     for at, upto in words.chunks(array):
@@ -274,7 +274,7 @@ def _rounds(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
         pairs, leaders = pairs.limit(0), leaders * 8
 
 
-def group_copies(docs: DataFrame, key: str = "doc_id", similarity: float = SIMILARITY, repeats: bool = True) -> DataFrame:
+def group_copies(docs: DataFrame, key: str = "doc_id", similarity: float = SIMILARITY, repeats: bool = False) -> DataFrame:
     """One row per document: its key, ``group_id``, ``text_id`` and ``component``.
 
     ``group_id`` is the smallest key in the document's group, its own if it has no
@@ -331,7 +331,7 @@ def drop_copies(docs: DataFrame, key: str = "doc_id", similarity: float = SIMILA
     return joined.dropDuplicates(["_key", "_name"]).select("_row.*")
 
 
-def similar_pairs(texts: list[str], similarity: float = SIMILARITY, repeats: bool = True) -> Iterator[tuple[int, int]]:
+def similar_pairs(texts: list[str], similarity: float = SIMILARITY, repeats: bool = False) -> Iterator[tuple[int, int]]:
     """All near copies among a few texts, by comparing every pair; for checks of small samples."""
     sets = [set(s) for s in shingle_sets(pa.array(texts, pa.string()), repeats).to_pylist()]
     for i, x in enumerate(sets):

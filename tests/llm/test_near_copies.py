@@ -35,7 +35,7 @@ def counted_similarity(one: str, two: str) -> float:
 def test_shingles_weigh_as_much_as_they_occur():
     texts = [t for i in range(5) for t in (*repeated_and_extended(i), *with_repeats(i))]
     want = {(i, j) for j in range(len(texts)) for i in range(j) if counted_similarity(texts[i], texts[j]) >= 0.8}
-    assert set(near_copies.similar_pairs(texts)) == want
+    assert set(near_copies.similar_pairs(texts, repeats=True)) == want
     assert len(want) == 5
 
 
