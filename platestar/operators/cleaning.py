@@ -20,8 +20,9 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platestar.functions.dates import parse_registration_date
@@ -80,7 +81,14 @@ def label_dictionary(raw: DataFrame, columns: tuple[str, ...] = LABEL_COLUMNS) -
     Returns None when there are more than ``BROADCAST_ROWS`` distinct labels.
     """
     ensure_checkpoint_dir(raw.sparkSession)
-    distinct = _label_pairs(raw, columns).where(F.col("raw_value").isNotNull()).distinct()
+    # Each column is read on its own: cheaper than turning every row into one row per label.
+    distinct = reduce(
+        DataFrame.unionAll,
+        [
+            raw.where(F.col(c).isNotNull()).select(F.lit(c).alias("column_name"), F.col(c).alias("raw_value")).distinct()
+            for c in columns
+        ],
+    )
     staged = distinct.select(
         "column_name", "raw_value", normalise_label("raw_value").alias("clean_value")
     ).checkpoint(eager=True)
@@ -102,6 +110,37 @@ def normalise_columns(df: DataFrame, columns: tuple[str, ...], dictionary: DataF
     )
 
 
+def count_by_labels(rows: DataFrame, keys: Sequence[str], staging: str | None = None) -> DataFrame:
+    """Rows counted per ``keys`` and clean maker, model, state, colour and fuel, from rows with raw labels.
+
+    Every clean label stands as a small number while rows are counted, so each row is
+    grouped once and the shuffle carries no text; the names return with the counts.
+    With ``staging`` the counts are written to a staging folder of that name, still as numbers.
+    Above ``BROADCAST_ROWS`` distinct labels the texts themselves are grouped.
+    """
+    count = F.count(F.lit(1)).alias("registration_count")
+    dictionary = label_dictionary(rows, COUNTED_LABELS)
+    if dictionary is None:
+        counted = normalise_columns(rows, COUNTED_LABELS, None).groupBy(*keys, *COUNTED_LABELS).agg(count)
+        return stage(counted, staging) if staging else counted
+    number = F.dense_rank().over(Window.partitionBy("column_name").orderBy("clean_value"))
+    # A missing label has no entry; it counts as Unknown, which a feed may also spell out.
+    number = F.when(F.col("clean_value") == UNKNOWN, 0).otherwise(number)
+    numbered = dictionary.withColumn("number", number).checkpoint(eager=True)
+    for c in COUNTED_LABELS:
+        entries = numbered.where(F.col("column_name") == c)
+        rows = rows.join(F.broadcast(entries.select(F.col("raw_value").alias(c), F.col("number").alias(f"_n_{c}"))), c, "left")
+    numbers = [F.coalesce(F.col(f"_n_{c}"), F.lit(0)).alias(f"_n_{c}") for c in COUNTED_LABELS]
+    counted = rows.groupBy(*keys, *numbers).agg(count)
+    if staging:
+        counted = stage(counted, staging)
+    for c in COUNTED_LABELS:
+        entries = numbered.where(F.col("column_name") == c)
+        names = entries.select(F.col("number").alias(f"_n_{c}"), F.col("clean_value").alias(c)).distinct()
+        counted = counted.join(F.broadcast(names), f"_n_{c}", "left")
+    return counted.select(*keys, *[F.coalesce(c, F.lit(UNKNOWN)).alias(c) for c in COUNTED_LABELS], "registration_count")
+
+
 def clean_registrations(raw: DataFrame, start: int, end: int, dictionary: DataFrame | None = None) -> DataFrame:
     """Clean rows: parsed DATE, year within [start, end], normalised labels.
 

@@ -2,20 +2,19 @@
 
 The feed is a folder that receives one Parquet file (or folder of files) per
 refresh, each holding the rows that refresh first published, in the typed
-layout.  Structured Streaming reads it file by file, cleans every row the same
-way as a batch load, and keeps running counts in its state store.  There is no
-watermark: a row published months late still updates its own day or month,
-so old groups stay open for the life of the stream (their number is bounded by
-days x labels, not by rows).
-
-Each micro-batch's updated groups go through ``foreachBatch`` into
-``<sink>/updates/epoch=<n>``, written in overwrite mode, so a batch replayed
-after a failure replaces its own output instead of adding to it.  The query's
-checkpoint keeps offsets and state durable, so a restart resumes where the
-last committed batch ended, losing and double-counting nothing.  The current
-value of a group is the one from the latest epoch that updated it; every
-``COMPACT_EVERY`` epochs the current values are folded into a snapshot, so a
-reader combines the newest snapshot with the few updates written since.
+layout.  Structured Streaming reads it file by file and hands each micro-batch to
+``foreachBatch``, which cleans the rows the same way as a batch load, counts them
+per group and writes those counts under ``<sink>/added/epoch=<n>``.  The value of
+a group is the sum of what all epochs added to it, so a row published months late
+still raises its own day or month, and the stream keeps no running state: a
+batch costs as much as its own rows, however long the stream has lived.
+
+Epochs are written in overwrite mode, so a batch replayed after a failure
+replaces its own output instead of adding to it.  The query's checkpoint keeps
+the offsets durable, so a restart resumes where the last committed batch ended,
+losing and double-counting nothing.  Every ``COMPACT_EVERY`` epochs the sums are
+folded into a snapshot, so a reader combines the newest snapshot with the few
+epochs written since.
 """
 
 from __future__ import annotations
@@ -30,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from platestar.functions.arithmetic import percent
 from platestar.functions.dates import month_key
 from platestar.functions.labels import normalise_label
+from platestar.operators.cleaning import count_by_labels
 from platestar.session import list_names, path_exists, touch
 
 # Schema of a refresh file: the typed registration layout.
@@ -50,9 +50,6 @@ FEED_SCHEMA = T.StructType(
 DAY_KEYS = ("date_reg", "maker", "model", "state", "colour", "fuel")
 MONTH_KEYS = ("month_year_sort", "maker")
 
-# Large running state is kept in RocksDB rather than on the JVM heap.
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def read_feed(spark: SparkSession, feed: str, files_per_batch: int = 1) -> DataFrame:
     """The refresh folder (searched recursively) as a stream, oldest file first."""
@@ -71,107 +68,88 @@ def clean_stream(rows: DataFrame, start: int, end: int) -> DataFrame:
     return rows.select(day.alias("date_reg"), *labels).where(F.year("date_reg").isin(list(range(start, end + 1))))
 
 
-# Every this many epochs the current values are folded into a snapshot, so that
-# readers need the newest snapshot and only the updates written after it.
+# Every this many epochs the sums are folded into a snapshot, so that readers need
+# the newest snapshot and only the epochs written after it.
 COMPACT_EVERY = 50
 
 
 def _snapshot_epochs(spark: SparkSession, sink: str) -> list[int]:
-    names = list_names(spark, f"{sink}/snapshots")
+    names = list_names(spark, f"{sink}/totals")
     epochs = [int(n.split("=", 1)[1]) for n in names if n.startswith("epoch=")]
-    return sorted(e for e in epochs if path_exists(spark, f"{sink}/snapshots/epoch={e}/_COMPLETE"))
+    return sorted(e for e in epochs if path_exists(spark, f"{sink}/totals/epoch={e}/_COMPLETE"))
 
 
-def current_values(spark: SparkSession, sink: str, keys: tuple[str, ...], value: str) -> DataFrame:
-    """The latest value of every group: the newest snapshot overlaid with later updates.
+def current_values(spark: SparkSession, sink: str, keys: tuple[str, ...], value: str, before: int | None = None) -> DataFrame:
+    """The value of every group: the newest snapshot plus what later epochs added.
 
-    Only update folders after the snapshot are read (partition pruning on the
-    epoch), so the cost does not grow with the life of the stream.
+    Only epochs after the snapshot are read (partition pruning on the epoch), so
+    the cost does not grow with the life of the stream.  With ``before`` only
+    snapshots of earlier epochs are used.
     """
-    snapshots = _snapshot_epochs(spark, sink)
-    updates = spark.read.parquet(f"{sink}/updates")
+    snapshots = [e for e in _snapshot_epochs(spark, sink) if before is None or e < before]
+    added = spark.read.parquet(f"{sink}/added")
     if snapshots:
-        last = snapshots[-1]
-        base = spark.read.parquet(f"{sink}/snapshots/epoch={last}").select(*keys, value, F.lit(last).alias("epoch"))
-        updates = updates.where(F.col("epoch") > last).select(*keys, value, "epoch").unionByName(base)
-    return updates.groupBy(*keys).agg(F.max_by(value, "epoch").alias(value))
+        base = spark.read.parquet(f"{sink}/totals/epoch={snapshots[-1]}").select(*keys, value)
+        added = added.where(F.col("epoch") > snapshots[-1]).select(*keys, value).unionByName(base)
+    return added.groupBy(*keys).agg(F.sum(value).cast("long").alias(value))
 
 
 def compact(spark: SparkSession, sink: str, keys: tuple[str, ...], value: str, epoch: int) -> None:
     """Write the current values as the snapshot of ``epoch`` (complete once its marker exists)."""
-    target = f"{sink}/snapshots/epoch={epoch}"
-    current_values(spark, sink, keys, value).write.mode("overwrite").parquet(target)
+    target = f"{sink}/totals/epoch={epoch}"
+    current_values(spark, sink, keys, value, before=epoch).write.mode("overwrite").parquet(target)
     touch(spark, f"{target}/_COMPLETE")
 
 
-def _writer(sink: str, keys: tuple[str, ...], value: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/updates/epoch={epoch}")
-        if epoch > 0 and epoch % COMPACT_EVERY == 0:
-            compact(batch.sparkSession, sink, keys, value, epoch)
-
-    return write
+def _add(counts: DataFrame, sink: str, keys: tuple[str, ...], epoch: int) -> None:
+    """Store what one epoch adds to the counts."""
+    counts.write.mode("overwrite").parquet(f"{sink}/added/epoch={epoch}")
+    if epoch > 0 and epoch % COMPACT_EVERY == 0:
+        compact(counts.sparkSession, sink, keys, "registrations", epoch)
 
 
-def _month_writer(sink: str) -> Callable[[DataFrame, int], None]:
-    """Write a batch's updated (month, maker) counts, then re-emit every month it touched.
+def _revise_months(spark: SparkSession, sink: str, epoch: int) -> None:
+    """Re-emit every month that an epoch touched.
 
     A late row changes its month's total and so every maker's share of that
     month; the revision holds the whole month, recomputed from the current
     counts, under ``<sink>/revisions/epoch=<n>``.
     """
-
-    def write(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        _writer(sink, MONTH_KEYS, "registrations")(batch, epoch)
-        touched = spark.read.parquet(f"{sink}/updates/epoch={epoch}").select("month_year_sort").distinct()
-        current = current_values(spark, sink, MONTH_KEYS, "registrations")
-        revised = with_month_share(current.join(touched, "month_year_sort", "left_semi"))
-        revised.write.mode("overwrite").parquet(f"{sink}/revisions/epoch={epoch}")
-
-    return write
+    touched = spark.read.parquet(f"{sink}/added/epoch={epoch}").select("month_year_sort").distinct()
+    current = current_values(spark, sink, MONTH_KEYS, "registrations")
+    revised = with_month_share(current.join(touched, "month_year_sort", "left_semi"))
+    revised.write.mode("overwrite").parquet(f"{sink}/revisions/epoch={epoch}")
 
 
 def run_counts(
-    grouped: DataFrame,
-    checkpoint: str,
-    sink: str,
-    name: str,
-    keys: tuple[str, ...],
-    until_done: bool = True,
-    batch_writer: Callable[[str], Callable[[DataFrame, int], None]] | None = None,
+    rows: DataFrame, checkpoint: str, name: str, write: Callable[[DataFrame, int], None], until_done: bool = True
 ) -> StreamingQuery:
-    """Start the running count of ``grouped`` (a streaming aggregation), writing updates to ``sink``.
+    """Start a stream over the refreshes in ``rows`` that hands every micro-batch and its epoch to ``write``.
 
-    ``keys`` are the grouping columns; the count column is ``registrations``.
     With ``until_done`` the query processes every file present and stops
     (``availableNow``); otherwise it keeps polling the feed.
     """
-    spark = grouped.sparkSession
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != STATE_STORE:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
-    write = batch_writer(sink) if batch_writer else _writer(sink, keys, "registrations")
-    writer = (
-        grouped.writeStream.queryName(name)
-        .outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write)
-    )
+    writer = rows.writeStream.queryName(name).option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if until_done else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def _kept(rows: DataFrame, start: int, end: int) -> DataFrame:
+    """Rows of a typed feed dated in [start, end], with their day and raw labels."""
+    return rows.withColumn("date_reg", F.to_date("date_reg")).where(F.year("date_reg").isin(list(range(start, end + 1))))
+
+
 def day_counts(rows: DataFrame, start: int, end: int) -> DataFrame:
-    """Streaming count of clean registrations per day and label combination."""
-    return clean_stream(rows, start, end).groupBy(*DAY_KEYS).agg(F.count(F.lit(1)).alias("registrations"))
+    """Clean registrations of a batch of refreshes per day and label combination."""
+    counts = count_by_labels(_kept(rows, start, end), ("date_reg",))
+    return counts.select(*DAY_KEYS, F.col("registration_count").alias("registrations"))
 
 
 def month_counts(rows: DataFrame, start: int, end: int) -> DataFrame:
-    """Streaming count of clean registrations per month and maker."""
-    clean = clean_stream(rows, start, end)
-    return clean.groupBy(month_key("date_reg").alias("month_year_sort"), "maker").agg(
-        F.count(F.lit(1)).alias("registrations")
-    )
+    """Clean registrations of a batch of refreshes per month and maker; each raw spelling is normalised once a month."""
+    month = month_key("date_reg").alias("month_year_sort")
+    spelt = _kept(rows, start, end).groupBy(month, F.col("maker").alias("spelling")).agg(F.count(F.lit(1)).alias("n"))
+    return spelt.groupBy("month_year_sort", normalise_label("spelling").alias("maker")).agg(F.sum("n").alias("registrations"))
 
 
 def with_month_share(counts: DataFrame) -> DataFrame:
@@ -183,23 +161,36 @@ def with_month_share(counts: DataFrame) -> DataFrame:
     )
 
 
-def stream_fact_counts(spark: SparkSession, feed: str, state: str, start: int, end: int) -> DataFrame:
+def stream_fact_counts(
+    spark: SparkSession, feed: str, state: str, start: int, end: int, files_per_batch: int = 1
+) -> DataFrame:
     """Run the day-level counts over every refresh in ``feed`` and return the current counts.
 
     ``state`` holds the query's checkpoint and its output; running again with
     the same ``state`` resumes and only processes refreshes that arrived since.
+    ``files_per_batch`` should be the number of files that a refresh consists of.
     """
-    query = run_counts(day_counts(read_feed(spark, feed), start, end), f"{state}/checkpoint", f"{state}/sink",
-                       "fact_counts", DAY_KEYS)
-    query.awaitTermination()
-    return current_values(spark, f"{state}/sink", DAY_KEYS, "registrations").select(
-        *DAY_KEYS, F.col("registrations").cast("long")
-    )
+    sink = f"{state}/sink"
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        _add(day_counts(batch, start, end), sink, DAY_KEYS, epoch)
+
+    run_counts(read_feed(spark, feed, files_per_batch), f"{state}/progress", "fact_counts", write).awaitTermination()
+    return current_values(spark, sink, DAY_KEYS, "registrations")
+
 
+def stream_maker_monthly(
+    spark: SparkSession, feed: str, state: str, start: int, end: int, files_per_batch: int = 1
+) -> DataFrame:
+    """Run the monthly maker counts over every refresh in ``feed``; return counts and shares.
+
+    ``state`` and ``files_per_batch`` are as in ``stream_fact_counts``.
+    """
+    sink = f"{state}/sink"
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        _add(month_counts(batch, start, end), sink, MONTH_KEYS, epoch)
+        _revise_months(batch.sparkSession, sink, epoch)
 
-def stream_maker_monthly(spark: SparkSession, feed: str, state: str, start: int, end: int) -> DataFrame:
-    """Run the monthly maker counts over every refresh in ``feed``; return counts and shares."""
-    query = run_counts(month_counts(read_feed(spark, feed), start, end), f"{state}/checkpoint", f"{state}/sink",
-                       "maker_monthly", MONTH_KEYS, batch_writer=_month_writer)
-    query.awaitTermination()
-    return with_month_share(current_values(spark, f"{state}/sink", MONTH_KEYS, "registrations"))
+    run_counts(read_feed(spark, feed, files_per_batch), f"{state}/progress", "maker_monthly", write).awaitTermination()
+    return with_month_share(current_values(spark, sink, MONTH_KEYS, "registrations"))

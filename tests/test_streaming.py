@@ -87,3 +87,13 @@ def test_snapshots_keep_current_values(spark, tmp_path, monkeypatch):
     out = counts.stream_fact_counts(spark, feed, state, 2019, 2026)
     assert counts._snapshot_epochs(spark, f"{state}/sink") == [1, 2]
     assert as_dict(out, "registrations") == as_dict(batch_counts(spark, WEEK_1 + WEEK_2 + WEEK_3), "count")
+
+
+def test_day_counts_keep_no_running_state(spark, tmp_path):
+    feed, state = str(tmp_path / "feed"), tmp_path / "progress"
+    for i, rows in enumerate([WEEK_1, WEEK_2, WEEK_3], start=1):
+        refresh_rows(spark, rows).coalesce(1).write.parquet(f"{feed}/refresh-{i:03d}")
+    out = counts.stream_fact_counts(spark, feed, str(state), 2019, 2026)
+    assert as_dict(out, "registrations") == as_dict(batch_counts(spark, WEEK_1 + WEEK_2 + WEEK_3), "count")
+    # A batch costs as much as its own rows only while no groups of earlier ones are kept open.
+    assert not [p for p in state.rglob("state") if any(p.iterdir())]
