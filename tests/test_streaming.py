@@ -97,3 +97,13 @@ def test_day_counts_keep_no_running_state(spark, tmp_path):
     assert as_dict(out, "registrations") == as_dict(batch_counts(spark, WEEK_1 + WEEK_2 + WEEK_3), "count")
     # A batch costs as much as its own rows only while no groups of earlier ones are kept open.
     assert not [p for p in state.rglob("state") if any(p.iterdir())]
+
+
+def test_monthly_counts_keep_no_running_state(spark, tmp_path):
+    feed, state = str(tmp_path / "feed"), tmp_path / "progress"
+    for i, rows in enumerate([WEEK_1, WEEK_3], start=1):
+        refresh_rows(spark, rows).coalesce(1).write.parquet(f"{feed}/refresh-{i:03d}")
+    out = counts.stream_maker_monthly(spark, feed, str(state), 2019, 2026)
+    got = {(r["month_year_sort"], r["maker"]): r["registrations"] for r in out.collect()}
+    assert got == {(202401, "Merbok"): 3, (202401, "Selasih"): 1, (202404, "Merbok"): 2}
+    assert not [p for p in state.rglob("state") if any(p.iterdir())]
