@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from platestar.functions.labels import LABEL_COLUMNS
 from platestar.operators.cleaning import CLEAN_REGISTRATIONS_SQL, PARSED, label_map, rejection, with_parsed_date
+from platestar.session import stage
 
 
 def bare_name(text: str) -> str:
@@ -30,12 +31,15 @@ def _bare_names(names: pa.Array) -> pa.Array:
 def missed_merges(raw: DataFrame, start: int, end: int) -> DataFrame:
     """Clean values of a column that share their bare name with another one, and the most frequent of them.
 
-    Rows are counted per distinct raw label before anything is normalised or compared, so
-    Python sees each clean value once, and only spellings of one name meet in a task.
+    Rows are counted per distinct raw label before anything is normalised or compared.  The
+    counts are staged: else Spark would move the test for an empty bare name below them, and
+    Python would see every label of every row instead of each clean value once.
+    Only spellings of one name meet in a task.
     Values without a letter or digit are never compared.
     """
     kept = with_parsed_date(raw).where(rejection(start, end).isNull())
     values = label_map(kept).groupBy("column_name", "clean_value").agg(F.sum("rows").alias("registrations"))
+    values = stage(values, "clean-values")
     keyed = values.withColumn("match_key", F.arrow_udf(_bare_names, "string")("clean_value")).where("match_key != ''")
     alike = Window.partitionBy("column_name", "match_key")
     ranked = alike.orderBy(F.desc("registrations"), "clean_value")

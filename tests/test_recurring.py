@@ -7,7 +7,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from platestar.operators import cleaning
+from platestar import jobs
+from platestar.operators import cleaning, merges
 from platestar.operators.quality import GateError
 from platestar.plans import acceptance, feed, load, measures
 from platestar.sources import landing, raw
@@ -85,3 +86,10 @@ def test_calendar_measures_read_the_fact_once(star, monkeypatch):
     plan = measures.evaluate(star, ["total", "focus", "focus_share", "ytd", "prior_year", "yoy_growth"], ["year"], focus="Acme")
     assert len(read) == 1 and read[0]._jdf.queryExecution().executedPlan().toString().count("registration_count") > 0
     assert "registration_count" not in plan._jdf.queryExecution().executedPlan().toString()
+
+
+def test_names_are_compared_after_counting(spark, root):
+    rows = raw.extract_years(spark, root, fixtures.START, fixtures.END, with_day=True)
+    plan = merges.missed_merges(rows, fixtures.START, fixtures.END)._jdf.queryExecution().optimizedPlan().toString()
+    # Python must see the counted values, not the labels of every row.
+    assert "ArrowEvalPython" in plan and "Generate" not in plan
