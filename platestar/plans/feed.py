@@ -1,6 +1,6 @@
 """The cleaned feed as a stored table, and what a reload would change in a warehouse.
 
-``store_clean_feed`` writes every row of the feed once, in one pass: clean rows for later
+``store_clean_feed`` writes every row of the feed once: clean rows for later
 jobs, and rejected rows as they came with the reason.  Both are parts of one version,
 which counts only once its marker exists, so they always come from the same run.
 """
@@ -18,7 +18,7 @@ from platestar.operators.cleaning import (
     NOT_A_DATE,
     OUTSIDE_YEARS,
     PARSED,
-    normalise_columns,
+    clean_registrations,
     parse_date_sql,
     rejection,
     require_rows,
@@ -31,6 +31,10 @@ from platestar.sources.warehouse import Star, commit, current_location, new_vers
 
 FEED = "feed"
 CLEAN, REJECTED = "clean", "rejected"
+# Only rejected rows have the last two columns before the part.
+STORED_SCHEMA = (
+    f"date_reg DATE, {', '.join(f'{c} STRING' for c in LABEL_COLUMNS)}, file_year INT, date_text STRING, reason STRING, part STRING"
+)
 
 
 def store_clean_feed(spark: SparkSession, raw: DataFrame, folder: str, start: int, end: int) -> str:
@@ -40,24 +44,26 @@ def store_clean_feed(spark: SparkSession, raw: DataFrame, folder: str, start: in
     """
     dictionary, counts = survey(raw, start, end)
     require_rows(counts, start, end)
-    rows = with_parsed_date(raw).withColumn("reason", rejection(start, end))
-    rows = rows.withColumns({f"_raw_{c}": F.when(F.col("reason").isNotNull(), F.col(c)) for c in LABEL_COLUMNS})
-    rows = normalise_columns(rows, LABEL_COLUMNS, dictionary)
-    labels = [F.when(F.col("reason").isNull(), F.col(c)).otherwise(F.col(f"_raw_{c}")).alias(c) for c in LABEL_COLUMNS]
-    text = F.when(F.col("reason").isNotNull(), F.col("date_reg")).alias("date_text")
-    part = F.when(F.col("reason").isNull(), CLEAN).otherwise(REJECTED)
-    rows = rows.select(F.col(PARSED).alias("date_reg"), text, *labels, "file_year", "reason", part.alias("part"))
     version = new_version(folder)
-    rows.write.partitionBy("part").parquet(f"{version}/{FEED}")
-    written = {r["part"]: r["count"] for r in spark.read.parquet(f"{version}/{FEED}").groupBy("part").count().collect()}
+    clean = clean_registrations(raw, start, end, dictionary)
+    clean.write.parquet(f"{version}/{FEED}/part={CLEAN}")
+    rows = with_parsed_date(raw).withColumn("reason", rejection(start, end)).where("reason IS NOT NULL")
+    text = F.col("date_reg").alias("date_text")
+    rows = rows.select(F.col(PARSED).alias("date_reg"), text, *LABEL_COLUMNS, "file_year", "reason")
+    rows.write.parquet(f"{version}/{FEED}/part={REJECTED}")
+    written = {r["part"]: r["count"] for r in _parts(spark, version).groupBy("part").count().collect()}
     if sum(written.values()) != counts.before or written.get(CLEAN, 0) != counts.after:
         raise GateError(f"nothing replaced: {written} rows written, but {counts.after} clean ones of {counts.before} expected")
     commit(spark, version, {FEED: [f"{version}/{FEED}"]})
     return version
 
 
+def _parts(spark: SparkSession, version: str) -> DataFrame:
+    return spark.read.schema(STORED_SCHEMA).parquet(f"{version}/{FEED}")
+
+
 def _stored(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(f"{current_location(spark, folder)}/{FEED}")
+    return _parts(spark, current_location(spark, folder))
 
 
 def read_clean_feed(spark: SparkSession, folder: str) -> DataFrame:

@@ -93,3 +93,10 @@ def test_names_are_compared_after_counting(spark, root):
     plan = merges.missed_merges(rows, fixtures.START, fixtures.END)._jdf.queryExecution().optimizedPlan().toString()
     # Python must see the counted values, not the labels of every row.
     assert "ArrowEvalPython" in plan and "Generate" not in plan
+
+
+def test_only_rejected_rows_carry_their_date_text_and_reason(spark, root, tmp_path):
+    rows = raw.extract_years(spark, root, fixtures.START, fixtures.END, with_day=True)
+    version = feed.store_clean_feed(spark, rows, str(tmp_path / "stored"), fixtures.START, fixtures.END)
+    # Each part is written as it comes, without sorting all rows by their part first.
+    assert tuple(spark.read.parquet(f"{version}/feed/part=clean").columns) == cleaning.CLEAN_COLUMNS
