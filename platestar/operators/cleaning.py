@@ -20,14 +20,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platestar.functions.dates import parse_registration_date
 from platestar.functions.labels import LABEL_COLUMNS, UNKNOWN, normalise_label
-from platestar.session import BROADCAST_ROWS, ensure_checkpoint_dir, stage, staging_dir
+from platestar.session import BROADCAST_ROWS, ensure_checkpoint_dir, stage
 
 CLEAN_COLUMNS = ("date_reg", "type", "maker", "model", "colour", "fuel", "state", "file_year")
 
@@ -81,14 +80,7 @@ def label_dictionary(raw: DataFrame, columns: tuple[str, ...] = LABEL_COLUMNS) -
     Returns None when there are more than ``BROADCAST_ROWS`` distinct labels.
     """
     ensure_checkpoint_dir(raw.sparkSession)
-    # Each column is read on its own: cheaper than turning every row into one row per label.
-    distinct = reduce(
-        DataFrame.unionAll,
-        [
-            raw.where(F.col(c).isNotNull()).select(F.lit(c).alias("column_name"), F.col(c).alias("raw_value")).distinct()
-            for c in columns
-        ],
-    )
+    distinct = _label_pairs(raw, columns).where(F.col("raw_value").isNotNull()).distinct()
     staged = distinct.select(
         "column_name", "raw_value", normalise_label("raw_value").alias("clean_value")
     ).checkpoint(eager=True)
@@ -110,16 +102,17 @@ def normalise_columns(df: DataFrame, columns: tuple[str, ...], dictionary: DataF
     )
 
 
-def count_by_labels(rows: DataFrame, keys: Sequence[str], staging: str | None = None) -> DataFrame:
+def count_by_labels(
+    rows: DataFrame, keys: Sequence[str], dictionary: DataFrame | None, staging: str | None = None
+) -> DataFrame:
     """Rows counted per ``keys`` and clean maker, model, state, colour and fuel, from rows with raw labels.
 
     Every clean label stands as a small number while rows are counted, so each row is
     grouped once and the shuffle carries no text; the names return with the counts.
     With ``staging`` the counts are written to a staging folder of that name, still as numbers.
-    Above ``BROADCAST_ROWS`` distinct labels the texts themselves are grouped.
+    Without a ``dictionary`` of the labels, as there are too many, the texts themselves are grouped.
     """
     count = F.count(F.lit(1)).alias("registration_count")
-    dictionary = label_dictionary(rows, COUNTED_LABELS)
     if dictionary is None:
         counted = normalise_columns(rows, COUNTED_LABELS, None).groupBy(*keys, *COUNTED_LABELS).agg(count)
         return stage(counted, staging) if staging else counted
@@ -141,6 +134,12 @@ def count_by_labels(rows: DataFrame, keys: Sequence[str], staging: str | None =
     return counted.select(*keys, *[F.coalesce(c, F.lit(UNKNOWN)).alias(c) for c in COUNTED_LABELS], "registration_count")
 
 
+def dated_rows(raw: DataFrame, start: int, end: int) -> DataFrame:
+    """Rows that cleaning keeps, with their day and their labels as they came."""
+    parsed = with_parsed_date(raw).where(_in_range(start, end))
+    return parsed.select(F.col(PARSED).alias("date_reg"), *LABEL_COLUMNS, F.col("file_year"))
+
+
 def clean_registrations(raw: DataFrame, start: int, end: int, dictionary: DataFrame | None = None) -> DataFrame:
     """Clean rows: parsed DATE, year within [start, end], normalised labels.
 
@@ -150,12 +149,12 @@ def clean_registrations(raw: DataFrame, start: int, end: int, dictionary: DataFr
     """
     if dictionary is None:
         dictionary = label_dictionary(raw)
-    parsed = with_parsed_date(raw).where(_in_range(start, end))
-    dated = parsed.select(F.col(PARSED).alias("date_reg"), *LABEL_COLUMNS, F.col("file_year"))
-    return normalise_columns(dated, LABEL_COLUMNS, dictionary).select(*CLEAN_COLUMNS)
+    return normalise_columns(dated_rows(raw, start, end), LABEL_COLUMNS, dictionary).select(*CLEAN_COLUMNS)
 
 
-def survey(raw: DataFrame, start: int, end: int) -> tuple[DataFrame | None, CleanCounts]:
+def survey(
+    raw: DataFrame, start: int, end: int, columns: Sequence[str] = LABEL_COLUMNS
+) -> tuple[DataFrame | None, CleanCounts]:
     """The label dictionary and the row counts before and after cleaning, in one pass.
 
     Every row counts once per label and once for its file year and whether it is kept; the
@@ -164,7 +163,7 @@ def survey(raw: DataFrame, start: int, end: int) -> tuple[DataFrame | None, Clea
     """
     ensure_checkpoint_dir(raw.sparkSession)
     kept = F.concat_ws(" ", F.col("file_year"), F.coalesce(_in_range(start, end), F.lit(False)).cast("int"))
-    values = {**{c: F.col(c) for c in LABEL_COLUMNS}, "": kept}
+    values = {**{c: F.col(c) for c in columns}, "": kept}
     pairs = F.array(*[F.struct(F.lit(name).alias("column_name"), value.alias("raw_value")) for name, value in values.items()])
     found = with_parsed_date(raw).select(F.inline(pairs)).groupBy("column_name", "raw_value").agg(F.count(F.lit(1)).alias("rows"))
     found = found.withColumn("clean_value", normalise_label("raw_value")).checkpoint(eager=True)
@@ -198,42 +197,19 @@ def clean_label_counts(
 ) -> tuple[DataFrame, CleanCounts]:
     """Clean rows counted per (date, maker, model, state, colour, fuel), and the row counts.
 
-    One pass over the raw rows parses dates, drops bad and out-of-range ones and
-    counts rows per (file year, day, raw labels), with partial aggregation on the
-    executors.  The grouped rows are written to a staging folder under the
-    shared folder, and the clean row counts per file year are summed from that
-    committed table, so they stay exact even when lost tasks are recomputed.
-    Labels are then normalised on the grouped rows only (through a dictionary of
-    their distinct values) and regrouped by day and clean label, and that result
-    is staged too.  ``raw_rows`` (rows per file year before cleaning, as counted
-    when the sources were chosen) only feeds the report; without it the raw rows
-    are counted in one more pass over the year column.  Fails when cleaning
-    leaves no row.
+    A first pass over the raw rows finds their labels and the row counts per file year
+    (``survey``).  A second one drops rows with a bad or out-of-range date and groups the others
+    once by day and clean labels, which stand as numbers meanwhile (``count_by_labels``); the
+    counts are staged under the shared folder.  ``raw_rows`` are the rows per file year
+    before cleaning, as counted when the sources were chosen.  Fails when cleaning leaves no row.
     """
-    spark = raw.sparkSession
     day = [DAY_COLUMN] if DAY_COLUMN in raw.columns else []
-    parsed = with_parsed_date(raw.select("date_reg", *COUNTED_LABELS, "file_year", *day))
-    by_raw_label = parsed.where(_in_range(start, end)).groupBy(
-        "file_year", F.col(PARSED).alias("date_reg"), *COUNTED_LABELS
-    ).agg(F.count(F.lit(1)).alias("registration_count"))
-    raw_path = staging_dir(spark, "raw-label-counts")
-    by_raw_label.write.parquet(raw_path)
-    staged = spark.read.parquet(raw_path)
-    after = {
-        int(r["file_year"]): int(r["n"])
-        for r in staged.groupBy("file_year").agg(F.sum("registration_count").alias("n")).collect()
-    }
-    if raw_rows is None:
-        raw_rows = {int(r["file_year"]): int(r["count"]) for r in raw.groupBy("file_year").count().collect()}
-    counts = CleanCounts(sum(raw_rows.values()), sum(after.values()), dict(raw_rows), after)
-    require_rows(counts, start, end)
-    clean = normalise_columns(staged, COUNTED_LABELS, label_dictionary(staged, COUNTED_LABELS))
-    regrouped = clean.groupBy("date_reg", *COUNTED_LABELS).agg(
-        F.sum("registration_count").cast("long").alias("registration_count")
-    )
-    clean_path = staging_dir(spark, "label-counts")
-    regrouped.write.parquet(clean_path)
-    return spark.read.parquet(clean_path), counts
+    dictionary, found = survey(raw.select("date_reg", *COUNTED_LABELS, "file_year", *day), start, end, COUNTED_LABELS)
+    before = dict(raw_rows or found.before_by_year)
+    after = {year: n for year, n in found.after_by_year.items() if n}
+    counts = require_rows(CleanCounts(sum(before.values()), found.after, before, after), start, end)
+    kept = with_parsed_date(raw).where(_in_range(start, end)).select(F.col(PARSED).alias("date_reg"), *COUNTED_LABELS)
+    return count_by_labels(kept, ("date_reg",), dictionary, staging="label-counts"), counts
 
 
 def clean_row_counts(raw: DataFrame, start: int, end: int, columns: Sequence[str]) -> DataFrame:

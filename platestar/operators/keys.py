@@ -113,6 +113,9 @@ def number_weighted(df: DataFrame, order: Sequence[str], key: str, weight: str)
     rows it stands for.  The running sum inside a partition is a vectorised
     cumulative sum over Arrow batches; partitions are stitched together as in
     ``number_rows``.  The result is checkpointed.
+
+    As there, a summary per partition proves the numbering: blocks that begin at 0, end at
+    the partition's total and hold no weight below 1 give the expanded rows unique, dense keys.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
@@ -121,7 +124,13 @@ def number_weighted(df: DataFrame, order: Sequence[str], key: str, weight: str)
         df.schema.fields + [T.StructField(PART, T.IntegerType()), T.StructField(BEFORE, T.LongType())]
     )
     staged = df.orderBy(*order).mapInPandas(_running_weight(weight), schema).checkpoint(eager=True)
-    sizes = staged.groupBy(PART).agg(F.sum(weight).alias("n")).collect()
+    sizes = staged.groupBy(PART).agg(
+        F.sum(weight).alias("n"), F.min(BEFORE).alias("lo"), F.max(F.col(BEFORE) + F.col(weight)).alias("hi"),
+        F.min(weight).alias("least"),
+    ).collect()
+    for row in sizes:
+        if row["lo"] != 0 or row["hi"] != row["n"] or row["least"] < 1:
+            raise NumberingError(f"partition {row[PART]}: blocks {row['lo']}..{row['hi']} for {row['n']} rows")
     table = _offset_table(spark, [(row[PART], int(row["n"])) for row in sizes])
     return staged.join(F.broadcast(table), PART).select(
         (F.col("_offset") + F.col(BEFORE) + 1).cast("long").alias(key), *columns

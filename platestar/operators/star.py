@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platestar.functions.dates import calendar_columns, date_key
+from platestar.functions.labels import normalise_label
 from platestar.operators.cleaning import EmptyCleanError
 from platestar.operators.keys import number_rows, number_small, number_weighted
 from platestar.session import BROADCAST_ROWS, ensure_checkpoint_dir
@@ -30,6 +31,9 @@ from platestar.session import BROADCAST_ROWS, ensure_checkpoint_dir
 # are first split into blocks of this size, which are spread over tasks.
 EXPAND_BLOCK = 100_000
 
+# Rows with at most this many copies are expanded without being moved to another task.
+EXPAND_IN_PLACE = 100
+
 FACT_KEYS = ("date_key", "model_key", "state_key", "colour_key", "fuel_key")
 FACT_COLUMNS = ("registration_key", *FACT_KEYS, "registration_count")
 LABELS = ("maker", "model", "state", "colour", "fuel")
@@ -88,13 +92,15 @@ def build_calendar(clean: DataFrame) -> DataFrame:
 
 
 
-def build_dimensions(grouped: DataFrame) -> tuple[Dimension | None, dict[str, Dimension]]:
+def build_dimensions(grouped: DataFrame, raw_labels: bool = False) -> tuple[Dimension | None, dict[str, Dimension]]:
     """The model, state, colour and fuel dimensions from one distinct pass.
 
     Dimensions whose labels ``grouped`` lacks are left out (the model one is None then).
     Members of all four are collected as (dimension, a, b) rows in one
     aggregation and checkpointed; each dimension is then counted and numbered,
     small ones with one window per dimension, large ones distributed.
+    With ``raw_labels`` the labels of ``grouped`` are still to be normalised, which is
+    done once for each distinct member.
     """
     specs = [("dim_model", "model_key", ["maker", "model"])] + [
         (table, key, [label]) for table, key, label in ATTRIBUTE_DIMENSIONS
@@ -109,7 +115,11 @@ def build_dimensions(grouped: DataFrame) -> tuple[Dimension | None, dict[str, Di
         for table, _, columns in specs
     ]
     ensure_checkpoint_dir(grouped.sparkSession)
-    distinct = grouped.select(F.explode(F.array(*members)).alias("m")).select("m.*").distinct().checkpoint(eager=True)
+    distinct = grouped.select(F.explode(F.array(*members)).alias("m")).select("m.*").distinct()
+    if raw_labels:
+        # The checkpoint keeps Spark from merging both distincts, which would normalise every row.
+        distinct = distinct.checkpoint(eager=True).select("dimension", normalise_label("a").alias("a"), normalise_label("b").alias("b")).distinct()
+    distinct = distinct.checkpoint(eager=True)
     sizes = {r["dimension"]: int(r["count"]) for r in distinct.groupBy("dimension").count().collect()}
     dims = {}
     for table, key, columns in specs:
@@ -163,18 +173,22 @@ def expand_counts(rows: DataFrame, count: str = "registration_count", position:
     """One row per unit of ``count``: each row repeated ``count`` times, the count dropped.
 
     With ``position`` each copy also carries its index 0..count-1 in that column.
-    Counts are first cut into blocks of ``EXPAND_BLOCK`` that are spread over
-    tasks, so a row standing for millions of registrations never expands in one
-    task.
+    Rows with up to ``EXPAND_IN_PLACE`` copies expand where they are.  Larger counts are
+    cut into blocks of ``EXPAND_BLOCK`` that are spread over tasks, so a row standing for
+    millions of registrations never expands in one task.
     """
     others = [c for c in rows.columns if c != count]
+    few = rows.where(F.col(count) <= EXPAND_IN_PLACE).select(
+        *others, F.lit(0).cast("long").alias("_start"), F.col(count).cast("long").alias("_size")
+    )
+    many = rows.where(F.col(count) > EXPAND_IN_PLACE)
     n_blocks = F.call_function("div", F.col(count) + (EXPAND_BLOCK - 1), F.lit(EXPAND_BLOCK))
-    blocks = rows.select(*others, count, F.explode(F.sequence(F.lit(0).cast("long"), n_blocks - 1)).alias("_block"))
+    blocks = many.select(*others, count, F.explode(F.sequence(F.lit(0).cast("long"), n_blocks - 1)).alias("_block"))
     start = F.col("_block") * EXPAND_BLOCK
     size = F.least(F.col(count) - start, F.lit(EXPAND_BLOCK).cast("long"))
     spread = blocks.select(*others, start.alias("_start"), size.alias("_size"))
     spread = spread.repartition(spread.sparkSession.sparkContext.defaultParallelism)
-    copies = spread.select(
+    copies = few.unionAll(spread).select(
         *others, "_start", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_size") - 1)).alias("_i")
     )
     if position is None:

@@ -102,11 +102,9 @@ def stage_rows(spark: SparkSession, choice: SourceChoice, raw: DataFrame, aggreg
 def _built(spark: SparkSession, choice: SourceChoice, grouped: DataFrame, counts: CleanCounts, aggregate: bool) -> Staged:
     build = build_star(grouped, aggregate=aggregate)
     reconciliation = check_fact(spark, counts.after, build.fact, FACT_KEYS)
-    checked = dict(build.tables())
-    if aggregate:
-        # The aggregated fact's keys were proven unique and dense while they were
-        # numbered (keys.number_rows), so only the dimensions are grouped here.
-        checked.pop("fact_registration")
+    # The fact's keys were proven unique and dense while they were numbered
+    # (operators.keys), at either grain, so only the dimensions are grouped here.
+    checked = {name: table for name, table in build.tables().items() if name != "fact_registration"}
     require_unique_keys(table_key_report(checked))
     return Staged(choice, counts, build, reconciliation, grouped)
 
@@ -126,7 +124,7 @@ def load_warehouse(
     so a narrower year range leaves nothing from other years.
     """
     staged = stage(spark, root, start, end, aggregate, files)
-    version = write_star(spark, warehouse, staged.tables, fact_in_key_order=aggregate)
+    version = write_star(spark, warehouse, staged.tables, fact_in_key_order=True)
     return version, staged
 
 

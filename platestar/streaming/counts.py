@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from platestar.functions.arithmetic import percent
 from platestar.functions.dates import month_key
 from platestar.functions.labels import normalise_label
-from platestar.operators.cleaning import count_by_labels
+from platestar.operators.cleaning import COUNTED_LABELS, count_by_labels, label_dictionary
 from platestar.session import list_names, path_exists, touch
 
 # Schema of a refresh file: the typed registration layout.
@@ -141,7 +141,8 @@ def _kept(rows: DataFrame, start: int, end: int) -> DataFrame:
 
 def day_counts(rows: DataFrame, start: int, end: int) -> DataFrame:
     """Clean registrations of a batch of refreshes per day and label combination."""
-    counts = count_by_labels(_kept(rows, start, end), ("date_reg",))
+    kept = _kept(rows, start, end)
+    counts = count_by_labels(kept, ("date_reg",), label_dictionary(kept, COUNTED_LABELS))
     return counts.select(*DAY_KEYS, F.col("registration_count").alias("registrations"))
 
 

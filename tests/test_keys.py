@@ -54,3 +54,9 @@ def test_keys_survive_recomputation(spark):
     first = sorted((r["k"], r["a"], r["b"], r["w"]) for r in keyed.collect())
     again = sorted((r["k"], r["a"], r["b"], r["w"]) for r in keyed.where(F.lit(True)).collect())
     assert first == again
+
+
+def test_few_copies_are_expanded_where_they_are(spark):
+    df = spark.range(0, 400, 1, 4).select("id", F.spark_partition_id().alias("part"), F.lit(2).cast("long").alias("registration_count"))
+    copies = expand_counts(df.localCheckpoint()).withColumn("now", F.spark_partition_id()).collect()
+    assert len(copies) == 800 and all(r["part"] == r["now"] for r in copies)

@@ -100,3 +100,13 @@ def test_only_rejected_rows_carry_their_date_text_and_reason(spark, root, tmp_pa
     version = feed.store_clean_feed(spark, rows, str(tmp_path / "stored"), fixtures.START, fixtures.END)
     # Each part is written as it comes, without sorting all rows by their part first.
     assert tuple(spark.read.parquet(f"{version}/feed/part=clean").columns) == cleaning.CLEAN_COLUMNS
+
+
+def test_labels_are_numbers_while_rows_are_counted(spark):
+    # Made-up rows: a missing maker and one spelled "unknown" are the same clean maker.
+    day, rest = dt.date(2024, 1, 3), ("ZIP", "Johor", "red", "petrol")
+    rows = [("2024-01-03", maker, *rest, 2024, day) for maker in (None, "unknown", "ACME", "acme")]
+    made = spark.createDataFrame(rows, "date_reg STRING, maker STRING, model STRING, state STRING, colour STRING, fuel STRING, file_year INT, _day DATE")
+    counted, _ = cleaning.clean_label_counts(made, 2024, 2024)
+    assert {r["maker"]: r["registration_count"] for r in counted.collect()} == {"Unknown": 2, "Acme": 2}
+    assert "_n_maker:int" in counted._jdf.queryExecution().executedPlan().toString()
