@@ -6,7 +6,7 @@ import pytest
 
 from platestar.__main__ import main
 from platestar.plans import load
-from platestar.sources.files import file_report, read_year_files
+from platestar.sources.files import file_report, read_year_files, undamaged
 from platestar.sources.warehouse import read_star
 from tests import fixtures
 
@@ -122,3 +122,9 @@ def test_nanosecond_parquet_timestamps_are_read(spark, tmp_path):
         ("2024-01-05 10:30:15", dt.date(2024, 1, 5)),
         ("2024-12-31 00:00:00", dt.date(2024, 12, 31)),
     ]
+
+
+def test_any_bytes_may_end_a_file_that_was_cut_off(spark, tmp_path):
+    # Made-up bytes: those in the place of the footer's length name more than a file can hold.
+    (tmp_path / "cut.parquet").write_bytes(b"PAR1" + b"x" * 100 + (2_176_930_816).to_bytes(4, "little") + b"PAR1")
+    assert not undamaged(spark, str(tmp_path / "cut.parquet"))
