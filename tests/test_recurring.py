@@ -110,3 +110,9 @@ def test_labels_are_numbers_while_rows_are_counted(spark):
     counted, _ = cleaning.clean_label_counts(made, 2024, 2024)
     assert {r["maker"]: r["registration_count"] for r in counted.collect()} == {"Unknown": 2, "Acme": 2}
     assert "_n_maker:int" in counted._jdf.queryExecution().executedPlan().toString()
+
+
+def test_keys_are_attached_without_moving_rows(spark, root):
+    keyed = jobs.attach_dimension_keys(spark, root)
+    assert keyed.count() == 14
+    assert "RoundRobin" not in keyed._jdf.queryExecution().executedPlan().toString()
